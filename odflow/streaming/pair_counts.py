@@ -1,0 +1,162 @@
+"""Pair counts and pair distances kept current while hires keep arriving.
+
+Hires and export lines are read as a file stream from the folder where new
+files land, with a fixed schema and ``maxFilesPerTrigger`` to bound each
+micro-batch. Restarts resume from the checkpoint folder, which records the
+files already consumed and the running state, so no row is lost or counted
+twice.
+
+Running counts per pair are Spark streaming state (``groupBy(...).count()``,
+update mode, no watermark, so rows arriving weeks late still count). Each
+micro-batch emits the new totals of the pairs it touched; ``foreachBatch``
+appends them, tagged with the batch id, to a result table. The current value
+of a pair is its row from the highest batch id. A batch replayed after a crash
+appends the same totals under the same batch id, which changes nothing, so the
+sink is idempotent without deleting anything.
+
+Export lines have no per-pair state to keep beyond a sum, so each micro-batch
+appends its own per-pair counts and its rejected lines; replays are removed
+when reading, by (batch id, pair) for counts and by line id for rejects.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from odflow import schemas
+from odflow.operators import exports, pairs, rides, stations
+from odflow.plans import reports
+
+START, END = pairs.START, pairs.END
+
+
+def read_file_stream(
+    spark: SparkSession,
+    folder: str,
+    schema,
+    file_glob: str | None = None,
+    max_files_per_trigger: int | None = None,
+    fmt: str = "parquet",
+) -> DataFrame:
+    """A file stream over ``folder`` (files matching ``file_glob``) with ``schema``."""
+    reader = spark.readStream.format(fmt).schema(schema)
+    if file_glob:
+        reader = reader.option("pathGlobFilter", file_glob)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.load(folder)
+
+
+def _append_totals(table_dir: str):
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(table_dir)
+
+    return write
+
+
+def start_pair_counts(
+    hires_stream: DataFrame, table_dir: str, checkpoint_dir: str, available_now: bool = True
+) -> StreamingQuery:
+    """Keep ride counts per directed pair (same-station rides included) current."""
+    counts = pairs.count_pairs(rides.valid_rides(hires_stream))
+    writer = (
+        counts.writeStream.outputMode("update")
+        .option("checkpointLocation", checkpoint_dir)
+        .foreachBatch(_append_totals(table_dir))
+    )
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
+
+
+def start_pair_distances(
+    hires_stream: DataFrame,
+    station_rows: DataFrame,
+    table_dir: str,
+    checkpoint_dir: str,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Keep rides and total km per pair of different located stations current.
+
+    The station table is static. Each micro-batch measures only the pairs whose
+    count changed, against the one-row-per-id station lookup.
+    """
+    counts = pairs.count_pairs(rides.valid_rides_non_loop(hires_stream))
+    lookup = stations.station_lookup(station_rows)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        measured = reports.pair_distances_from_lookup(batch, lookup)
+        measured.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(table_dir)
+
+    writer = (
+        counts.writeStream.outputMode("update")
+        .option("checkpointLocation", checkpoint_dir)
+        .foreachBatch(write)
+    )
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
+
+
+def start_export_pair_counts(
+    lines_stream: DataFrame,
+    counts_dir: str,
+    quarantine_dir: str,
+    checkpoint_dir: str,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Count rides per pair from landing export lines; quarantine the rest."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        classified = exports.classify_export_lines(batch).persist()
+        try:
+            tag = F.lit(batch_id).cast("bigint").alias("batch_id")
+            (
+                classified.where(F.col("reason").isNotNull())
+                .select("line_id", "reason", tag)
+                .write.mode("append").parquet(quarantine_dir)
+            )
+            (
+                pairs.count_pairs(classified.where(F.col("reason").isNull()).select(START, END))
+                .select(START, END, "ride_count", tag)
+                .write.mode("append").parquet(counts_dir)
+            )
+        finally:
+            classified.unpersist()
+
+    writer = lines_stream.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(write)
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
+
+
+def latest_totals(spark: SparkSession, table_dir: str, value_cols: list[str]) -> DataFrame:
+    """Current value of each pair in a table of per-batch totals."""
+    table = spark.read.parquet(table_dir)
+    latest = F.max_by(F.struct(*[F.col(c) for c in value_cols]), F.col("batch_id")).alias("v")
+    return table.groupBy(START, END).agg(latest).select(START, END, *[f"v.{c}" for c in value_cols])
+
+
+def summed_batch_counts(spark: SparkSession, counts_dir: str) -> DataFrame:
+    """Ride count per pair from per-batch counts, ignoring replayed batches."""
+    table = spark.read.parquet(counts_dir).dropDuplicates(["batch_id", START, END])
+    return table.groupBy(START, END).agg(F.sum("ride_count").alias("ride_count"))
+
+
+def quarantined_lines(spark: SparkSession, quarantine_dir: str) -> DataFrame:
+    """Rejected export lines with their reason, one row per line id."""
+    return spark.read.parquet(quarantine_dir).dropDuplicates(["line_id"]).select("line_id", "reason")
+
+
+__all__ = [
+    "read_file_stream",
+    "start_pair_counts",
+    "start_pair_distances",
+    "start_export_pair_counts",
+    "latest_totals",
+    "summed_batch_counts",
+    "quarantined_lines",
+    "schemas",
+]
