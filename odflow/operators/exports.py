@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from odflow.functions import parsing
+from odflow.functions.evaluation import evaluated_once
 
 START, END = "start_station_id", "end_station_id"
 
@@ -32,7 +33,7 @@ def classify_export_lines(lines: DataFrame) -> DataFrame:
     only filled for rides.
     """
     ids = parsing.json_record_ids(F.col("record"))
-    parsed = lines.select("line_id", ids.alias("ids"))
+    parsed = evaluated_once(lines.select("line_id", ids.alias("ids")))
     start_v, end_v = F.col("ids")[START], F.col("ids")[END]
     reason = (
         F.when(F.col("ids").isNull(), F.lit(MALFORMED_RECORD))
@@ -42,11 +43,12 @@ def classify_export_lines(lines: DataFrame) -> DataFrame:
             F.lit(NON_INTEGER_ID),
         )
     )
-    return parsed.select(
+    classified = parsed.select("line_id", start_v.alias("start_v"), end_v.alias("end_v"), reason.alias("reason"))
+    return evaluated_once(classified).select(
         "line_id",
-        F.when(reason.isNull(), parsing.json_value_as_long(start_v)).alias(START),
-        F.when(reason.isNull(), parsing.json_value_as_long(end_v)).alias(END),
-        reason.alias("reason"),
+        F.when(F.col("reason").isNull(), parsing.json_value_as_long(F.col("start_v"))).alias(START),
+        F.when(F.col("reason").isNull(), parsing.json_value_as_long(F.col("end_v"))).alias(END),
+        "reason",
     )
 
 

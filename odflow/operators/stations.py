@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from odflow.functions import parsing
+from odflow.functions.evaluation import evaluated_once
 
 # Quarantine reasons for feed snapshots, in the order they are tested.
 MISSING_FIELD = "missing_field"
@@ -24,21 +25,18 @@ def parse_station_feed(feed: DataFrame) -> DataFrame:
     Columns: snapshot_id, id, latitude, longitude, reason (NULL when all three
     values are present and convert). Out-of-range coordinates are kept here.
     """
-    raw_id, raw_lat, raw_lon = F.col("id"), F.col("latitude"), F.col("longitude")
-    sid = parsing.text_to_long(raw_id)
-    lat = parsing.text_to_double(raw_lat)
-    lon = parsing.text_to_double(raw_lon)
-    reason = (
-        F.when(raw_id.isNull() | raw_lat.isNull() | raw_lon.isNull(), F.lit(MISSING_FIELD))
-        .when(sid.isNull() | lat.isNull() | lon.isNull(), F.lit(UNPARSEABLE_FIELD))
-    )
-    return feed.select(
+    converted = evaluated_once(feed.select(
         "snapshot_id",
-        sid.alias("id"),
-        lat.alias("latitude"),
-        lon.alias("longitude"),
-        reason.alias("reason"),
+        (F.col("id").isNull() | F.col("latitude").isNull() | F.col("longitude").isNull()).alias("missing"),
+        parsing.text_to_long(F.col("id")).alias("id"),
+        parsing.text_to_double(F.col("latitude")).alias("latitude"),
+        parsing.text_to_double(F.col("longitude")).alias("longitude"),
+    ))
+    reason = (
+        F.when(F.col("missing"), F.lit(MISSING_FIELD))
+        .when(F.col("id").isNull() | F.col("latitude").isNull() | F.col("longitude").isNull(), F.lit(UNPARSEABLE_FIELD))
     )
+    return converted.select("snapshot_id", "id", "latitude", "longitude", reason.alias("reason"))
 
 
 def station_feed_locations(feed: DataFrame) -> DataFrame:
