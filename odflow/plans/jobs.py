@@ -44,9 +44,16 @@ def run_distance_job(
     return write_single_text_file(reports.distance_report(hires, station_rows), output_dir)
 
 
+# Input split size for the jobs when the deployer has not chosen one. Only two
+# columns of the hire table are read, and the partial count per task holds at
+# most one entry per station pair, so large splits are memory-safe and mean
+# fewer map tasks, hence fewer partial rows in the shuffle.
+JOB_MAX_PARTITION_BYTES = "512m"
+
+
 def build_session(app_name: str = "odflow") -> SparkSession:
     """A session with adaptive execution on; cluster settings come from spark-submit."""
-    return (
+    spark = (
         SparkSession.builder.appName(app_name)
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
@@ -54,6 +61,9 @@ def build_session(app_name: str = "odflow") -> SparkSession:
         .config("spark.sql.session.timeZone", "UTC")
         .getOrCreate()
     )
+    if not spark.sparkContext.getConf().contains("spark.sql.files.maxPartitionBytes"):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", JOB_MAX_PARTITION_BYTES)
+    return spark
 
 
 def main(argv: list[str] | None = None) -> int:

@@ -1,9 +1,9 @@
 """Folders for job output, streaming checkpoints and streaming result tables.
 
 They live under the shared folder the cluster names in ``spark.checkpoint.dir``
-so that every executor and a restarted driver see them. When a session has no
-checkpoint folder (a local run), one is created in the system temporary
-folder and set on the session.
+so that every executor and a restarted driver see them. Only a local session
+(``local[...]`` master) without that setting gets a folder in the system
+temporary directory; on a cluster the setting is required.
 """
 
 from __future__ import annotations
@@ -15,16 +15,19 @@ from pyspark.sql import SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder, setting a local one if none is set."""
-    current = spark.sparkContext.getCheckpointDir()
+    """The session's checkpoint folder (set from ``spark.checkpoint.dir`` if needed)."""
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
     if current:
         return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
+    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir")
     if configured:
-        spark.sparkContext.setCheckpointDir(configured)
+        sc.setCheckpointDir(configured)
+    elif sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="odflow-checkpoints-"))
     else:
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="odflow-checkpoints-"))
-    return spark.sparkContext.getCheckpointDir()
+        raise ValueError("set spark.checkpoint.dir to a folder every executor and the driver can reach")
+    return sc.getCheckpointDir()
 
 
 def new_work_folder(spark: SparkSession, name: str) -> str:

@@ -49,3 +49,16 @@ def test_filter_on_total_distance_plans_quickly(spark, tables):
     df = catalog.pair_distances(spark, tables).where(F.col("total_distance") >= 100)
     df._jdf.queryExecution().executedPlan()
     assert time.perf_counter() - start < 10
+
+
+def test_same_result_without_broadcast(spark, tables):
+    want = sorted(tuple(r) for r in catalog.pair_distances(spark, tables).collect())
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = catalog.pair_distances(spark, tables)
+        assert "BroadcastHashJoin" not in _plan(df)
+        got = sorted(tuple(r) for r in df.collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    assert got == want
