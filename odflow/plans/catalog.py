@@ -10,12 +10,13 @@ folders under the session's checkpoint folder and return what they wrote.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from odflow import schemas, workspace
 from odflow.operators import exports, rides, stations
 from odflow.plans import jobs, quality, reports
 from odflow.sources import tables
-from odflow.sources.report_file import REPORT_FILE_NAME
+from odflow.sources.report_file import REPORT_FILE_NAME, write_single_text_file
 from odflow.streaming import pair_counts as streams
 
 # Total-distance threshold, in km, of the distant-pairs report.
@@ -42,6 +43,46 @@ def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.read_station_feed(spark, table_path(data_dir, "station_feed"))
 
 
+def scan_rides(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The two station ids of every hire, as read; no predicate."""
+    return _hires(spark, data_dir).select("start_station_id", "end_station_id")
+
+
+def scan_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Id, latitude and longitude of every station row, as read."""
+    return _stations(spark, data_dir).select("id", "latitude", "longitude")
+
+
+def text_sink_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the pair-count lines twice to one folder and read the file back.
+
+    The second write must replace the first, leaving one ``results.txt``.
+    """
+    out = workspace.new_work_folder(spark, "text_sink_roundtrip")
+    lines = reports.ride_count_report(_hires(spark, data_dir))
+    write_single_text_file(lines, out)
+    path = write_single_text_file(lines, out)
+    return spark.read.schema(schemas.REPORT_LINES).text(path)
+
+
+def rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every quarantined input row in one table: source, row_id, reason.
+
+    Hires are identified by rental_id, export lines by line_id and feed
+    snapshots by snapshot_id; hires may repeat, the others are unique.
+    """
+    hires = rides.rejected_rides(_hires(spark, data_dir)).select(
+        F.lit("cycle_hire").alias("source"), F.col("rental_id").alias("row_id"), "reason"
+    )
+    lines = exports.rejected_export_lines(_export(spark, data_dir)).select(
+        F.lit("hire_export").alias("source"), F.col("line_id").alias("row_id"), "reason"
+    )
+    feed = stations.rejected_station_snapshots(_feed(spark, data_dir)).select(
+        F.lit("station_feed").alias("source"), F.col("snapshot_id").alias("row_id"), "reason"
+    )
+    return hires.unionByName(lines).unionByName(feed)
+
+
 def valid_rides(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hires with both station ids, projected to the directed pair."""
     return rides.valid_rides(_hires(spark, data_dir))

@@ -13,6 +13,7 @@ from importlib import resources
 # Queries whose expected rows are those of another query.
 SAME_RESULT_AS = {
     "ride_count_job": "ride_count_report",
+    "text_sink_roundtrip": "ride_count_report",
     "streaming_pair_counts": "pair_counts",
     "streaming_export_pair_counts": "export_pair_counts",
 }
