@@ -26,6 +26,9 @@ _NEG_INF_TEXT = r"^-inf(inity)?$"
 
 # JSON white space allowed around an exported record.
 _JSON_SPACE = "[ \t\r\n]*"
+# Spark's JSON reader accepts single-quoted strings and NaN/Infinity by
+# default; neither is JSON, so both are switched off for export records.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def trimmed(text: Column) -> Column:
@@ -63,7 +66,7 @@ def json_record_ids(record: Column) -> Column:
     an array, two objects, trailing text) gives NULL. Parsing the record inside
     a one-element array makes the parser reject anything after the object.
     """
-    wrapped = F.from_json(F.concat(F.lit("["), record, F.lit("]")), schemas.EXPORT_RECORD_IDS)
+    wrapped = F.from_json(F.concat(F.lit("["), record, F.lit("]")), schemas.EXPORT_RECORD_IDS, STRICT_JSON)
     is_object = (
         record.rlike("^" + _JSON_SPACE + r"\{")
         & record.rlike(r"\}" + _JSON_SPACE + "$")

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from odflow.functions import formatting
-from odflow.functions.geodesic import with_geodesic_km
+from odflow.functions.geodesic import valid_coordinates, with_geodesic_km
 from odflow.operators import exports, pairs, rides, stations
 
 START, END = pairs.START, pairs.END
@@ -84,8 +84,6 @@ def export_pair_counts(lines: DataFrame) -> DataFrame:
 
 def point_distances(points: DataFrame) -> DataFrame:
     """Geodesic km for every point pair with valid coordinates: pair_id, distance_km."""
-    from odflow.functions.geodesic import valid_coordinates
-
     usable = points.where(
         valid_coordinates(F.col("lat1"), F.col("lon1")) & valid_coordinates(F.col("lat2"), F.col("lon2"))
     )

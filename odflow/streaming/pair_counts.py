@@ -25,7 +25,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from odflow import schemas
 from odflow.operators import exports, pairs, rides, stations
 from odflow.plans import reports
 
@@ -149,14 +148,3 @@ def quarantined_lines(spark: SparkSession, quarantine_dir: str) -> DataFrame:
     """Rejected export lines with their reason, one row per line id."""
     return spark.read.parquet(quarantine_dir).dropDuplicates(["line_id"]).select("line_id", "reason")
 
-
-__all__ = [
-    "read_file_stream",
-    "start_pair_counts",
-    "start_pair_distances",
-    "start_export_pair_counts",
-    "latest_totals",
-    "summed_batch_counts",
-    "quarantined_lines",
-    "schemas",
-]

@@ -28,6 +28,11 @@ LINES = [
     (19, 'null', (None, None, "malformed_record")),
     (20, '{"start_station_id": 01, "end_station_id": 2}', (None, None, "malformed_record")),
     (21, '{"start_station_id": {"id": 1}, "end_station_id": 2}', (None, None, "non_integer_id")),
+    (22, "{'start_station_id': 1, 'end_station_id': 2}", (None, None, "malformed_record")),
+    (23, '{"start_station_id": NaN, "end_station_id": 2}', (None, None, "malformed_record")),
+    (24, '{"start_station_id": 1, "end_station_id": 2,}', (None, None, "malformed_record")),
+    (25, '{"start_station_id": 1, "end_station_id": 2, "Start_Station_Id": "x"}', (1, 2, None)),
+    (26, '{"Start_Station_Id": 1, "end_station_id": 2}', (None, None, "missing_id")),
 ]
 
 
@@ -41,4 +46,5 @@ def test_valid_and_rejected_partition_the_lines(spark):
     df = spark.createDataFrame([(i, rec) for i, rec, _ in LINES] * 2, SCHEMA)
     valid = exports.valid_export_rides(df).count()
     rejected = exports.rejected_export_lines(df).count()
-    assert valid == 8 and valid + rejected == 2 * len(LINES)
+    rides = sum(1 for _, _, want in LINES if want[2] is None)
+    assert valid == 2 * rides and valid + rejected == 2 * len(LINES)
