@@ -61,6 +61,11 @@ def station_lookup(
     Only rows with id, latitude and longitude all present take part. Among an
     id's rows the smallest (latitude, longitude) wins, latitude first; values
     are copied unchanged, impossible ones included.
+
+    Spark computes the minimum of a struct with a sort-based aggregate (a
+    radix sort on the id within each task, then one row per id and task goes
+    through the shuffle), so a feed with many snapshots per station still
+    shuffles only one row per (task, id).
     """
     located = stations.where(
         F.col(id_col).isNotNull() & F.col(lat_col).isNotNull() & F.col(lon_col).isNotNull()

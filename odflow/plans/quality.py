@@ -1,8 +1,9 @@
 """Row totals that reconcile every cleaning stage of the distance report.
 
-One pass over the hires groups them by (start, end) with NULL keys kept; every
-ride total and the pair totals come from that one aggregate, which Spark
-computes once and reuses. The station totals come from the station table.
+One pass over the hires groups them by (start, end) with NULL keys kept and
+attaches both ends' locations to each group; every ride total and pair total is
+a conditional sum over those groups, so the hire table is read once. The
+station totals come from the station table.
 """
 
 from __future__ import annotations
@@ -40,17 +41,31 @@ def _as_metrics(one_row: DataFrame) -> DataFrame:
 
 def validation_summary(hires: DataFrame, station_rows: DataFrame) -> DataFrame:
     """One row per metric: metric string, value bigint."""
-    groups = hires.groupBy(START, END).agg(F.count(F.lit(1)).alias("n"))
+    # Every (start, end) group, NULL keys included, with its locations attached:
+    # the ride totals and the pair totals both come from this one aggregate.
+    groups = hires.groupBy(START, END).agg(F.count(F.lit(1)).alias("ride_count"))
+    lookup = stations.station_lookup(station_rows)
+    classified = pairs.classify_pairs(groups, lookup)
+    n = F.col("ride_count")
     missing = F.col(START).isNull() | F.col(END).isNull()
     same = ~missing & (F.col(START) == F.col(END))
     kept = ~missing & (F.col(START) != F.col(END))
-    ride_totals = groups.agg(
-        F.sum("n").alias("rides_read"),
-        F.sum(F.when(missing, F.col("n"))).alias("rides_missing_id"),
-        F.sum(F.when(same, F.col("n"))).alias("rides_same_station"),
-        F.sum(F.when(kept, F.col("n"))).alias("rides_kept"),
+    reason = F.col("reason")
+
+    def pairs_with(condition):
+        return F.count(F.when(kept & condition, F.lit(1)))
+
+    hire_totals = classified.agg(
+        F.sum(n).alias("rides_read"),
+        F.sum(F.when(missing, n)).alias("rides_missing_id"),
+        F.sum(F.when(same, n)).alias("rides_same_station"),
+        F.sum(F.when(kept, n)).alias("rides_kept"),
+        pairs_with(F.lit(True)).alias("pairs_counted"),
+        pairs_with(reason == pairs.MISSING_START_LOCATION).alias("pairs_missing_start_location"),
+        pairs_with(reason == pairs.MISSING_END_LOCATION).alias("pairs_missing_end_location"),
+        pairs_with(reason == pairs.INVALID_COORDINATES).alias("pairs_invalid_coordinates"),
+        pairs_with(reason.isNull()).alias("pairs_reported"),
     )
-    lookup = stations.station_lookup(station_rows)
     station_totals = station_rows.agg(
         F.count(F.lit(1)).alias("station_rows_read"),
         F.count(
@@ -60,18 +75,8 @@ def validation_summary(hires: DataFrame, station_rows: DataFrame) -> DataFrame:
         ).alias("station_rows_missing_field"),
     )
     located_totals = lookup.agg(F.count(F.lit(1)).alias("stations_located"))
-    counted = groups.where(kept).select(START, END, F.col("n").alias("ride_count"))
-    reason = F.col("reason")
-    pair_totals = pairs.classify_pairs(counted, lookup).agg(
-        F.count(F.lit(1)).alias("pairs_counted"),
-        F.count(F.when(reason == pairs.MISSING_START_LOCATION, F.lit(1))).alias("pairs_missing_start_location"),
-        F.count(F.when(reason == pairs.MISSING_END_LOCATION, F.lit(1))).alias("pairs_missing_end_location"),
-        F.count(F.when(reason == pairs.INVALID_COORDINATES, F.lit(1))).alias("pairs_invalid_coordinates"),
-        F.count(F.when(reason.isNull(), F.lit(1))).alias("pairs_reported"),
-    )
     return (
-        _as_metrics(ride_totals)
+        _as_metrics(hire_totals)
         .unionByName(_as_metrics(station_totals))
         .unionByName(_as_metrics(located_totals))
-        .unionByName(_as_metrics(pair_totals))
     )
