@@ -1,7 +1,7 @@
-"""Command-line entry point: ``python -m odflow --task count|distance ...``."""
+"""Command-line entry point: ``python -m odflow --task TASK ...`` (see ``odflow.cli``)."""
 
 import sys
 
-from odflow.plans.jobs import main
+from odflow.cli import main
 
 sys.exit(main())

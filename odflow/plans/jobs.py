@@ -8,13 +8,11 @@ stations -> locate both ends -> geodesic km -> ``start,end,count,km`` lines ->
 
 A bad row never fails a job: it is filtered out by the same rules the
 quarantine tables report. Run from the command line with
-``python -m odflow --task count|distance ...``.
+``python -m odflow --task count|distance ...`` (see ``odflow.cli``).
 """
 
 from __future__ import annotations
 
-import argparse
-
 from pyspark.sql import SparkSession
 
 from odflow.plans import reports
@@ -64,23 +62,3 @@ def build_session(app_name: str = "odflow") -> SparkSession:
     if not spark.sparkContext.getConf().contains("spark.sql.files.maxPartitionBytes"):
         spark.conf.set("spark.sql.files.maxPartitionBytes", JOB_MAX_PARTITION_BYTES)
     return spark
-
-
-def main(argv: list[str] | None = None) -> int:
-    parser = argparse.ArgumentParser(prog="odflow", description=__doc__.splitlines()[0])
-    parser.add_argument("--task", choices=["count", "distance"], required=True,
-                        help="count: rides per station pair; distance: rides and km per pair")
-    parser.add_argument("--hires", required=True, help="path or URI of the hire table")
-    parser.add_argument("--stations", help="path or URI of the station table (distance task)")
-    parser.add_argument("--output", required=True, help="folder that receives results.txt")
-    parser.add_argument("--format", default="parquet", help="Spark data source format of the inputs")
-    args = parser.parse_args(argv)
-    if args.task == "distance" and not args.stations:
-        parser.error("--stations is required for the distance task")
-    spark = build_session()
-    if args.task == "count":
-        path = run_ride_count_job(spark, args.hires, args.output, args.format)
-    else:
-        path = run_distance_job(spark, args.hires, args.stations, args.output, args.format)
-    print(path)
-    return 0

@@ -48,6 +48,11 @@ def read_file_stream(
     return reader.load(folder)
 
 
+def _with_trigger(writer, trigger: dict | None):
+    """Apply a trigger; by default process what has landed, then stop."""
+    return writer.trigger(**(trigger or {"availableNow": True}))
+
+
 def _append_totals(table_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(table_dir)
@@ -56,18 +61,21 @@ def _append_totals(table_dir: str):
 
 
 def start_pair_counts(
-    hires_stream: DataFrame, table_dir: str, checkpoint_dir: str, available_now: bool = True
+    hires_stream: DataFrame, table_dir: str, checkpoint_dir: str, trigger: dict | None = None
 ) -> StreamingQuery:
-    """Keep ride counts per directed pair (same-station rides included) current."""
+    """Keep ride counts per directed pair (same-station rides included) current.
+
+    ``trigger`` takes the keyword of ``DataStreamWriter.trigger``, for example
+    ``{"processingTime": "1 minute"}``; by default the query processes the
+    files that have landed and stops.
+    """
     counts = pairs.count_pairs(rides.valid_rides(hires_stream))
     writer = (
         counts.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint_dir)
         .foreachBatch(_append_totals(table_dir))
     )
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+    return _with_trigger(writer, trigger).start()
 
 
 def start_pair_distances(
@@ -75,7 +83,7 @@ def start_pair_distances(
     station_rows: DataFrame,
     table_dir: str,
     checkpoint_dir: str,
-    available_now: bool = True,
+    trigger: dict | None = None,
 ) -> StreamingQuery:
     """Keep rides and total km per pair of different located stations current.
 
@@ -94,9 +102,7 @@ def start_pair_distances(
         .option("checkpointLocation", checkpoint_dir)
         .foreachBatch(write)
     )
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+    return _with_trigger(writer, trigger).start()
 
 
 def start_export_pair_counts(
@@ -104,7 +110,7 @@ def start_export_pair_counts(
     counts_dir: str,
     quarantine_dir: str,
     checkpoint_dir: str,
-    available_now: bool = True,
+    trigger: dict | None = None,
 ) -> StreamingQuery:
     """Count rides per pair from landing export lines; quarantine the rest."""
 
@@ -126,9 +132,7 @@ def start_export_pair_counts(
             classified.unpersist()
 
     writer = lines_stream.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(write)
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+    return _with_trigger(writer, trigger).start()
 
 
 def latest_totals(spark: SparkSession, table_dir: str, value_cols: list[str]) -> DataFrame:

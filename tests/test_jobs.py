@@ -2,6 +2,7 @@
 
 import os
 
+from odflow import cli
 from odflow.plans import jobs
 from odflow.sources.report_file import write_single_text_file
 
@@ -41,6 +42,18 @@ def test_jobs_from_parquet_and_command_line(spark, tmp_path):
     out = str(tmp_path / "out")
     path = jobs.run_ride_count_job(spark, hires, out)
     assert sorted(open(path.replace("file:", "")).read().split()) == ["1,2,2", "2,1,1", "2,2,1"]
-    assert jobs.main(["--task", "distance", "--hires", hires, "--stations", stations, "--output", out]) == 0
+    assert cli.main(["--task", "distance", "--hires", hires, "--stations", stations, "--output", out]) == 0
     assert sorted(open(os.path.join(out, "results.txt")).read().split()) == ["1,2,2,1.111425", "2,1,1,0.555713"]
     assert _visible_files(out) == ["results.txt"]
+
+
+def test_streaming_task_from_command_line(spark, tmp_path):
+    landing = str(tmp_path / "landing")
+    spark.createDataFrame([(1, 1, 2), (2, 1, 2), (3, 2, 1), (4, None, 1)], HIRES).repartition(2).write.parquet(landing)
+    table, ckpt = str(tmp_path / "table"), str(tmp_path / "ckpt")
+    args = ["--task", "stream-counts", "--landing", landing, "--table", table, "--checkpoint", ckpt]
+    assert cli.main(args) == 0
+    from odflow.streaming import pair_counts as streams
+
+    got = sorted(tuple(r) for r in streams.latest_totals(spark, table, ["ride_count"]).collect())
+    assert got == [(1, 2, 2), (2, 1, 1)]
