@@ -17,6 +17,11 @@ sink is idempotent without deleting anything.
 Export lines have no per-pair state to keep beyond a sum, so each micro-batch
 appends its own per-pair counts and its rejected lines; replays are removed
 when reading, by (batch id, pair) for counts and by line id for rejects.
+
+A result table grows by the pairs touched in each micro-batch. ``snapshot_totals``
+writes the current value of every pair into a new folder from time to time, and
+``latest_totals`` then starts from the newest snapshot, so reading stays bounded
+however long a stream runs.
 """
 
 from __future__ import annotations
@@ -135,11 +140,71 @@ def start_export_pair_counts(
     return _with_trigger(writer, trigger).start()
 
 
-def latest_totals(spark: SparkSession, table_dir: str, value_cols: list[str]) -> DataFrame:
-    """Current value of each pair in a table of per-batch totals."""
-    table = spark.read.parquet(table_dir)
-    latest = F.max_by(F.struct(*[F.col(c) for c in value_cols]), F.col("batch_id")).alias("v")
-    return table.groupBy(START, END).agg(latest).select(START, END, *[f"v.{c}" for c in value_cols])
+def _newest_snapshot(spark: SparkSession, snapshot_root: str | None) -> int | None:
+    """Highest batch id covered by a snapshot under ``snapshot_root``, if any."""
+    if not snapshot_root:
+        return None
+    jvm = spark._jvm
+    root = jvm.org.apache.hadoop.fs.Path(snapshot_root)
+    fs = root.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return None
+    covered = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if name.startswith("upto=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            covered.append(int(name[len("upto="):]))
+    return max(covered) if covered else None
+
+
+def _latest_rows(rows: DataFrame, value_cols: list[str]) -> DataFrame:
+    latest = F.max_by(F.struct(*[F.col(c) for c in value_cols + ["batch_id"]]), F.col("batch_id")).alias("v")
+    return rows.groupBy(START, END).agg(latest).select(START, END, *[f"v.{c}" for c in value_cols + ["batch_id"]])
+
+
+def latest_totals(
+    spark: SparkSession, table_dir: str, value_cols: list[str], snapshot_root: str | None = None
+) -> DataFrame:
+    """Current value of each pair in a table of per-batch totals.
+
+    With ``snapshot_root``, reading starts from the newest snapshot written by
+    ``snapshot_totals`` and only adds the batches that came after it.
+    """
+    rows = spark.read.parquet(table_dir)
+    upto = _newest_snapshot(spark, snapshot_root)
+    if upto is not None:
+        base = spark.read.parquet(f"{snapshot_root}/upto={upto}")
+        rows = base.unionByName(rows.where(F.col("batch_id") > F.lit(upto)).select(*base.columns))
+    return _latest_rows(rows, value_cols).select(START, END, *value_cols)
+
+
+def snapshot_totals(
+    spark: SparkSession, table_dir: str, value_cols: list[str], snapshot_root: str
+) -> str | None:
+    """Write the current value of every pair, as of the newest batch, to a new folder.
+
+    The folder is ``snapshot_root/upto=<batch id>``; nothing is removed, and a
+    snapshot that already exists is left as it is. Returns its path (None for
+    an empty table). Run it from time to time so that ``latest_totals`` reads a
+    bounded number of rows however long the stream has run.
+    """
+    rows = spark.read.parquet(table_dir)
+    upto = rows.agg(F.max("batch_id")).first()[0]
+    if upto is None:
+        return None
+    path = f"{snapshot_root}/upto={upto}"
+    previous = _newest_snapshot(spark, snapshot_root)
+    if previous == upto:
+        return path
+    if previous is not None:
+        base = spark.read.parquet(f"{snapshot_root}/upto={previous}")
+        rows = base.unionByName(
+            rows.where((F.col("batch_id") > F.lit(previous)) & (F.col("batch_id") <= F.lit(upto))).select(*base.columns)
+        )
+    else:
+        rows = rows.where(F.col("batch_id") <= F.lit(upto))
+    _latest_rows(rows, value_cols).write.parquet(path)
+    return path
 
 
 def summed_batch_counts(spark: SparkSession, counts_dir: str) -> DataFrame:

@@ -96,3 +96,23 @@ def test_export_stream_counts_and_quarantine(spark, tmp_path):
     batch = spark.createDataFrame(lines, schemas.EXPORT_LINES)
     assert rows(streams.summed_batch_counts(spark, counts)) == rows(reports.export_pair_counts(batch))
     assert rows(streams.quarantined_lines(spark, quarantine)) == rows(exports.rejected_export_lines(batch))
+
+
+def test_snapshots_bound_the_read_and_keep_the_result(spark, tmp_path):
+    landing, table, ckpt = str(tmp_path / "landing"), str(tmp_path / "table"), str(tmp_path / "ckpt")
+    snaps = str(tmp_path / "snapshots")
+    first, second, third = _hire_rows(0, 150), _hire_rows(150, 150), _hire_rows(0, 40)
+    for part, files in ((first, 2), (second, 2), (third, 1)):
+        _land(spark, landing, part, files)
+        stream = streams.read_file_stream(spark, landing, schemas.HIRES, max_files_per_trigger=1)
+        streams.start_pair_counts(stream, table, ckpt).awaitTermination()
+        assert streams.snapshot_totals(spark, table, ["ride_count"], snaps) is not None
+    want = rows(reports.pair_counts(spark.createDataFrame(first + second + third, HIRES)))
+    assert rows(streams.latest_totals(spark, table, ["ride_count"], snaps)) == want
+    assert rows(streams.latest_totals(spark, table, ["ride_count"])) == want
+    # A later batch on top of the newest snapshot.
+    _land(spark, landing, _hire_rows(400, 30), 1)
+    stream = streams.read_file_stream(spark, landing, schemas.HIRES)
+    streams.start_pair_counts(stream, table, ckpt).awaitTermination()
+    want = rows(reports.pair_counts(spark.createDataFrame(first + second + third + _hire_rows(400, 30), HIRES)))
+    assert rows(streams.latest_totals(spark, table, ["ride_count"], snaps)) == want
