@@ -15,6 +15,7 @@ def _parse(spark, data):
 
 
 def test_id_conversion(spark):
+    # Made-up feed snapshots with the id spellings a feed delivers.
     got = _parse(spark, [
         (1, "7", "51.5", "-0.1"), (2, " 14 ", "51.5", "-0.1"), (3, "+14", "51.5", "-0.1"),
         (4, "14.0", "51.5", "-0.1"), (5, "", "51.5", "-0.1"), (6, "invalid", "51.5", "-0.1"),
