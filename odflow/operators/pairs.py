@@ -33,11 +33,25 @@ def count_pairs(rides: DataFrame) -> DataFrame:
     return rides.groupBy(START, END).agg(F.count(F.lit(1)).alias("ride_count"))
 
 
-def _end_lookup(lookup: DataFrame, side: str) -> DataFrame:
-    return lookup.select(
-        F.col("id").alias(f"{side}_station_id"),
-        F.col("latitude").alias(f"{side}_latitude"),
-        F.col("longitude").alias(f"{side}_longitude"),
+def _attach_locations(counts: DataFrame, lookup: DataFrame, how: str) -> DataFrame:
+    """Join the lookup on the start and on the end id, then name the coordinates.
+
+    Both joins use the same lookup plan, renamed only after joining, so Spark
+    builds and broadcasts the lookup once and reuses it for the second join.
+    """
+    start = lookup.alias("s")
+    end = lookup.alias("e")
+    joined = counts.alias("c").join(start, F.col(f"c.{START}") == F.col("s.id"), how).join(
+        end, F.col(f"c.{END}") == F.col("e.id"), how
+    )
+    return joined.select(
+        F.col(f"c.{START}").alias(START),
+        F.col(f"c.{END}").alias(END),
+        F.col("c.ride_count").alias("ride_count"),
+        F.col("s.latitude").alias("start_latitude"),
+        F.col("s.longitude").alias("start_longitude"),
+        F.col("e.latitude").alias("end_latitude"),
+        F.col("e.longitude").alias("end_longitude"),
     )
 
 
@@ -62,20 +76,13 @@ def classify_pairs(counts: DataFrame, lookup: DataFrame) -> DataFrame:
     Columns: start_station_id, end_station_id, ride_count, the four
     coordinates, reason (NULL for pairs the distance report keeps).
     """
-    joined = (
-        counts.join(_end_lookup(lookup, "start"), START, "left")
-        .join(_end_lookup(lookup, "end"), END, "left")
-    )
+    joined = _attach_locations(counts, lookup, "left")
     return joined.select(START, END, "ride_count", *COORDS, pair_exclusion_reason().alias("reason"))
 
 
 def locate_pairs(counts: DataFrame, lookup: DataFrame) -> DataFrame:
     """Pairs whose two ends both have a location, coordinates copied unchanged."""
-    return (
-        counts.join(_end_lookup(lookup, "start"), START)
-        .join(_end_lookup(lookup, "end"), END)
-        .select(START, END, "ride_count", *COORDS)
-    )
+    return _attach_locations(counts, lookup, "inner")
 
 
 def measurable(located: DataFrame) -> DataFrame:
