@@ -25,7 +25,9 @@ def write_single_text_file(lines: DataFrame, output_dir: str, file_name: str = R
     """Write the one string column of ``lines`` as ``output_dir/file_name``.
 
     Returns the full path of the written file. An empty input still writes an
-    empty file. Needs a classic (JVM-backed) Spark session for the rename.
+    empty file. Removes only what this call created: its staging folder and
+    the checksum file that moved with the report. Needs a classic (JVM-backed)
+    Spark session for the rename.
     """
     spark = lines.sparkSession
     jvm = spark._jvm
@@ -50,4 +52,10 @@ def write_single_text_file(lines: DataFrame, output_dir: str, file_name: str = R
         fs.create(empty, True).close()
         context.rename(empty, target, rename_opts)
     fs.delete(staging, True)
+    # File systems that keep checksums beside each file (the local one) move
+    # the part file's checksum along with it; drop it so the folder holds the
+    # report alone.
+    checksum = hpath(out, f".{file_name}.crc")
+    if fs.exists(checksum):
+        fs.delete(checksum, False)
     return target.toString()

@@ -10,7 +10,7 @@ HIRES = "rental_id long, start_station_id long, end_station_id long"
 
 
 def _visible_files(folder):
-    return sorted(f for f in os.listdir(folder) if not f.startswith("."))
+    return sorted(os.listdir(folder))
 
 
 def test_sink_writes_one_file_and_replaces_it(spark, tmp_path):
