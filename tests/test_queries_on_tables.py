@@ -162,3 +162,36 @@ def test_geodesic_distance_against_exact_solver(spark, tables):
     assert len(got) == len(want)
     diff = np.array([abs(d - want[p]) for p, d in got.itertuples(index=False)])
     assert diff.max() < 1e-6
+
+
+def test_counts_sum_to_rides_and_rows_reconcile(spark, tables):
+    hires = spark.read.parquet(f"{tables}/cycle_hire.parquet")
+    valid = catalog.valid_rides(spark, tables).count()
+    assert catalog.pair_counts(spark, tables).agg({"ride_count": "sum"}).first()[0] == valid
+    missing = hires.where("start_station_id IS NULL OR end_station_id IS NULL").count()
+    assert valid + missing == hires.count()
+    non_loop = catalog.valid_rides_non_loop(spark, tables).count()
+    assert non_loop + catalog.rejected_rides(spark, tables).count() == hires.count()
+    json_rides = catalog.valid_rides_json(spark, tables).count()
+    assert catalog.export_pair_counts(spark, tables).agg({"ride_count": "sum"}).first()[0] == json_rides
+    lines = spark.read.parquet(f"{tables}/hire_export.parquet").count()
+    assert json_rides + catalog.rejected_export_records(spark, tables).count() == lines
+    snapshots = spark.read.parquet(f"{tables}/station_feed.parquet").count()
+    kept = catalog.station_locations(spark, tables).count()
+    assert kept + catalog.rejected_stations(spark, tables).count() == snapshots
+
+
+def test_results_do_not_depend_on_partitioning(spark, tables):
+    want_counts = sorted(tuple(r) for r in catalog.pair_counts(spark, tables).collect())
+    want_lines = sorted(r.value for r in catalog.distance_report(spark, tables).collect())
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    old_bytes = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        for partitions, split in (("1", "1m"), ("13", "64k")):
+            spark.conf.set("spark.sql.shuffle.partitions", partitions)
+            spark.conf.set("spark.sql.files.maxPartitionBytes", split)
+            assert sorted(tuple(r) for r in catalog.pair_counts(spark, tables).collect()) == want_counts
+            assert sorted(r.value for r in catalog.distance_report(spark, tables).collect()) == want_lines
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old_bytes)
