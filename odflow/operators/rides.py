@@ -18,18 +18,18 @@ MISSING_ID = "missing_id"
 SAME_STATION = "same_station"
 
 
-def _both_ids(df: DataFrame) -> Column:
+def _both_ids() -> Column:
     return F.col(START).isNotNull() & F.col(END).isNotNull()
 
 
 def valid_rides(hires: DataFrame) -> DataFrame:
     """Directed (start, end) of every hire whose two station ids are present."""
-    return hires.where(_both_ids(hires)).select(START, END)
+    return hires.where(_both_ids()).select(START, END)
 
 
 def valid_rides_non_loop(hires: DataFrame) -> DataFrame:
     """Directed (start, end) of every hire between two different stations."""
-    return hires.where(_both_ids(hires) & (F.col(START) != F.col(END))).select(START, END)
+    return hires.where(_both_ids() & (F.col(START) != F.col(END))).select(START, END)
 
 
 def ride_rejection_reason() -> Column:
