@@ -21,6 +21,7 @@ from pyspark.sql.types import DoubleType
 
 from odflow.functions import geodesic_solver
 from odflow.functions.ellipsoid import WGS84_A_KM, WGS84_F
+from odflow.functions.evaluation import evaluated_once
 
 # The solver travels with the UDF, so executors need NumPy and pandas but not
 # this package.
@@ -43,9 +44,11 @@ def with_geodesic_km(
 
     Rows should already satisfy ``valid_coordinates``; any that do not get NaN.
     Longitudes count modulo 360; swapping the points gives a bit-identical
-    value and equal points give exactly 0.
+    value and equal points give exactly 0. The distance sits behind a pushdown
+    barrier, so a later filter on it does not call the solver a second time.
     """
-    return df.withColumn(out, geodesic_km_udf(F.col(lat1), F.col(lon1), F.col(lat2), F.col(lon2)))
+    measured = df.withColumn(out, geodesic_km_udf(F.col(lat1), F.col(lon1), F.col(lat2), F.col(lon2)))
+    return evaluated_once(measured, [out])
 
 
 def with_approx_distance_km(

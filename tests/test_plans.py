@@ -1,5 +1,6 @@
 """Physical plan checks: pruning, pushdown, partial aggregation, broadcast, single parse."""
 
+import re
 import time
 
 import pytest
@@ -62,3 +63,13 @@ def test_same_result_without_broadcast(spark, tables):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
     assert got == want
+
+
+def test_filter_on_distance_calls_the_solver_once(spark, tables):
+    plan = _plan(catalog.distant_pairs(spark, tables))
+    assert plan.count("ArrowEvalPython") == 1
+    # A filter on an id still reaches the hire scan.
+    plan = _plan(catalog.pair_distances(spark, tables).where(F.col("start_station_id") == 256))
+    lines = plan.split("\n")
+    scan = next(i for i, line in enumerate(lines) if "FileScan" in line and "start_station_id" in line)
+    assert re.search(r"\(start_station_id#\d+L = 256\)", lines[scan - 1])
