@@ -25,7 +25,7 @@ import argparse
 from odflow import schemas
 from odflow.plans import jobs
 from odflow.sources import tables
-from odflow.streaming import pair_counts as streams
+from odflow.streaming import reports as streams
 
 BATCH_TASKS = ["count", "distance"]
 STREAM_TASKS = ["stream-counts", "stream-distances", "stream-export"]

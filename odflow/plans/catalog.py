@@ -17,7 +17,7 @@ from odflow.operators import exports, rides, stations
 from odflow.plans import jobs, quality, reports
 from odflow.sources import tables
 from odflow.sources.report_file import write_single_text_file
-from odflow.streaming import pair_counts as streams
+from odflow.streaming import reports as streams
 
 # Total-distance threshold, in km, of the distant-pairs report.
 DISTANT_PAIR_KM = 100.0

@@ -53,7 +53,7 @@ def test_streaming_task_from_command_line(spark, tmp_path):
     table, ckpt = str(tmp_path / "table"), str(tmp_path / "ckpt")
     args = ["--task", "stream-counts", "--landing", landing, "--table", table, "--checkpoint", ckpt]
     assert cli.main(args) == 0
-    from odflow.streaming import pair_counts as streams
+    from odflow.streaming import reports as streams
 
     got = sorted(tuple(r) for r in streams.latest_totals(spark, table, ["ride_count"]).collect())
     assert got == [(1, 2, 2), (2, 1, 1)]

@@ -5,7 +5,7 @@ import pytest
 from odflow import schemas
 from odflow.operators import exports
 from odflow.plans import reports
-from odflow.streaming import pair_counts as streams
+from odflow.streaming import reports as streams
 from tests.helpers import rows
 
 HIRES = "rental_id long, start_station_id long, end_station_id long"
