@@ -1,7 +1,7 @@
 """Distances between two points as DataFrame transforms.
 
 ``with_geodesic_km`` appends the exact WGS-84 ellipsoidal distance. The solver
-is iterative (Vincenty's method, with an exact bisection for the nearly
+is iterative (Vincenty's method, with an exact root search for the nearly
 antipodal rows where that iteration does not settle), so it runs as one Arrow
 ``pandas_udf`` over NumPy arrays: unrolling the iteration into Catalyst
 expressions made every query pay seconds of planning and code-generation time
