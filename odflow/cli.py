@@ -45,6 +45,8 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--checkpoint", help="checkpoint folder of the stream")
     parser.add_argument("--max-files-per-trigger", type=int, help="bound on files per micro-batch")
     parser.add_argument("--every", help='run continuously with this trigger interval, e.g. "1 minute"')
+    parser.add_argument("--state-partitions", type=int,
+                        help="state stores of a new counting stream (fixed once the stream has started)")
     return parser
 
 
@@ -82,10 +84,12 @@ def main(argv: list[str] | None = None) -> int:
         spark, args.landing, schema, args.file_glob, args.max_files_per_trigger, args.format
     )
     if args.task == "stream-counts":
-        query = streams.start_pair_counts(stream, args.table, args.checkpoint, trigger)
+        query = streams.start_pair_counts(stream, args.table, args.checkpoint, trigger, args.state_partitions)
     elif args.task == "stream-distances":
         station_rows = tables.read_stations(spark, args.stations, args.format)
-        query = streams.start_pair_distances(stream, station_rows, args.table, args.checkpoint, trigger)
+        query = streams.start_pair_distances(
+            stream, station_rows, args.table, args.checkpoint, trigger, args.state_partitions
+        )
     else:
         query = streams.start_export_pair_counts(stream, args.table, args.quarantine, args.checkpoint, trigger)
     query.awaitTermination()

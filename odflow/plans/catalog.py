@@ -218,7 +218,9 @@ def streaming_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the hire table to its end; return the current pair counts."""
     work = workspace.new_work_folder(spark, "streaming_pair_counts")
     stream = streams.read_file_stream(spark, data_dir, schemas.HIRES, "cycle_hire.parquet")
-    streams.start_pair_counts(stream, f"{work}/counts", f"{work}/checkpoint").awaitTermination()
+    streams.start_pair_counts(
+        stream, f"{work}/counts", f"{work}/checkpoint", state_partitions=spark.sparkContext.defaultParallelism
+    ).awaitTermination()
     return streams.latest_totals(spark, f"{work}/counts", ["ride_count"])
 
 
@@ -227,7 +229,8 @@ def streaming_distance_report(spark: SparkSession, data_dir: str) -> DataFrame:
     work = workspace.new_work_folder(spark, "streaming_distance_report")
     stream = streams.read_file_stream(spark, data_dir, schemas.HIRES, "cycle_hire.parquet")
     streams.start_pair_distances(
-        stream, _stations(spark, data_dir), f"{work}/distances", f"{work}/checkpoint"
+        stream, _stations(spark, data_dir), f"{work}/distances", f"{work}/checkpoint",
+        state_partitions=spark.sparkContext.defaultParallelism,
     ).awaitTermination()
     return streams.latest_totals(spark, f"{work}/distances", ["ride_count", "total_distance"])
 

@@ -58,6 +58,24 @@ def _with_trigger(writer, trigger: dict | None):
     return writer.trigger(**(trigger or {"availableNow": True}))
 
 
+def _start(writer, spark: SparkSession, state_partitions: int | None) -> StreamingQuery:
+    """Start the query, with ``state_partitions`` state stores if given.
+
+    A stateful query fixes its number of state partitions, from
+    ``spark.sql.shuffle.partitions``, on its first start and keeps it in the
+    checkpoint; the session setting is only changed while the query starts.
+    """
+    if state_partitions is None:
+        return writer.start()
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, previous)
+
+
 def _append_totals(table_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(table_dir)
@@ -66,7 +84,11 @@ def _append_totals(table_dir: str):
 
 
 def start_pair_counts(
-    hires_stream: DataFrame, table_dir: str, checkpoint_dir: str, trigger: dict | None = None
+    hires_stream: DataFrame,
+    table_dir: str,
+    checkpoint_dir: str,
+    trigger: dict | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Keep ride counts per directed pair (same-station rides included) current.
 
@@ -80,7 +102,7 @@ def start_pair_counts(
         .option("checkpointLocation", checkpoint_dir)
         .foreachBatch(_append_totals(table_dir))
     )
-    return _with_trigger(writer, trigger).start()
+    return _start(_with_trigger(writer, trigger), hires_stream.sparkSession, state_partitions)
 
 
 def start_pair_distances(
@@ -89,6 +111,7 @@ def start_pair_distances(
     table_dir: str,
     checkpoint_dir: str,
     trigger: dict | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Keep rides and total km per pair of different located stations current.
 
@@ -107,7 +130,7 @@ def start_pair_distances(
         .option("checkpointLocation", checkpoint_dir)
         .foreachBatch(write)
     )
-    return _with_trigger(writer, trigger).start()
+    return _start(_with_trigger(writer, trigger), hires_stream.sparkSession, state_partitions)
 
 
 def start_export_pair_counts(
