@@ -116,3 +116,15 @@ def test_snapshots_bound_the_read_and_keep_the_result(spark, tmp_path):
     streams.start_pair_counts(stream, table, ckpt).awaitTermination()
     want = rows(reports.pair_counts(spark.createDataFrame(first + second + third + _hire_rows(400, 30), HIRES)))
     assert rows(streams.latest_totals(spark, table, ["ride_count"], snaps)) == want
+
+
+def test_state_partitions_are_fixed_at_start_and_the_session_is_restored(spark, tmp_path):
+    landing, table, ckpt = str(tmp_path / "landing"), str(tmp_path / "table"), str(tmp_path / "ckpt")
+    _land(spark, landing, _hire_rows(0, 60), 1)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    stream = streams.read_file_stream(spark, landing, schemas.HIRES)
+    streams.start_pair_counts(stream, table, ckpt, state_partitions=3).awaitTermination()
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    import os
+
+    assert sorted(os.listdir(os.path.join(ckpt, "state", "0"))) == ["0", "1", "2"]
