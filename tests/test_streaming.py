@@ -127,4 +127,5 @@ def test_state_partitions_are_fixed_at_start_and_the_session_is_restored(spark,
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
     import os
 
-    assert sorted(os.listdir(os.path.join(ckpt, "state", "0"))) == ["0", "1", "2"]
+    partitions = [p for p in os.listdir(os.path.join(ckpt, "state", "0")) if not p.startswith("_")]
+    assert sorted(partitions) == ["0", "1", "2"]
