@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from odflow import schemas, workspace
 from odflow.operators import exports, rides, stations
-from odflow.plans import jobs, quality, reports
+from odflow.plans import flows, jobs, quality, reports
 from odflow.sources import tables
 from odflow.sources.report_file import write_single_text_file
 from odflow.streaming import reports as streams
@@ -198,6 +198,16 @@ def feed_pair_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.feed_pair_distances(_hires(spark, data_dir), _feed(spark, data_dir))
 
 
+def station_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Departures, arrivals and round trips per station."""
+    return flows.station_activity(_hires(spark, data_dir))
+
+
+def pair_flow_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rides each way and net flow per unordered pair of different stations."""
+    return flows.pair_flow_balance(_hires(spark, data_dir))
+
+
 def ride_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the pair-count job into a fresh folder; return the written lines."""
     out = workspace.new_work_folder(spark, "ride_count_job")

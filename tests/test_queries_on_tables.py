@@ -14,7 +14,7 @@ WITH_SQL = [
     "scan_rides", "scan_stations", "text_sink_roundtrip", "rejected_rows", "valid_rides", "valid_rides_non_loop", "valid_rides_json", "station_locations", "station_lookup",
     "rejected_rides", "rejected_export_records", "rejected_stations", "rejected_pairs", "validation_summary",
     "conflicting_station_ids", "pair_counts", "pair_counts_non_loop", "pair_locations", "ride_count_report",
-    "ride_count_job", "export_pair_counts",
+    "ride_count_job", "export_pair_counts", "station_activity", "pair_flow_balance",
 ]
 
 
