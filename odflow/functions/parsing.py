@@ -1,6 +1,6 @@
 """Strict conversions from delivered text to typed values, as Column expressions.
 
-Spark's own casts accept more than the data contract allows (``'51.5d'`` and
+Spark's own casts accept more than the feed format allows (``'51.5d'`` and
 ``'0x1p3'`` parse as doubles through Java, ``'-nan'`` does not parse at all),
 so each conversion first checks the text against an explicit pattern and only
 then casts. Everything stays in built-in functions.
