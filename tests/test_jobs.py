@@ -57,3 +57,26 @@ def test_streaming_task_from_command_line(spark, tmp_path):
 
     got = sorted(tuple(r) for r in streams.latest_totals(spark, table, ["ride_count"]).collect())
     assert got == [(1, 2, 2), (2, 1, 1)]
+
+
+def test_export_stream_from_command_line(spark, tmp_path):
+    from odflow import schemas
+    from odflow.streaming import reports as streams
+
+    landing = str(tmp_path / "exports")
+    # Made-up export lines: two rides, a quoted id and a truncated line.
+    lines = [
+        (1, "a.json", 1, '{"start_station_id": 1, "end_station_id": 2}'),
+        (2, "a.json", 2, '{"start_station_id": 1, "end_station_id": 2}'),
+        (3, "a.json", 3, '{"start_station_id": "1", "end_station_id": 2}'),
+        (4, "b.json", 1, '{"start_station_id": 1, "end_sta'),
+    ]
+    spark.createDataFrame(lines, schemas.EXPORT_LINES).write.parquet(landing)
+    table, quarantine, ckpt = str(tmp_path / "counts"), str(tmp_path / "q"), str(tmp_path / "ckpt")
+    args = ["--task", "stream-export", "--landing", landing, "--table", table,
+            "--quarantine", quarantine, "--checkpoint", ckpt]
+    assert cli.main(args) == 0
+    assert sorted(tuple(r) for r in streams.summed_batch_counts(spark, table).collect()) == [(1, 2, 2)]
+    assert sorted(tuple(r) for r in streams.quarantined_lines(spark, quarantine).collect()) == [
+        (3, "non_integer_id"), (4, "malformed_record")
+    ]
