@@ -163,6 +163,25 @@ def start_export_pair_counts(
     return _with_trigger(writer, trigger).start()
 
 
+# Types of the value columns kept in result tables.
+_VALUE_TYPES = {"ride_count": "bigint", "total_distance": "double", "reason": "string"}
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    hpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(hpath)
+
+
+def _read_results(spark: SparkSession, table_dir: str, key_cols: list[str], value_cols: list[str]) -> DataFrame:
+    """A result table, or an empty one with its columns when no batch has written yet."""
+    if _exists(spark, table_dir):
+        return spark.read.parquet(table_dir)
+    ddl = ", ".join(
+        [f"{k} bigint" for k in key_cols] + [f"{v} {_VALUE_TYPES[v]}" for v in value_cols] + ["batch_id bigint"]
+    )
+    return spark.createDataFrame([], ddl)
+
+
 def _newest_snapshot(spark: SparkSession, snapshot_root: str | None) -> int | None:
     """Highest batch id covered by a snapshot under ``snapshot_root``, if any."""
     if not snapshot_root:
@@ -193,7 +212,7 @@ def latest_totals(
     With ``snapshot_root``, reading starts from the newest snapshot written by
     ``snapshot_totals`` and only adds the batches that came after it.
     """
-    rows = spark.read.parquet(table_dir)
+    rows = _read_results(spark, table_dir, [START, END], value_cols)
     upto = _newest_snapshot(spark, snapshot_root)
     if upto is not None:
         base = spark.read.parquet(f"{snapshot_root}/upto={upto}")
@@ -211,7 +230,7 @@ def snapshot_totals(
     an empty table). Run it from time to time so that ``latest_totals`` reads a
     bounded number of rows however long the stream has run.
     """
-    rows = spark.read.parquet(table_dir)
+    rows = _read_results(spark, table_dir, [START, END], value_cols)
     upto = rows.agg(F.max("batch_id")).first()[0]
     if upto is None:
         return None
@@ -232,11 +251,12 @@ def snapshot_totals(
 
 def summed_batch_counts(spark: SparkSession, counts_dir: str) -> DataFrame:
     """Ride count per pair from per-batch counts, ignoring replayed batches."""
-    table = spark.read.parquet(counts_dir).dropDuplicates(["batch_id", START, END])
+    table = _read_results(spark, counts_dir, [START, END], ["ride_count"]).dropDuplicates(["batch_id", START, END])
     return table.groupBy(START, END).agg(F.sum("ride_count").alias("ride_count"))
 
 
 def quarantined_lines(spark: SparkSession, quarantine_dir: str) -> DataFrame:
     """Rejected export lines with their reason, one row per line id."""
-    return spark.read.parquet(quarantine_dir).dropDuplicates(["line_id"]).select("line_id", "reason")
+    table = _read_results(spark, quarantine_dir, ["line_id"], ["reason"])
+    return table.dropDuplicates(["line_id"]).select("line_id", "reason")
 

@@ -129,3 +129,16 @@ def test_state_partitions_are_fixed_at_start_and_the_session_is_restored(spark,
 
     partitions = [p for p in os.listdir(os.path.join(ckpt, "state", "0")) if not p.startswith("_")]
     assert sorted(partitions) == ["0", "1", "2"]
+
+
+def test_nothing_landed_gives_empty_results(spark, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    table, ckpt = str(tmp_path / "table"), str(tmp_path / "ckpt")
+    stream = streams.read_file_stream(spark, str(landing), schemas.HIRES)
+    streams.start_pair_counts(stream, table, ckpt).awaitTermination()
+    counts = streams.latest_totals(spark, table, ["ride_count"])
+    assert counts.columns == ["start_station_id", "end_station_id", "ride_count"] and counts.count() == 0
+    assert streams.snapshot_totals(spark, table, ["ride_count"], str(tmp_path / "snaps")) is None
+    assert streams.summed_batch_counts(spark, str(tmp_path / "none")).count() == 0
+    assert streams.quarantined_lines(spark, str(tmp_path / "none")).columns == ["line_id", "reason"]
