@@ -3,7 +3,9 @@
 Spark's own casts accept more than the feed format allows (``'51.5d'`` and
 ``'0x1p3'`` parse as doubles through Java, ``'-nan'`` does not parse at all),
 so each conversion first checks the text against an explicit pattern and only
-then casts. Everything stays in built-in functions.
+then casts. Everything stays in built-in functions. Trim once, in a projection
+of its own, and convert the trimmed text: the conversions test it several
+times.
 """
 
 from __future__ import annotations
@@ -20,9 +22,9 @@ _INTEGER_TEXT = r"^[+-]?[0-9]+$"
 # A decimal number with optional sign, fraction and exponent.
 _DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 # Special values accepted for coordinates, in any letter case, optional sign.
-_NAN_TEXT = r"^[+-]?nan$"
-_POS_INF_TEXT = r"^[+]?inf(inity)?$"
-_NEG_INF_TEXT = r"^-inf(inity)?$"
+_NAN_TEXT = r"(?i)^[+-]?nan$"
+_POS_INF_TEXT = r"(?i)^[+]?inf(inity)?$"
+_NEG_INF_TEXT = r"(?i)^-inf(inity)?$"
 
 # JSON white space allowed around an exported record.
 _JSON_SPACE = "[ \t\r\n]*"
@@ -36,43 +38,60 @@ def trimmed(text: Column) -> Column:
     return F.regexp_replace(text, _EDGE_SPACE, "")
 
 
+def trimmed_text_to_long(t: Column) -> Column:
+    """``text_to_long`` for text already trimmed with ``trimmed``."""
+    return F.when(t.rlike(_INTEGER_TEXT), t.try_cast("bigint"))
+
+
+def trimmed_text_to_double(t: Column) -> Column:
+    """``text_to_double`` for text already trimmed with ``trimmed``."""
+    return (
+        F.when(t.rlike(_DECIMAL_TEXT), t.try_cast("double"))
+        .when(t.rlike(_NAN_TEXT), F.lit(float("nan")))
+        .when(t.rlike(_POS_INF_TEXT), F.lit(float("inf")))
+        .when(t.rlike(_NEG_INF_TEXT), F.lit(float("-inf")))
+    )
+
+
 def text_to_long(text: Column) -> Column:
     """Signed 64-bit integer from text such as ``' 14 '`` or ``'+14'``; else NULL.
 
     ``'14.0'``, ``''``, words and values outside the 64-bit range give NULL.
     """
-    t = trimmed(text)
-    return F.when(t.rlike(_INTEGER_TEXT), t.try_cast("bigint"))
+    return trimmed_text_to_long(trimmed(text))
 
 
 def text_to_double(text: Column) -> Column:
     """Nearest double to a decimal number in text, or nan/inf/infinity; else NULL."""
-    t = trimmed(text)
-    low = F.lower(t)
-    return (
-        F.when(low.rlike(_NAN_TEXT), F.lit(float("nan")))
-        .when(low.rlike(_POS_INF_TEXT), F.lit(float("inf")))
-        .when(low.rlike(_NEG_INF_TEXT), F.lit(float("-inf")))
-        .when(t.rlike(_DECIMAL_TEXT), t.try_cast("double"))
-    )
+    return trimmed_text_to_double(trimmed(text))
+
+
+def json_record_array(record: Column) -> Column:
+    """The record parsed inside a one-element JSON array.
+
+    Parsing ``[`` + record + ``]`` makes the parser reject anything after the
+    object (trailing text, a second object), which it would otherwise ignore.
+    The result is an array of ``(start_station_id variant, end_station_id
+    variant)`` structs, or NULL when the text is not valid JSON. Compute it in
+    a projection of its own and pass it to ``json_record_ids``.
+    """
+    return F.from_json(F.concat(F.lit("["), record, F.lit("]")), schemas.EXPORT_RECORD_IDS, STRICT_JSON)
 
 
-def json_record_ids(record: Column) -> Column:
+def json_record_ids(record: Column, parsed: Column) -> Column:
     """The station-id fields of a raw JSON hire record, or NULL if malformed.
 
-    Returns a struct ``(start_station_id variant, end_station_id variant)``
-    when the record, ignoring surrounding JSON white space, is exactly one JSON
-    object; a missing key gives a NULL field. Any other line (empty, truncated,
-    an array, two objects, trailing text) gives NULL. Parsing the record inside
-    a one-element array makes the parser reject anything after the object.
+    ``parsed`` is ``json_record_array(record)``. Returns the struct of the two
+    fields when the record, ignoring surrounding JSON white space, is exactly
+    one JSON object; a missing key gives a NULL field. Any other line (empty,
+    truncated, an array, two objects, trailing text) gives NULL.
     """
-    wrapped = F.from_json(F.concat(F.lit("["), record, F.lit("]")), schemas.EXPORT_RECORD_IDS, STRICT_JSON)
     is_object = (
         record.rlike("^" + _JSON_SPACE + r"\{")
         & record.rlike(r"\}" + _JSON_SPACE + "$")
-        & F.coalesce(F.size(wrapped) == 1, F.lit(False))
+        & F.coalesce(F.size(parsed) == 1, F.lit(False))
     )
-    return F.when(is_object, wrapped[0])
+    return F.when(is_object, parsed[0])
 
 
 def json_value_missing(value: Column) -> Column:

@@ -32,8 +32,10 @@ def classify_export_lines(lines: DataFrame) -> DataFrame:
     Columns: line_id, start_station_id, end_station_id, reason. The ids are
     only filled for rides.
     """
-    ids = parsing.json_record_ids(F.col("record"))
-    parsed = evaluated_once(lines.select("line_id", ids.alias("ids")))
+    # The parse gets a projection of its own, so each line is parsed once.
+    raw = lines.select("line_id", "record", parsing.json_record_array(F.col("record")).alias("parsed"))
+    ids = parsing.json_record_ids(F.col("record"), F.col("parsed"))
+    parsed = evaluated_once(raw.select("line_id", ids.alias("ids")))
     start_v, end_v = F.col("ids")[START], F.col("ids")[END]
     reason = (
         F.when(F.col("ids").isNull(), F.lit(MALFORMED_RECORD))

@@ -25,12 +25,19 @@ def parse_station_feed(feed: DataFrame) -> DataFrame:
     Columns: snapshot_id, id, latitude, longitude, reason (NULL when all three
     values are present and convert). Out-of-range coordinates are kept here.
     """
-    converted = evaluated_once(feed.select(
+    texts = feed.select(
         "snapshot_id",
         (F.col("id").isNull() | F.col("latitude").isNull() | F.col("longitude").isNull()).alias("missing"),
-        parsing.text_to_long(F.col("id")).alias("id"),
-        parsing.text_to_double(F.col("latitude")).alias("latitude"),
-        parsing.text_to_double(F.col("longitude")).alias("longitude"),
+        parsing.trimmed(F.col("id")).alias("id_text"),
+        parsing.trimmed(F.col("latitude")).alias("latitude_text"),
+        parsing.trimmed(F.col("longitude")).alias("longitude_text"),
+    )
+    converted = evaluated_once(texts.select(
+        "snapshot_id",
+        "missing",
+        parsing.trimmed_text_to_long(F.col("id_text")).alias("id"),
+        parsing.trimmed_text_to_double(F.col("latitude_text")).alias("latitude"),
+        parsing.trimmed_text_to_double(F.col("longitude_text")).alias("longitude"),
     ))
     reason = (
         F.when(F.col("missing"), F.lit(MISSING_FIELD))
