@@ -47,6 +47,9 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--every", help='run continuously with this trigger interval, e.g. "1 minute"')
     parser.add_argument("--state-partitions", type=int,
                         help="state stores of a new counting stream (fixed once the stream has started)")
+    parser.add_argument("--snapshots", help="folder for snapshots of the result table (counting streams)")
+    parser.add_argument("--snapshot-every", type=int, default=100,
+                        help="micro-batches between snapshots (default 100)")
     return parser
 
 
@@ -79,16 +82,19 @@ def main(argv: list[str] | None = None) -> int:
         return 0
 
     trigger = {"processingTime": args.every} if args.every else None
+    snapshots = (args.snapshots, args.snapshot_every) if args.snapshots else None
     schema = schemas.EXPORT_LINES if args.task == "stream-export" else schemas.HIRES
     stream = streams.read_file_stream(
         spark, args.landing, schema, args.file_glob, args.max_files_per_trigger, args.format
     )
     if args.task == "stream-counts":
-        query = streams.start_pair_counts(stream, args.table, args.checkpoint, trigger, args.state_partitions)
+        query = streams.start_pair_counts(
+            stream, args.table, args.checkpoint, trigger, args.state_partitions, snapshots
+        )
     elif args.task == "stream-distances":
         station_rows = tables.read_stations(spark, args.stations, args.format)
         query = streams.start_pair_distances(
-            stream, station_rows, args.table, args.checkpoint, trigger, args.state_partitions
+            stream, station_rows, args.table, args.checkpoint, trigger, args.state_partitions, snapshots
         )
     else:
         query = streams.start_export_pair_counts(stream, args.table, args.quarantine, args.checkpoint, trigger)

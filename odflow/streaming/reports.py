@@ -19,13 +19,15 @@ appends its own per-pair counts and its rejected lines; replays are removed
 when reading, by (batch id, pair) for counts and by line id for rejects.
 
 A result table grows by the pairs touched in each micro-batch. ``snapshot_totals``
-writes the current value of every pair into a new folder from time to time, and
-``latest_totals`` then starts from the newest snapshot, so reading stays bounded
-however long a stream runs.
+writes the current value of every pair into a new folder (the counting streams
+can do it every n micro-batches), and ``latest_totals`` then starts from the
+newest complete snapshot, so reading stays bounded however long a stream runs.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -76,31 +78,42 @@ def _start(writer, spark: SparkSession, state_partitions: int | None) -> Streami
         spark.conf.set(key, previous)
 
 
-def _append_totals(table_dir: str):
+def _append_totals(table_dir: str, value_cols: list[str], snapshots: tuple[str, int] | None):
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(table_dir)
+        _maybe_snapshot(batch.sparkSession, table_dir, value_cols, snapshots, batch_id)
 
     return write
 
 
+def _maybe_snapshot(spark, table_dir, value_cols, snapshots, batch_id) -> None:
+    """Snapshot the result table after every ``every``-th micro-batch."""
+    if snapshots is not None:
+        root, every = snapshots
+        if (batch_id + 1) % every == 0:
+            snapshot_totals(spark, table_dir, value_cols, root)
+
+
 def start_pair_counts(
     hires_stream: DataFrame,
     table_dir: str,
     checkpoint_dir: str,
     trigger: dict | None = None,
     state_partitions: int | None = None,
+    snapshots: tuple[str, int] | None = None,
 ) -> StreamingQuery:
     """Keep ride counts per directed pair (same-station rides included) current.
 
     ``trigger`` takes the keyword of ``DataStreamWriter.trigger``, for example
     ``{"processingTime": "1 minute"}``; by default the query processes the
-    files that have landed and stops.
+    files that have landed and stops. ``snapshots=(folder, n)`` writes a
+    snapshot of the result table into ``folder`` after every n-th micro-batch.
     """
     counts = pairs.count_pairs(rides.valid_rides(hires_stream))
     writer = (
         counts.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(_append_totals(table_dir))
+        .foreachBatch(_append_totals(table_dir, ["ride_count"], snapshots))
     )
     return _start(_with_trigger(writer, trigger), hires_stream.sparkSession, state_partitions)
 
@@ -112,6 +125,7 @@ def start_pair_distances(
     checkpoint_dir: str,
     trigger: dict | None = None,
     state_partitions: int | None = None,
+    snapshots: tuple[str, int] | None = None,
 ) -> StreamingQuery:
     """Keep rides and total km per pair of different located stations current.
 
@@ -124,6 +138,7 @@ def start_pair_distances(
     def write(batch: DataFrame, batch_id: int) -> None:
         measured = reports.pair_distances_from_lookup(batch, lookup)
         measured.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(table_dir)
+        _maybe_snapshot(batch.sparkSession, table_dir, ["ride_count", "total_distance"], snapshots, batch_id)
 
     writer = (
         counts.writeStream.outputMode("update")
@@ -182,8 +197,8 @@ def _read_results(spark: SparkSession, table_dir: str, key_cols: list[str], valu
     return spark.createDataFrame([], ddl)
 
 
-def _newest_snapshot(spark: SparkSession, snapshot_root: str | None) -> int | None:
-    """Highest batch id covered by a snapshot under ``snapshot_root``, if any."""
+def _newest_snapshot(spark: SparkSession, snapshot_root: str | None) -> tuple[int, str] | None:
+    """(highest batch id covered, folder) of the newest complete snapshot, if any."""
     if not snapshot_root:
         return None
     jvm = spark._jvm
@@ -191,12 +206,15 @@ def _newest_snapshot(spark: SparkSession, snapshot_root: str | None) -> int | No
     fs = root.getFileSystem(spark._jsc.hadoopConfiguration())
     if not fs.exists(root):
         return None
-    covered = []
+    covered = {}
     for status in fs.listStatus(root):
         name = status.getPath().getName()
         if name.startswith("upto=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            covered.append(int(name[len("upto="):]))
-    return max(covered) if covered else None
+            covered.setdefault(int(name[len("upto="):].split(".")[0]), status.getPath().toString())
+    if not covered:
+        return None
+    newest = max(covered)
+    return newest, covered[newest]
 
 
 def _latest_rows(rows: DataFrame, value_cols: list[str]) -> DataFrame:
@@ -213,9 +231,10 @@ def latest_totals(
     ``snapshot_totals`` and only adds the batches that came after it.
     """
     rows = _read_results(spark, table_dir, [START, END], value_cols)
-    upto = _newest_snapshot(spark, snapshot_root)
-    if upto is not None:
-        base = spark.read.parquet(f"{snapshot_root}/upto={upto}")
+    newest = _newest_snapshot(spark, snapshot_root)
+    if newest is not None:
+        upto, folder = newest
+        base = spark.read.parquet(folder)
         rows = base.unionByName(rows.where(F.col("batch_id") > F.lit(upto)).select(*base.columns))
     return _latest_rows(rows, value_cols).select(START, END, *value_cols)
 
@@ -225,26 +244,28 @@ def snapshot_totals(
 ) -> str | None:
     """Write the current value of every pair, as of the newest batch, to a new folder.
 
-    The folder is ``snapshot_root/upto=<batch id>``; nothing is removed, and a
-    snapshot that already exists is left as it is. Returns its path (None for
-    an empty table). Run it from time to time so that ``latest_totals`` reads a
-    bounded number of rows however long the stream has run.
+    The folder is ``snapshot_root/upto=<batch id>.<unique suffix>``; nothing
+    is removed, a snapshot that is already complete for that batch is reused,
+    and one left incomplete by a crash is ignored. Returns the folder (None
+    for an empty table). Taken from time to time, it keeps ``latest_totals``
+    reading a bounded number of rows however long the stream has run.
     """
     rows = _read_results(spark, table_dir, [START, END], value_cols)
     upto = rows.agg(F.max("batch_id")).first()[0]
     if upto is None:
         return None
-    path = f"{snapshot_root}/upto={upto}"
     previous = _newest_snapshot(spark, snapshot_root)
-    if previous == upto:
-        return path
+    if previous is not None and previous[0] == upto:
+        return previous[1]
     if previous is not None:
-        base = spark.read.parquet(f"{snapshot_root}/upto={previous}")
+        base = spark.read.parquet(previous[1])
         rows = base.unionByName(
-            rows.where((F.col("batch_id") > F.lit(previous)) & (F.col("batch_id") <= F.lit(upto))).select(*base.columns)
+            rows.where((F.col("batch_id") > F.lit(previous[0])) & (F.col("batch_id") <= F.lit(upto)))
+            .select(*base.columns)
         )
     else:
         rows = rows.where(F.col("batch_id") <= F.lit(upto))
+    path = f"{snapshot_root}/upto={upto}.{uuid.uuid4().hex[:12]}"
     _latest_rows(rows, value_cols).write.parquet(path)
     return path
 

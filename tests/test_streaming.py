@@ -142,3 +142,20 @@ def test_nothing_landed_gives_empty_results(spark, tmp_path):
     assert streams.snapshot_totals(spark, table, ["ride_count"], str(tmp_path / "snaps")) is None
     assert streams.summed_batch_counts(spark, str(tmp_path / "none")).count() == 0
     assert streams.quarantined_lines(spark, str(tmp_path / "none")).columns == ["line_id", "reason"]
+
+
+def test_streams_write_snapshots_every_n_batches(spark, tmp_path):
+    landing, table, ckpt = str(tmp_path / "landing"), str(tmp_path / "table"), str(tmp_path / "ckpt")
+    snaps = str(tmp_path / "snapshots")
+    data = []
+    for i in range(4):
+        part = _hire_rows(100 * i, 100)
+        data += part
+        _land(spark, landing, part, 1)
+    stream = streams.read_file_stream(spark, landing, schemas.HIRES, max_files_per_trigger=1)
+    streams.start_pair_counts(stream, table, ckpt, snapshots=(snaps, 2)).awaitTermination()
+    import os
+
+    assert sorted(name.split(".")[0] for name in os.listdir(snaps)) == ["upto=1", "upto=3"]
+    want = rows(reports.pair_counts(spark.createDataFrame(data, HIRES)))
+    assert rows(streams.latest_totals(spark, table, ["ride_count"], snaps)) == want
