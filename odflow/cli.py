@@ -47,7 +47,7 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--every", help='run continuously with this trigger interval, e.g. "1 minute"')
     parser.add_argument("--state-partitions", type=int,
                         help="state stores of a new counting stream (fixed once the stream has started)")
-    parser.add_argument("--snapshots", help="folder for snapshots of the result table (counting streams)")
+    parser.add_argument("--snapshots", help="folder for snapshots of the result table")
     parser.add_argument("--snapshot-every", type=int, default=100,
                         help="micro-batches between snapshots (default 100)")
     return parser
@@ -97,6 +97,8 @@ def main(argv: list[str] | None = None) -> int:
             stream, station_rows, args.table, args.checkpoint, trigger, args.state_partitions, snapshots
         )
     else:
-        query = streams.start_export_pair_counts(stream, args.table, args.quarantine, args.checkpoint, trigger)
+        query = streams.start_export_pair_counts(
+            stream, args.table, args.quarantine, args.checkpoint, trigger, snapshots
+        )
     query.awaitTermination()
     return 0

@@ -154,8 +154,13 @@ def start_export_pair_counts(
     quarantine_dir: str,
     checkpoint_dir: str,
     trigger: dict | None = None,
+    snapshots: tuple[str, int] | None = None,
 ) -> StreamingQuery:
-    """Count rides per pair from landing export lines; quarantine the rest."""
+    """Count rides per pair from landing export lines; quarantine the rest.
+
+    ``snapshots=(folder, n)`` snapshots the summed counts after every n-th
+    micro-batch.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         classified = exports.classify_export_lines(batch).persist()
@@ -173,6 +178,8 @@ def start_export_pair_counts(
             )
         finally:
             classified.unpersist()
+        if snapshots is not None and (batch_id + 1) % snapshots[1] == 0:
+            snapshot_batch_counts(batch.sparkSession, counts_dir, snapshots[0])
 
     writer = lines_stream.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(write)
     return _with_trigger(writer, trigger).start()
@@ -270,10 +277,50 @@ def snapshot_totals(
     return path
 
 
-def summed_batch_counts(spark: SparkSession, counts_dir: str) -> DataFrame:
-    """Ride count per pair from per-batch counts, ignoring replayed batches."""
-    table = _read_results(spark, counts_dir, [START, END], ["ride_count"]).dropDuplicates(["batch_id", START, END])
-    return table.groupBy(START, END).agg(F.sum("ride_count").alias("ride_count"))
+def _deduplicated_batches(spark: SparkSession, counts_dir: str) -> DataFrame:
+    return _read_results(spark, counts_dir, [START, END], ["ride_count"]).dropDuplicates(["batch_id", START, END])
+
+
+def _summed(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(START, END).agg(F.sum("ride_count").alias("ride_count"))
+
+
+def summed_batch_counts(spark: SparkSession, counts_dir: str, snapshot_root: str | None = None) -> DataFrame:
+    """Ride count per pair from per-batch counts, ignoring replayed batches.
+
+    With ``snapshot_root``, reading starts from the newest complete snapshot
+    written by ``snapshot_batch_counts`` and adds only the later batches.
+    """
+    rows = _deduplicated_batches(spark, counts_dir).select(START, END, "ride_count", "batch_id")
+    newest = _newest_snapshot(spark, snapshot_root)
+    if newest is not None:
+        upto, folder = newest
+        base = spark.read.parquet(folder).select(START, END, "ride_count")
+        rows = base.unionByName(rows.where(F.col("batch_id") > F.lit(upto)).select(START, END, "ride_count"))
+    return _summed(rows.select(START, END, "ride_count"))
+
+
+def snapshot_batch_counts(spark: SparkSession, counts_dir: str, snapshot_root: str) -> str | None:
+    """Write the summed counts up to the newest batch into a new snapshot folder.
+
+    Same folder naming and reuse rules as ``snapshot_totals``.
+    """
+    rows = _deduplicated_batches(spark, counts_dir)
+    upto = rows.agg(F.max("batch_id")).first()[0]
+    if upto is None:
+        return None
+    previous = _newest_snapshot(spark, snapshot_root)
+    if previous is not None and previous[0] == upto:
+        return previous[1]
+    current = rows.where(F.col("batch_id") <= F.lit(upto))
+    if previous is not None:
+        base = spark.read.parquet(previous[1]).select(START, END, "ride_count")
+        current = base.unionByName(
+            current.where(F.col("batch_id") > F.lit(previous[0])).select(START, END, "ride_count")
+        )
+    path = f"{snapshot_root}/upto={upto}.{uuid.uuid4().hex[:12]}"
+    _summed(current.select(START, END, "ride_count")).write.parquet(path)
+    return path
 
 
 def quarantined_lines(spark: SparkSession, quarantine_dir: str) -> DataFrame:

@@ -159,3 +159,21 @@ def test_streams_write_snapshots_every_n_batches(spark, tmp_path):
     assert sorted(name.split(".")[0] for name in os.listdir(snaps)) == ["upto=1", "upto=3"]
     want = rows(reports.pair_counts(spark.createDataFrame(data, HIRES)))
     assert rows(streams.latest_totals(spark, table, ["ride_count"], snaps)) == want
+
+
+def test_export_stream_snapshots(spark, tmp_path):
+    landing = str(tmp_path / "landing")
+    counts, quarantine, ckpt = str(tmp_path / "counts"), str(tmp_path / "q"), str(tmp_path / "ckpt")
+    snaps = str(tmp_path / "snapshots")
+    # Made-up export lines, one file per micro-batch.
+    lines = [(i, f"f{i % 3}.json", i, '{"start_station_id": %d, "end_station_id": %d}' % (i % 4, i % 3))
+             for i in range(90)]
+    spark.createDataFrame(lines, schemas.EXPORT_LINES).repartition(3).write.parquet(landing)
+    stream = streams.read_file_stream(spark, landing, schemas.EXPORT_LINES, max_files_per_trigger=1)
+    streams.start_export_pair_counts(stream, counts, quarantine, ckpt, snapshots=(snaps, 2)).awaitTermination()
+    batch = spark.createDataFrame(lines, schemas.EXPORT_LINES)
+    want = rows(reports.export_pair_counts(batch))
+    assert rows(streams.summed_batch_counts(spark, counts, snaps)) == want
+    assert rows(streams.summed_batch_counts(spark, counts)) == want
+    assert streams.snapshot_batch_counts(spark, counts, snaps) is not None
+    assert rows(streams.summed_batch_counts(spark, counts, snaps)) == want
