@@ -195,3 +195,15 @@ def test_results_do_not_depend_on_partitioning(spark, tables):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", old)
         spark.conf.set("spark.sql.files.maxPartitionBytes", old_bytes)
+
+
+def test_distance_lines_correctly_rounded_at_the_largest_scale(spark, data_root):
+    tables = f"{data_root}/sf0.1"
+    lines = catalog.distance_report(spark, tables).toPandas().value
+    parts = lines.str.split(",", expand=True)
+    want = _expected_pair_distances(tables).set_index(["start_station_id", "end_station_id"])
+    assert len(parts) == len(want)
+    key = list(zip(parts[0].astype("int64"), parts[1].astype("int64")))
+    exact = want.loc[key, "total_distance"].to_numpy()
+    printed = parts[3].astype(float).to_numpy()
+    assert np.all(np.abs(printed - np.round(exact, 6)) <= 1e-6 + 1e-9)
