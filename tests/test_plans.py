@@ -40,8 +40,8 @@ def test_station_lookup_is_broadcast_and_distance_follows_aggregation(spark, tab
 def test_export_lines_are_parsed_once(spark, tables):
     for name in ("valid_rides_json", "rejected_export_records", "export_pair_counts"):
         plan = _plan(getattr(catalog, name)(spark, tables))
-        # One parse expression; its array size and first element share it.
-        assert plan.count("from_json(") <= 2, name
+        # The parse has a projection of its own and appears exactly once.
+        assert plan.count("from_json(") == 1, name
         assert "Generate inline" in plan, name
 
 
