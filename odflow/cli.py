@@ -47,6 +47,7 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--every", help='run continuously with this trigger interval, e.g. "1 minute"')
     parser.add_argument("--state-partitions", type=int,
                         help="state stores of a new counting stream (fixed once the stream has started)")
+    parser.add_argument("--ui", action="store_true", help="serve Spark's web UI while the task runs")
     parser.add_argument("--snapshots", help="folder for snapshots of the result table")
     parser.add_argument("--snapshot-every", type=int, default=100,
                         help="micro-batches between snapshots (default 100)")
@@ -73,7 +74,7 @@ def main(argv: list[str] | None = None) -> int:
     else:
         _require(parser, args, "landing", "table", "checkpoint")
 
-    spark = jobs.build_session()
+    spark = jobs.build_session(ui=args.ui)
     if args.task == "count":
         print(jobs.run_ride_count_job(spark, args.hires, args.output, args.format))
         return 0

@@ -49,10 +49,15 @@ def run_distance_job(
 JOB_MAX_PARTITION_BYTES = "512m"
 
 
-def build_session(app_name: str = "odflow") -> SparkSession:
-    """A session with adaptive execution on; cluster settings come from spark-submit."""
+def build_session(app_name: str = "odflow", ui: bool = False) -> SparkSession:
+    """A session with adaptive execution on; cluster settings come from spark-submit.
+
+    The web UI stays off unless ``ui`` is set; use Spark's event log for
+    stage and task times of finished jobs.
+    """
     spark = (
         SparkSession.builder.appName(app_name)
+        .config("spark.ui.enabled", "true" if ui else "false")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
