@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from odflow import schemas, workspace
 from odflow.operators import exports, rides, stations
-from odflow.plans import flows, jobs, quality, reports
+from odflow.plans import duplicates, flows, jobs, quality, reports
 from odflow.sources import tables
 from odflow.sources.report_file import write_single_text_file
 from odflow.streaming import reports as streams
@@ -208,6 +208,11 @@ def pair_flow_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     return flows.pair_flow_balance(_hires(spark, data_dir))
 
 
+def hire_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rental ids loaded more than once, with copies, versions and load times."""
+    return duplicates.hire_duplicates(_hires(spark, data_dir))
+
+
 def ride_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the pair-count job into a fresh folder; return the written lines."""
     out = workspace.new_work_folder(spark, "ride_count_job")

@@ -23,3 +23,24 @@ def test_no_rides_give_no_rows(spark):
     empty = spark.createDataFrame([], HIRES)
     assert flows.station_activity(empty).count() == 0
     assert flows.pair_flow_balance(empty).count() == 0
+
+
+def test_hire_duplicates_tell_repeats_from_reloads(spark):
+    from datetime import datetime
+
+    from odflow import schemas
+    from odflow.plans.duplicates import hire_duplicates
+
+    t1, t2 = datetime(2025, 1, 1), datetime(2025, 2, 1)
+
+    def hire(rid, start, end, loaded):
+        return (rid, 9, start, end, t1, None, 60, "a", "b", loaded)
+
+    data = [
+        hire(1, 1, 2, t1), hire(1, 1, 2, t1),              # an exact repeat
+        hire(2, 1, 2, t1), hire(2, 1, 2, t2),              # re-loaded later
+        hire(3, 5, None, t1), hire(3, None, 5, t1),        # NULL in different places
+        hire(4, 1, 2, t1),                                 # seen once
+    ]
+    got = rows(hire_duplicates(spark.createDataFrame(data, schemas.HIRES)))
+    assert got == [(1, 2, 1, 1), (2, 2, 2, 2), (3, 2, 2, 1)]

@@ -15,6 +15,7 @@ WITH_SQL = [
     "rejected_rides", "rejected_export_records", "rejected_stations", "rejected_pairs", "validation_summary",
     "conflicting_station_ids", "pair_counts", "pair_counts_non_loop", "pair_locations", "ride_count_report",
     "ride_count_job", "export_pair_counts", "station_activity", "pair_flow_balance",
+    "hire_duplicates",
 ]
 
 
