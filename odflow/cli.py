@@ -43,7 +43,8 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--table", help="result table folder (streaming tasks)")
     parser.add_argument("--quarantine", help="folder for rejected export lines (stream-export)")
     parser.add_argument("--checkpoint", help="checkpoint folder of the stream")
-    parser.add_argument("--max-files-per-trigger", type=int, help="bound on files per micro-batch")
+    parser.add_argument("--max-files-per-trigger", type=int, default=1000,
+                        help="bound on files per micro-batch, so a backlog is split into batches (default 1000)")
     parser.add_argument("--every", help='run continuously with this trigger interval, e.g. "1 minute"')
     parser.add_argument("--state-partitions", type=int,
                         help="state stores of a new counting stream (fixed once the stream has started)")
