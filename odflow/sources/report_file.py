@@ -30,7 +30,9 @@ def write_single_text_file(lines: DataFrame, output_dir: str, file_name: str = R
     Spark session for the rename.
     """
     spark = lines.sparkSession
-    jvm = spark._jvm
+    jvm = getattr(spark, "_jvm", None)
+    if jvm is None:
+        raise RuntimeError("the single-file report sink needs a classic Spark session (it renames through Hadoop)")
     conf = spark._jsc.hadoopConfiguration()
     hpath = jvm.org.apache.hadoop.fs.Path
     out = hpath(output_dir)
