@@ -24,7 +24,8 @@ DISTANT_PAIR_KM = 100.0
 
 
 def table_path(data_dir: str, table: str) -> str:
-    return f"{data_dir.rstrip('/')}/{table}.parquet"
+    """Path of ``table`` in ``data_dir`` (a string, URI or path object)."""
+    return f"{str(data_dir).rstrip('/')}/{table}.parquet"
 
 
 def _hires(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -232,7 +233,7 @@ def distance_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def streaming_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the hire table to its end; return the current pair counts."""
     work = workspace.new_work_folder(spark, "streaming_pair_counts")
-    stream = streams.read_file_stream(spark, data_dir, schemas.HIRES, "cycle_hire.parquet")
+    stream = streams.read_file_stream(spark, str(data_dir), schemas.HIRES, "cycle_hire.parquet")
     streams.start_pair_counts(
         stream, f"{work}/counts", f"{work}/checkpoint", state_partitions=spark.sparkContext.defaultParallelism
     ).awaitTermination()
@@ -242,7 +243,7 @@ def streaming_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def streaming_distance_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the hire table to its end against static stations; return pair distances."""
     work = workspace.new_work_folder(spark, "streaming_distance_report")
-    stream = streams.read_file_stream(spark, data_dir, schemas.HIRES, "cycle_hire.parquet")
+    stream = streams.read_file_stream(spark, str(data_dir), schemas.HIRES, "cycle_hire.parquet")
     streams.start_pair_distances(
         stream, _stations(spark, data_dir), f"{work}/distances", f"{work}/checkpoint",
         state_partitions=spark.sparkContext.defaultParallelism,
@@ -253,7 +254,7 @@ def streaming_distance_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def streaming_export_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the export lines to their end; return the pair counts."""
     work = workspace.new_work_folder(spark, "streaming_export_pair_counts")
-    stream = streams.read_file_stream(spark, data_dir, schemas.EXPORT_LINES, "hire_export.parquet")
+    stream = streams.read_file_stream(spark, str(data_dir), schemas.EXPORT_LINES, "hire_export.parquet")
     streams.start_export_pair_counts(
         stream, f"{work}/counts", f"{work}/quarantine", f"{work}/checkpoint"
     ).awaitTermination()
