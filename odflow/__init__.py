@@ -7,4 +7,6 @@ that Spark plans and runs at scale; see ``odflow.plans`` for the assembled
 reports and jobs and ``odflow.streaming`` for their incremental versions.
 """
 
-__all__ = ["functions", "operators", "plans", "schemas", "sources", "streaming"]
+__version__ = "0.1.0"
+
+__all__ = ["cli", "functions", "operators", "plans", "schemas", "sources", "streaming", "workspace"]
