@@ -2,6 +2,8 @@
 
 import os
 
+import pytest
+
 from odflow import cli
 from odflow.plans import jobs
 from odflow.sources.report_file import write_single_text_file
@@ -80,3 +82,16 @@ def test_export_stream_from_command_line(spark, tmp_path):
     assert sorted(tuple(r) for r in streams.quarantined_lines(spark, quarantine).collect()) == [
         (3, "non_integer_id"), (4, "malformed_record")
     ]
+
+
+def test_command_line_rejects_missing_arguments(capsys):
+    for args in (
+        ["--task", "distance", "--hires", "h", "--output", "o"],
+        ["--task", "count", "--output", "o"],
+        ["--task", "stream-export", "--landing", "l", "--table", "t", "--checkpoint", "c"],
+        ["--task", "nonsense"],
+    ):
+        with pytest.raises(SystemExit) as exit_info:
+            cli.main(args)
+        assert exit_info.value.code == 2
+    assert "--stations" in capsys.readouterr().err
