@@ -95,3 +95,21 @@ def test_command_line_rejects_missing_arguments(capsys):
             cli.main(args)
         assert exit_info.value.code == 2
     assert "--stations" in capsys.readouterr().err
+
+
+def test_distance_stream_from_command_line(spark, tmp_path):
+    from odflow.streaming import reports as streams
+
+    landing, stations = str(tmp_path / "landing"), str(tmp_path / "stations")
+    spark.createDataFrame([(1, 1, 2), (2, 1, 2), (3, 2, 1), (4, 1, 1)], HIRES).repartition(2).write.parquet(landing)
+    spark.createDataFrame(
+        [(1, 51.4994, -0.1245), (2, 51.5033, -0.1195)], "id long, latitude double, longitude double"
+    ).write.parquet(stations)
+    table, ckpt = str(tmp_path / "table"), str(tmp_path / "ckpt")
+    args = ["--task", "stream-distances", "--landing", landing, "--stations", stations,
+            "--table", table, "--checkpoint", ckpt, "--state-partitions", "2"]
+    assert cli.main(args) == 0
+    got = {(r[0], r[1]): (r[2], r[3]) for r in streams.latest_totals(spark, table, ["ride_count", "total_distance"]).collect()}
+    assert got.keys() == {(1, 2), (2, 1)}
+    assert got[(1, 2)][0] == 2 and got[(1, 2)][1] == pytest.approx(2 * 0.555712718, abs=1e-7)
+    assert got[(2, 1)][0] == 1 and got[(2, 1)][1] == pytest.approx(0.555712718, abs=1e-7)
