@@ -8,14 +8,21 @@ shows how well it does on documents it has not seen.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from odflow.llm.decontamination import contamination
 from odflow.llm.language import identify_languages
+from odflow.llm.language_models import cross_entropy_difference
 from odflow.llm.mixing import mixture
 from odflow.llm.near_duplicates import near_duplicates
+from odflow.llm.nearest import nearest_neighbours
+from odflow.llm.quality import quality
 from odflow.llm.sharding import sharded
+from odflow.llm.token_counts import token_counts
+from odflow.llm.toxicity import toxicity
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -54,3 +61,34 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words of every document that lie in passages of benchmark items."""
     return contamination(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors found for every vector whose id is divisible by 20."""
+    return nearest_neighbours(_table(spark, data_dir, "embeddings"), "vec_id % 20 = 0", k=20)
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document; a third of the documents is held out."""
+    held_out = _fold(3, 1)
+    found = toxicity(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"), learn=~held_out)
+    return found.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def target_likeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much more every document is like the documents labelled as good than like all."""
+    good = _table(spark, data_dir, "labels").where("quality = 1")
+    return cross_entropy_difference(_table(spark, data_dir, "documents"), good)
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of every document; a fifth of the documents is held out."""
+    held_out = _fold(5, 0)
+    found = quality(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"), learn=~held_out)
+    return found.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tokens of every document under the 50k byte-level BPE vocabulary in the folder ``TOKENIZER_DIR`` names."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return token_counts(_table(spark, data_dir, "documents"), tokenizer)
