@@ -17,11 +17,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from odflow.llm.words import byte_texts
+from odflow.llm.words import byte_texts, portions
 
 UNKNOWN = "und"
-CACHED_WORDS = 300_000
-WORDS_AT_ONCE = 300_000
+CACHED_WORDS = 200_000
 LONGEST_EXAMPLE = 200_000  # characters; longer texts are not used for fitting
 # Turns ASCII characters that are not letters into spaces.
 _LETTERS = bytes(b if b >= 128 or 65 <= b <= 90 or 97 <= b <= 122 else 32 for b in range(256))
@@ -153,7 +152,7 @@ def _document_languages(words: list[list[str]], known: dict[str, np.ndarray], mo
     order = np.argsort(-lengths, kind="stable")
     lengths = lengths[order]
     starts = np.concatenate([[0], np.cumsum(lengths)])[:-1]
-    scores = np.array([known[w] for i in order for w in words[i]], np.float32)
+    scores = np.concatenate([np.array([known[w] for w in words[i]], np.float32) for i in order])
     shares = np.add.reduceat(posteriors(scores, starts, lengths, model.transitions), starts, axis=0) / lengths[:, None]
     found = [("", 0.0)] * len(words)
     for i, share in zip(order, shares):
@@ -175,19 +174,15 @@ def _labelled(broadcast):
         model = LanguageModel(**broadcast.value)
         known = _Known(model)
         for batch in batches:
-            texts = [letter_words(t) for t in byte_texts(batch.column("text"))]
+            texts = byte_texts(batch.column("text"))
             found: list[tuple[str, float]] = [(UNKNOWN, 0.0)] * len(texts)
-            # Texts of like length together, so that few steps run for one long text alone.
-            order = [i for i in sorted(range(len(texts)), key=lambda i: -len(texts[i])) if texts[i] and model.languages]
-            while order:
-                some, words = [], 0
-                while order and (not some or words + len(texts[order[0]]) <= WORDS_AT_ONCE):
-                    words += len(texts[order[0]])
-                    some.append(order.pop(0))
+            for some in portions(texts) if model.languages else ():
+                words = {i: w for i in some if (w := letter_words(texts[i]))}
                 if len(known) > CACHED_WORDS:
                     known.clear()
-                for i, result in zip(some, _document_languages([texts[i] for i in some], known, model)):
-                    found[i] = result
+                if words:
+                    for i, result in zip(words, _document_languages(list(words.values()), known, model)):
+                        found[i] = result
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array([l for l, _ in found]), pa.array([s for _, s in found], pa.float64())],
                 ["doc_id", "lang_pred", "score"],

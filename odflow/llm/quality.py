@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from odflow.llm.toxicity import labelled_texts, sigmoid
-from odflow.llm.words import byte_texts
+from odflow.llm.words import byte_texts, portions
 
 TRAINING_DOCUMENTS = 6_000
 VOCABULARY = 20_000
@@ -28,7 +28,7 @@ DIMENSIONS = 48
 NONZERO = 4
 REACH = 2  # words to each side that count as context
 HIDDEN = 16
-CACHED_WORDS = 500_000
+CACHED_WORDS = 300_000
 _RUNS = re.compile(rb"(.)\1+")
 _SHAPES = bytes(
     97 if 97 <= b <= 122 or b >= 128 else 65 if 65 <= b <= 90 else 48 if 48 <= b <= 57 else b for b in range(256)
@@ -149,8 +149,11 @@ def quality(docs: DataFrame, labels: DataFrame, learn: Column | None = None, thr
         model = shared.value
         rows = WordRows(model["vocabulary"])
         for batch in batches:
-            scores = text_scores([t.split() for t in byte_texts(batch.column("text"))], model, rows)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(scores, pa.float64())], ["doc_id", "score"])
+            texts = byte_texts(batch.column("text"))
+            found = np.zeros(len(texts))
+            for some in portions(texts):
+                found[some] = text_scores([texts[i].split() for i in some], model, rows)
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found)], ["doc_id", "score"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     scored = docs.select("doc_id", F.col("text").cast("string")).mapInArrow(run, f"doc_id {kind}, score double")

@@ -21,7 +21,7 @@ from odflow.llm.tables import about
 
 SAMPLE_DOCUMENTS = 2_000  # from which the frequent pre-tokens are taken; the rest are encoded when met
 FREQUENT = 50_000
-CACHED = 500_000
+CACHED = 300_000
 LONGEST_SAMPLED = 200_000
 
 # How byte-level tokenizers split a text into pre-tokens.

@@ -18,15 +18,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from odflow.llm.tables import about, broadcast_up_to, stored
-from odflow.llm.words import ALPHANUMERIC, byte_texts
+from odflow.llm.words import ALPHANUMERIC, byte_texts, portions
 
 TRAINING_DOCUMENTS = 12_000
 LONGEST_EXAMPLE = 200_000  # characters; longer texts are not used for fitting
 WINDOW, STRIDE = 32, 16
 UNITS = 6
 INPUTS = 4
-CACHED_WORDS = 400_000
-WORDS_AT_ONCE = 400_000
+CACHED_WORDS = 200_000
 NGRAMS = (4, 5)
 
 
@@ -254,15 +253,10 @@ def toxicity(docs: DataFrame, labels: DataFrame, learn: Column | None = None, th
         model = shared.value
         known = _Inputs(model)
         for batch in batches:
-            texts, start, scores = [text_words(t) for t in byte_texts(batch.column("text"))], 0, []
-            while start < len(texts):
-                end, words = start, 0
-                while end < len(texts) and (end == start or words + len(texts[end]) <= WORDS_AT_ONCE):
-                    words += len(texts[end])
-                    end += 1
-                scores.append(text_scores(texts[start:end], model, known))
-                start = end
-            found = np.concatenate([np.zeros(0), *scores]).astype(np.float64)
+            texts = byte_texts(batch.column("text"))
+            found = np.zeros(len(texts))
+            for some in portions(texts):
+                found[some] = text_scores([text_words(texts[i]) for i in some], model, known)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found)], ["doc_id", "score"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()

@@ -6,11 +6,14 @@ splitting bytes without a separator splits at ASCII white space only.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import xxhash
 
-CACHED_WORDS = 500_000
+CACHED_WORDS = 300_000
+BYTES_AT_ONCE = 2_000_000
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _MIX = np.uint64(0xFF51AFD7ED558CCD)
 
@@ -38,6 +41,22 @@ def byte_texts(column: pa.Array) -> list[bytes]:
     return [text or b"" for text in column.cast(pa.binary()).to_pylist()]
 
 
+def portions(texts: list[bytes]) -> Iterator[list[int]]:
+    """Places of ``texts`` in portions of about ``BYTES_AT_ONCE`` (or one longer text), the longest texts first.
+
+    A text's words take some twenty times its memory, so only a portion is ever split at once.
+    """
+    some, size = [], 0
+    for i in sorted(range(len(texts)), key=lambda i: -len(texts[i])):
+        if some and size + len(texts[i]) > BYTES_AT_ONCE:
+            yield some
+            some, size = [], 0
+        some.append(i)
+        size += len(texts[i])
+    if some:
+        yield some
+
+
 def shingles(hashes: np.ndarray, size: int) -> np.ndarray:
     """Sorted distinct hashes of every ``size`` consecutive words; of all words, if fewer."""
     width = min(size, len(hashes))
