@@ -14,6 +14,10 @@ Streaming tasks read new files from ``--landing`` and keep a result table in
 * ``stream-export``: rides per pair from landing export lines, with rejected
   lines written to ``--quarantine``.
 
+Inputs are read with ``--format`` and any number of ``--option key=value``;
+``--format table`` takes names of catalog tables. Stations may come from another
+kind of source, with ``--stations-format`` and ``--stations-option``.
+
 Without ``--every`` a streaming task processes what has landed and stops; with
 ``--every "1 minute"`` it keeps running on that schedule.
 """
@@ -31,6 +35,13 @@ BATCH_TASKS = ["count", "distance"]
 STREAM_TASKS = ["stream-counts", "stream-distances", "stream-export"]
 
 
+def _option(text: str) -> tuple[str, str]:
+    key, found, value = text.partition("=")
+    if not found or not key:
+        raise argparse.ArgumentTypeError(f"expected KEY=VALUE, got {text!r}")
+    return key, value
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="odflow", description="Origin-destination reports for bike-share hires.")
     parser.add_argument("--task", choices=BATCH_TASKS + STREAM_TASKS, required=True)
@@ -38,6 +49,11 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--stations", help="station table (distance tasks)")
     parser.add_argument("--output", help="folder that receives results.txt (batch tasks)")
     parser.add_argument("--format", default="parquet", help="Spark data source format of the inputs")
+    parser.add_argument("--option", action="append", type=_option, default=[], metavar="KEY=VALUE",
+                        help="reader option of the inputs, e.g. header=true (repeatable)")
+    parser.add_argument("--stations-format", help="format of the station table (default: --format)")
+    parser.add_argument("--stations-option", action="append", type=_option, metavar="KEY=VALUE",
+                        help="reader option of the station table (default: --option)")
     parser.add_argument("--landing", help="folder where new hire or export files land (streaming tasks)")
     parser.add_argument("--file-glob", help="only stream files whose name matches this pattern")
     parser.add_argument("--table", help="result table folder (streaming tasks)")
@@ -76,25 +92,30 @@ def main(argv: list[str] | None = None) -> int:
         _require(parser, args, "landing", "table", "checkpoint")
 
     spark = jobs.build_session(ui=args.ui)
+    options = dict(args.option)
+    stations_format = args.stations_format or args.format
+    stations_options = options if args.stations_option is None else dict(args.stations_option)
     if args.task == "count":
-        print(jobs.run_ride_count_job(spark, args.hires, args.output, args.format))
+        print(jobs.run_ride_count_job(spark, args.hires, args.output, args.format, options))
         return 0
     if args.task == "distance":
-        print(jobs.run_distance_job(spark, args.hires, args.stations, args.output, args.format))
+        print(jobs.run_distance_job(
+            spark, args.hires, args.stations, args.output, args.format, options, stations_format, stations_options
+        ))
         return 0
 
     trigger = {"processingTime": args.every} if args.every else None
     snapshots = (args.snapshots, args.snapshot_every) if args.snapshots else None
     schema = schemas.EXPORT_LINES if args.task == "stream-export" else schemas.HIRES
     stream = streams.read_file_stream(
-        spark, args.landing, schema, args.file_glob, args.max_files_per_trigger, args.format
+        spark, args.landing, schema, args.file_glob, args.max_files_per_trigger, args.format, options
     )
     if args.task == "stream-counts":
         query = streams.start_pair_counts(
             stream, args.table, args.checkpoint, trigger, args.state_partitions, snapshots
         )
     elif args.task == "stream-distances":
-        station_rows = tables.read_stations(spark, args.stations, args.format)
+        station_rows = tables.read_stations(spark, args.stations, stations_format, stations_options)
         query = streams.start_pair_distances(
             stream, station_rows, args.table, args.checkpoint, trigger, args.state_partitions, snapshots
         )

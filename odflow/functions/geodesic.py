@@ -1,9 +1,7 @@
 """Distances between two points as DataFrame transforms.
 
 ``with_geodesic_km`` appends the exact WGS-84 ellipsoidal distance. The solver
-is iterative (Vincenty's method for lines up to about 100 km, and a root
-search on the geodesic integrals for longer lines and for the nearly antipodal
-points where Vincenty's iteration does not settle), so it runs as one Arrow
+is iterative (a root search on the geodesic integrals), so it runs as one Arrow
 ``pandas_udf`` over NumPy arrays: unrolling the iteration into Catalyst
 expressions made every query pay seconds of planning and code-generation time
 for a few thousand rows. In the pair reports the UDF only sees aggregated

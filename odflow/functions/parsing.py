@@ -67,15 +67,16 @@ def text_to_double(text: Column) -> Column:
 
 
 def json_record_array(record: Column) -> Column:
-    """The record parsed inside a one-element JSON array.
+    """The record parsed inside a JSON array, followed by an end marker.
 
-    Parsing ``[`` + record + ``]`` makes the parser reject anything after the
-    object (trailing text, a second object), which it would otherwise ignore.
-    The result is an array of ``(start_station_id variant, end_station_id
-    variant)`` structs, or NULL when the text is not valid JSON. Compute it in
+    The parser ignores whatever follows the first complete value. If the
+    record is more than one object, or closes the array itself, the marker
+    does not come out as the second element. The result is an array of
+    ``(start_station_id, end_station_id, record_end)`` structs, or NULL when
+    the text is not valid JSON. Compute it in
     a projection of its own and pass it to ``json_record_ids``.
     """
-    return F.from_json(F.concat(F.lit("["), record, F.lit("]")), schemas.EXPORT_RECORD_IDS, STRICT_JSON)
+    return F.from_json(F.concat(F.lit("["), record, F.lit(', {"record_end": true}]')), schemas.EXPORT_RECORD_IDS, STRICT_JSON)
 
 
 def json_record_ids(record: Column, parsed: Column) -> Column:
@@ -89,9 +90,9 @@ def json_record_ids(record: Column, parsed: Column) -> Column:
     is_object = (
         record.rlike("^" + _JSON_SPACE + r"\{")
         & record.rlike(r"\}" + _JSON_SPACE + "$")
-        & F.coalesce(F.size(parsed) == 1, F.lit(False))
+        & F.coalesce((F.size(parsed) == 2) & F.get(parsed, F.lit(1))["record_end"].isNotNull(), F.lit(False))
     )
-    return F.when(is_object, parsed[0])
+    return F.when(is_object, F.get(parsed, F.lit(0)))
 
 
 def json_value_missing(value: Column) -> Column:

@@ -2,7 +2,8 @@
 
 A hire is a ride for the pair-count report when both station ids are present;
 every integer is a valid id, including 0, negatives and ids no station table
-knows. The distance report also needs the two ids to differ. Identical hires
+knows. Ids of an integer type are widened; a variant column counts where it holds an
+integer; columns of other types, such as text, hold no ids. The distance report also needs the two ids to differ. Identical hires
 each count: nothing here deduplicates. None of these steps shuffles.
 """
 
@@ -10,33 +11,51 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, VariantType
+
+from odflow.functions import parsing
 
 START, END = "start_station_id", "end_station_id"
 
 # Quarantine reasons for hires, in the order they are tested.
 MISSING_ID = "missing_id"
+NON_INTEGER_ID = "non_integer_id"
 SAME_STATION = "same_station"
 
 
-def _both_ids() -> Column:
-    return F.col(START).isNotNull() & F.col(END).isNotNull()
+def station_id(hires: DataFrame, name: str) -> Column:
+    """The column ``name`` as a 64-bit station id, NULL where it holds no integer."""
+    kind = hires.schema[name].dataType
+    if isinstance(kind, IntegralType):
+        return F.col(name).cast("bigint")
+    if isinstance(kind, VariantType):
+        return F.when(parsing.json_value_is_integer(F.col(name)), parsing.json_value_as_long(F.col(name)))
+    return F.lit(None).cast("bigint")
+
+
+def _absent(hires: DataFrame, name: str) -> Column:
+    value = F.col(name)
+    return parsing.json_value_missing(value) if isinstance(hires.schema[name].dataType, VariantType) else value.isNull()
 
 
 def valid_rides(hires: DataFrame) -> DataFrame:
     """Directed (start, end) of every hire whose two station ids are present."""
-    return hires.where(_both_ids()).select(START, END)
+    ids = hires.select(station_id(hires, START).alias(START), station_id(hires, END).alias(END))
+    return ids.where(F.col(START).isNotNull() & F.col(END).isNotNull())
 
 
 def valid_rides_non_loop(hires: DataFrame) -> DataFrame:
     """Directed (start, end) of every hire between two different stations."""
-    return hires.where(_both_ids() & (F.col(START) != F.col(END))).select(START, END)
+    return valid_rides(hires).where(F.col(START) != F.col(END))
 
 
-def ride_rejection_reason() -> Column:
+def ride_rejection_reason(hires: DataFrame) -> Column:
     """Why a hire cannot be used by the distance report; NULL when it can."""
+    start, end = station_id(hires, START), station_id(hires, END)
     return (
-        F.when(F.col(START).isNull() | F.col(END).isNull(), F.lit(MISSING_ID))
-        .when(F.col(START) == F.col(END), F.lit(SAME_STATION))
+        F.when(_absent(hires, START) | _absent(hires, END), F.lit(MISSING_ID))
+        .when(start.isNull() | end.isNull(), F.lit(NON_INTEGER_ID))
+        .when(start == end, F.lit(SAME_STATION))
     )
 
 
@@ -47,6 +66,6 @@ def rejected_rides(hires: DataFrame) -> DataFrame:
     hires give repeated rows, so kept plus rejected equals the input.
     """
     return (
-        hires.select("rental_id", START, END, ride_rejection_reason().alias("reason"))
+        hires.select("rental_id", START, END, ride_rejection_reason(hires).alias("reason"))
         .where(F.col("reason").isNotNull())
     )

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from odflow import schemas, workspace
 from odflow.operators import exports, rides, stations
-from odflow.plans import duplicates, flows, jobs, quality, reports
+from odflow.plans import duplicates, flows, jobs, operations, quality, reports
 from odflow.sources import tables
 from odflow.sources.report_file import write_single_text_file
 from odflow.streaming import reports as streams
@@ -55,13 +55,13 @@ def scan_stations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def text_sink_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the pair-count lines twice to one folder and read the file back.
+    """Write another report and then the pair-count lines to one folder; read the file back.
 
     The second write must replace the first, leaving one ``results.txt``.
     """
     out = workspace.new_work_folder(spark, "text_sink_roundtrip")
     lines = reports.ride_count_report(_hires(spark, data_dir))
-    write_single_text_file(lines, out)
+    write_single_text_file(spark.range(1).select(F.lit("an earlier report").alias("value")), out)
     path = write_single_text_file(lines, out)
     return spark.read.schema(schemas.REPORT_LINES).text(path)
 
@@ -233,7 +233,7 @@ def distance_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def streaming_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the hire table to its end; return the current pair counts."""
     work = workspace.new_work_folder(spark, "streaming_pair_counts")
-    stream = streams.read_file_stream(spark, str(data_dir), schemas.HIRES, "cycle_hire.parquet")
+    stream = streams.read_table_stream(spark, table_path(data_dir, "cycle_hire"), schemas.HIRES)
     streams.start_pair_counts(
         stream, f"{work}/counts", f"{work}/checkpoint", state_partitions=spark.sparkContext.defaultParallelism
     ).awaitTermination()
@@ -243,7 +243,7 @@ def streaming_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def streaming_distance_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the hire table to its end against static stations; return pair distances."""
     work = workspace.new_work_folder(spark, "streaming_distance_report")
-    stream = streams.read_file_stream(spark, str(data_dir), schemas.HIRES, "cycle_hire.parquet")
+    stream = streams.read_table_stream(spark, table_path(data_dir, "cycle_hire"), schemas.HIRES)
     streams.start_pair_distances(
         stream, _stations(spark, data_dir), f"{work}/distances", f"{work}/checkpoint",
         state_partitions=spark.sparkContext.defaultParallelism,
@@ -254,9 +254,31 @@ def streaming_distance_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def streaming_export_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the export lines to their end; return the pair counts."""
     work = workspace.new_work_folder(spark, "streaming_export_pair_counts")
-    stream = streams.read_file_stream(spark, str(data_dir), schemas.EXPORT_LINES, "hire_export.parquet")
+    stream = streams.read_table_stream(spark, table_path(data_dir, "hire_export"), schemas.EXPORT_LINES)
     streams.start_export_pair_counts(
         stream, f"{work}/counts", f"{work}/quarantine", f"{work}/checkpoint"
     ).awaitTermination()
     return streams.summed_batch_counts(spark, f"{work}/counts")
 
+
+def pair_durations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median and quartiles of plausible ride times per directed station pair."""
+    return operations.pair_durations(_hires(spark, data_dir))
+
+
+def late_hires(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hires per load day and delay between their end and their load."""
+    return operations.late_hires(_hires(spark, data_dir))
+
+
+def bike_relocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bikes moved between stations without a hire, per directed pair."""
+    return operations.bike_relocations(_hires(spark, data_dir))
+
+
+def daily_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write rides per day and directed pair as a table partitioned by day; return it."""
+    folder = workspace.new_work_folder(spark, "daily_pair_counts")
+    operations.daily_pair_counts(_hires(spark, data_dir)).write.partitionBy("ride_day").parquet(folder)
+    counts = spark.read.schema("start_station_id bigint, end_station_id bigint, ride_count bigint, ride_day date").parquet(folder)
+    return counts.select("ride_day", "start_station_id", "end_station_id", "ride_count")

@@ -35,10 +35,14 @@ def run_distance_job(
     output_dir: str,
     fmt: str = "parquet",
     options=None,
+    stations_fmt: str | None = None,
+    stations_options=None,
 ) -> str:
     """Write the pair-distance report to ``output_dir/results.txt``; return its path."""
     hires = tables.read_hires(spark, hires_path, fmt, options)
-    station_rows = tables.read_stations(spark, stations_path, fmt, options)
+    station_rows = tables.read_stations(
+        spark, stations_path, stations_fmt or fmt, options if stations_options is None else stations_options
+    )
     return write_single_text_file(reports.distance_report(hires, station_rows), output_dir)
 
 

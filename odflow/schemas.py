@@ -53,7 +53,7 @@ EXPORT_LINES = StructType([
 
 # The two fields read from each exported JSON record. Variant keeps the JSON
 # type of each value, so integers can be told apart from "14", 14.0 or true.
-EXPORT_RECORD_IDS = "array<struct<start_station_id: variant, end_station_id: variant>>"
+EXPORT_RECORD_IDS = "array<struct<start_station_id: variant, end_station_id: variant, record_end: variant>>"
 
 # One row per station status snapshot, every field as delivered text.
 STATION_FEED = StructType([

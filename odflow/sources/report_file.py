@@ -41,9 +41,13 @@ def write_single_text_file(lines: DataFrame, output_dir: str, file_name: str = R
     staging = hpath(out, f"_staging-{uuid.uuid4().hex}")
     target = hpath(out, file_name)
 
-    lines.repartition(1).write.option("compression", "none").text(staging.toString())
+    # One task writes one file, whatever limit the session sets on records per file.
+    one_file = lines.repartition(1).write.option("compression", "none").option("maxRecordsPerFile", "0")
+    one_file.text(staging.toString())
 
     parts = [s.getPath() for s in fs.listStatus(staging) if s.getPath().getName().startswith("part-")]
+    if len(parts) > 1:
+        raise RuntimeError(f"expected one report file in {staging}, found {len(parts)}")
     context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(out.toUri(), conf)
     rename_opts = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
     rename_opts[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE

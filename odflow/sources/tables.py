@@ -2,14 +2,15 @@
 
 The storage format and options are parameters: Parquet by default, but any
 Spark data source (ORC, CSV, JSON, a table connector supplied by the deployer)
-can be named. Column pruning and filter pushdown reach the scan because the
+can be named, and ``table`` stands for a table or view of the session's catalog. Column pruning and filter pushdown reach the scan because the
 readers only declare the schema; callers select what they need.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from odflow import schemas
 
@@ -21,11 +22,29 @@ def read_table(
     fmt: str = "parquet",
     options: dict[str, str] | None = None,
 ) -> DataFrame:
-    """Read ``path`` in format ``fmt`` with ``schema``."""
-    reader = spark.read.format(fmt).schema(schema)
-    if options:
-        reader = reader.options(**options)
-    return reader.load(path)
+    """Read ``path`` in format ``fmt`` with ``schema``.
+
+    With format ``table``, ``path`` names a catalog table, whose own column
+    types are kept. CSV files with a header are read by column name: their
+    columns may come in any order, others are ignored and missing ones are
+    NULL. All files of one read need the same header, or the read fails.
+    """
+    options = options or {}
+    if fmt == "table":
+        return spark.read.options(**options).table(path)
+    reader = spark.read.format(fmt).options(**options)
+    named = {k.lower(): str(v).lower() for k, v in options.items()}
+    if fmt.lower() != "csv" or named.get("header") != "true":
+        return reader.schema(schema).load(path)
+    header = reader.load(path).columns
+    types = {f.name.lower(): f.dataType for f in schema.fields}
+    in_file = StructType([StructField(name, types.get(name.lower(), StringType())) for name in header])
+    rows = reader.schema(in_file).option("enforceSchema", "false").load(path)
+    there = {name.lower(): name for name in header}
+    return rows.select(*[
+        (F.col(f"`{there[f.name.lower()]}`") if f.name.lower() in there else F.lit(None).cast(f.dataType)).alias(f.name)
+        for f in schema.fields
+    ])
 
 
 def read_hires(spark: SparkSession, path: str, fmt: str = "parquet", options=None) -> DataFrame:

@@ -45,9 +45,14 @@ def read_file_stream(
     file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
     fmt: str = "parquet",
+    options: dict[str, str] | None = None,
 ) -> DataFrame:
-    """A file stream over ``folder`` (files matching ``file_glob``) with ``schema``."""
-    reader = spark.readStream.format(fmt).schema(schema)
+    """A file stream over ``folder`` (files matching ``file_glob``) with ``schema``.
+
+    Files count whatever their age: by default Spark skips files older than the
+    newest one by more than a week, which would lose late deliveries.
+    """
+    reader = spark.readStream.format(fmt).schema(schema).option("maxFileAge", "36500d").options(**(options or {}))
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
@@ -55,6 +60,26 @@ def read_file_stream(
     return reader.load(folder)
 
 
+def read_table_stream(spark: SparkSession, path: str, schema) -> DataFrame:
+    """A file stream over a Parquet table: the part files of a folder, or one file."""
+    hpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if hpath.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(hpath).isDirectory():
+        return read_file_stream(spark, path, schema)
+    return read_file_stream(spark, hpath.getParent().toString(), schema, hpath.getName())
+
+
+def _refuse_old_results(spark: SparkSession, checkpoint_dir: str, *result_dirs: str | None) -> None:
+    """Raise if a stream that starts anew would write into results of an earlier one.
+
+    Batch ids start again at 0 with a new checkpoint, so older totals would win.
+    """
+    if _exists(spark, f"{checkpoint_dir.rstrip('/')}/offsets"):
+        return
+    for folder in filter(None, result_dirs):
+        if _exists(spark, folder):
+            raise ValueError(f"{folder} holds results of another checkpoint; name a new folder or the old checkpoint")
+
+
 def _with_trigger(writer, trigger: dict | None):
     """Apply a trigger; by default process what has landed, then stop."""
     return writer.trigger(**(trigger or {"availableNow": True}))
@@ -109,6 +134,7 @@ def start_pair_counts(
     files that have landed and stops. ``snapshots=(folder, n)`` writes a
     snapshot of the result table into ``folder`` after every n-th micro-batch.
     """
+    _refuse_old_results(hires_stream.sparkSession, checkpoint_dir, table_dir, snapshots and snapshots[0])
     counts = pairs.count_pairs(rides.valid_rides(hires_stream))
     writer = (
         counts.writeStream.outputMode("update")
@@ -132,6 +158,7 @@ def start_pair_distances(
     The station table is static. Each micro-batch measures only the pairs whose
     count changed, against the one-row-per-id station lookup.
     """
+    _refuse_old_results(hires_stream.sparkSession, checkpoint_dir, table_dir, snapshots and snapshots[0])
     counts = pairs.count_pairs(rides.valid_rides_non_loop(hires_stream))
     lookup = stations.station_lookup(station_rows)
 
@@ -161,6 +188,7 @@ def start_export_pair_counts(
     ``snapshots=(folder, n)`` snapshots the summed counts after every n-th
     micro-batch.
     """
+    _refuse_old_results(lines_stream.sparkSession, checkpoint_dir, counts_dir, quarantine_dir, snapshots and snapshots[0])
 
     def write(batch: DataFrame, batch_id: int) -> None:
         classified = exports.classify_export_lines(batch).persist()

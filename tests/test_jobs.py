@@ -113,3 +113,25 @@ def test_distance_stream_from_command_line(spark, tmp_path):
     assert got.keys() == {(1, 2), (2, 1)}
     assert got[(1, 2)][0] == 2 and got[(1, 2)][1] == pytest.approx(2 * 0.555712718, abs=1e-7)
     assert got[(2, 1)][0] == 1 and got[(2, 1)][1] == pytest.approx(0.555712718, abs=1e-7)
+
+
+def test_the_report_keeps_every_line_when_files_are_limited_in_records(spark, tmp_path):
+    key = "spark.sql.files.maxRecordsPerFile"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "3")
+    try:
+        lines = spark.range(10).selectExpr("cast(id AS string) AS value")
+        path = write_single_text_file(lines, str(tmp_path / "report"))
+    finally:
+        spark.conf.set(key, before)
+    assert sorted(open(path).read().split()) == [str(i) for i in range(10)]
+
+
+def test_jobs_take_reader_options_and_catalog_tables(spark, tmp_path):
+    spark.createDataFrame([(1, 1, 2), (2, 1, 2), (3, 2, 2)], HIRES).createOrReplaceTempView("some_hires")
+    stations = tmp_path / "stations.txt"
+    stations.write_text("longitude|id|latitude\n-0.1245|1|51.4994\n-0.1195|2|51.5033\n")
+    out = str(tmp_path / "out")
+    arguments = ["--task", "distance", "--hires", "some_hires", "--format", "table", "--stations", str(stations)]
+    cli.main(arguments + ["--stations-format", "csv", "--stations-option", "header=true", "--stations-option", "sep=|", "--output", out])
+    assert open(os.path.join(out, "results.txt")).read().split() == ["1,2,2,1.111425"]

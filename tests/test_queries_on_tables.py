@@ -16,6 +16,10 @@ WITH_SQL = [
     "conflicting_station_ids", "pair_counts", "pair_counts_non_loop", "pair_locations", "ride_count_report",
     "ride_count_job", "export_pair_counts", "station_activity", "pair_flow_balance",
     "hire_duplicates",
+    "pair_durations",
+    "late_hires",
+    "bike_relocations",
+    "daily_pair_counts",
 ]
 
 

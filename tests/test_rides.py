@@ -44,3 +44,12 @@ def test_kept_plus_rejected_equals_input(spark):
     data = [(i, (i % 5) or None, i % 3) for i in range(200)]
     df = spark.createDataFrame(data, SCHEMA)
     assert rides.valid_rides_non_loop(df).count() + rides.rejected_rides(df).count() == len(data)
+
+
+def test_only_integers_are_station_ids(spark):
+    text = spark.createDataFrame([(1, "1", "2"), (2, "invalid", "2")], "rental_id long, start_station_id string, end_station_id string")
+    assert rides.valid_rides(text).count() == 0
+    assert {r.reason for r in rides.rejected_rides(text).collect()} == {"non_integer_id"}
+    small = spark.createDataFrame([(1, 2), (None, 2)], "start_station_id int, end_station_id smallint")
+    assert rides.valid_rides(small).dtypes == [("start_station_id", "bigint"), ("end_station_id", "bigint")]
+    assert [tuple(r) for r in rides.valid_rides(small).collect()] == [(1, 2)]

@@ -1,10 +1,13 @@
 """Streaming versions equal the batch reports, across batches and restarts."""
 
+import os
+import time
+
 import pytest
 
 from odflow import schemas
 from odflow.operators import exports
-from odflow.plans import reports
+from odflow.plans import catalog, reports
 from odflow.streaming import reports as streams
 from tests.helpers import rows
 
@@ -177,3 +180,35 @@ def test_export_stream_snapshots(spark, tmp_path):
     assert rows(streams.summed_batch_counts(spark, counts)) == want
     assert streams.snapshot_batch_counts(spark, counts, snaps) is not None
     assert rows(streams.summed_batch_counts(spark, counts, snaps)) == want
+
+
+def test_files_older_than_those_already_read_still_count(spark, tmp_path):
+    landing, table, ckpt = str(tmp_path / "landing"), str(tmp_path / "table"), str(tmp_path / "ckpt")
+    first, late = _hire_rows(0, 50), _hire_rows(50, 40)
+    for data, age in ((first, 0), (late, 30 * 86_400)):
+        known = set(os.listdir(landing)) if os.path.isdir(landing) else set()
+        _land(spark, landing, data, 1)
+        for name in set(os.listdir(landing)) - known:
+            os.utime(os.path.join(landing, name), (time.time() - age,) * 2)
+        streams.start_pair_counts(streams.read_file_stream(spark, landing, schemas.HIRES), table, ckpt).awaitTermination()
+    assert rows(streams.latest_totals(spark, table, ["ride_count"])) == rows(
+        reports.pair_counts(spark.createDataFrame(first + late, HIRES))
+    )
+
+
+def test_results_of_another_checkpoint_are_refused(spark, tmp_path):
+    landing, table = str(tmp_path / "landing"), str(tmp_path / "table")
+    _land(spark, landing, _hire_rows(0, 20), 1)
+    stream = streams.read_file_stream(spark, landing, schemas.HIRES)
+    streams.start_pair_counts(stream, table, str(tmp_path / "one")).awaitTermination()
+    with pytest.raises(ValueError, match="another checkpoint"):
+        streams.start_pair_counts(stream, table, str(tmp_path / "two"))
+
+
+@pytest.mark.parametrize("name", ["pair_counts", "export_pair_counts", "pair_distances"])
+def test_stream_queries_read_tables_stored_as_folders(spark, tmp_path, data_root, name):
+    for table, files in (("cycle_hire", 3), ("hire_export", 3), ("cycle_stations", 1)):
+        spark.read.parquet(f"{data_root}/sf0.001/{table}.parquet").repartition(files).write.parquet(str(tmp_path / f"{table}.parquet"))
+    stream = {"pair_distances": "streaming_distance_report"}.get(name, f"streaming_{name}")
+    got, want = (rows(getattr(catalog, n)(spark, str(tmp_path))) for n in (stream, name))
+    assert got and got == want
