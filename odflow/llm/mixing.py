@@ -32,7 +32,7 @@ def word_count(text: str | Column) -> Column:
 
 def legibility(text: str | Column) -> Column:
     """Quality weight from 0.05 to 1: high where few characters are marks such as ``#``, ``$`` or ``|``."""
-    kept = F.length(F.regexp_replace(text, r"[#$%&*|<>{}\\^~]+", "")) / F.length(text)
+    kept = F.try_divide(F.length(F.regexp_replace(text, r"[#$%&*|<>{}\\^~]+", "")), F.length(text))
     return F.greatest(F.lit(0.05), F.coalesce(F.pow(kept, F.lit(4.0)), F.lit(1.0)))
 
 
@@ -91,8 +91,8 @@ def mixture(
     measured = stored(docs.select("source", key.alias("key"), size.alias("size")), "measured").withColumn("part", part)
     parts = stored(measured.groupBy("source", "part").agg(F.sum("size").alias("words")), "parts")
     sizes = parts.groupBy("source").agg(F.sum("words").alias("source_size"))
-    passes = F.coalesce(F.floor(F.col("target") / F.col("source_size")), F.lit(0)).cast("long")
-    plan = source_targets(sizes, weights, share, most).withColumn("passes", F.when(F.col("source_size") > 0, passes).otherwise(0))
+    passes = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0)).cast("long")
+    plan = source_targets(sizes, weights, share, most).withColumn("passes", passes)
     plan = plan.withColumn("budget", F.greatest(F.lit(0.0), F.col("target") - F.col("passes") * F.col("source_size")))
     plan = broadcast_up_to(stored(plan, "targets"), BROADCAST_ROWS)
 
@@ -134,7 +134,7 @@ def mixed_texts(docs: DataFrame, **settings) -> DataFrame:
     the text; ``n_chars``, where there is such a column, is then counted anew.
     """
     copies = mixture(docs.withColumn("_doc", F.struct("*")), **settings).where("taken > 0")
-    copies = copies.select("_doc", "size", "taken", F.explode(F.sequence(F.lit(1), F.ceil(F.col("taken") / F.col("size")))).alias("copy"))
+    copies = copies.select("_doc", "size", "taken", F.explode(F.sequence(F.lit(1), F.ceil(F.try_divide("taken", "size")))).alias("copy"))
     words = F.least(F.col("size"), F.col("taken") - (F.col("copy") - 1) * F.col("size")).cast("int")
     pieces = F.regexp_extract_all("_doc.text", F.lit(r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+"), F.lit(0))
     partial = F.array_join(F.slice(pieces, F.lit(1), words), "")
