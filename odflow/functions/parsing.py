@@ -66,23 +66,23 @@ def text_to_double(text: Column) -> Column:
     return trimmed_text_to_double(trimmed(text))
 
 
-def json_record_array(record: Column) -> Column:
+def json_record_array(record: Column, fields: str = schemas.EXPORT_RECORD_IDS) -> Column:
     """The record parsed inside a JSON array, followed by an end marker.
 
     The parser ignores whatever follows the first complete value. If the
     record is more than one object, or closes the array itself, the marker
-    does not come out as the second element. The result is an array of
-    ``(start_station_id, end_station_id, record_end)`` structs, or NULL when
-    the text is not valid JSON. Compute it in
+    does not come out as the second element. The result is an array of structs
+    with ``fields`` (default: the two station ids), or NULL when the text is not
+    valid JSON; ``fields`` must include ``record_end``. Compute it in
     a projection of its own and pass it to ``json_record_ids``.
     """
-    return F.from_json(F.concat(F.lit("["), record, F.lit(', {"record_end": true}]')), schemas.EXPORT_RECORD_IDS, STRICT_JSON)
+    return F.from_json(F.concat(F.lit("["), record, F.lit(', {"record_end": true}]')), fields, STRICT_JSON)
 
 
 def json_record_ids(record: Column, parsed: Column) -> Column:
-    """The station-id fields of a raw JSON hire record, or NULL if malformed.
+    """The parsed fields of a raw JSON hire record, or NULL if malformed.
 
-    ``parsed`` is ``json_record_array(record)``. Returns the struct of the two
+    ``parsed`` is ``json_record_array(record)``. Returns the struct of the
     fields when the record, ignoring surrounding JSON white space, is exactly
     one JSON object; a missing key gives a NULL field. Any other line (empty,
     truncated, an array, two objects, trailing text) gives NULL.

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from odflow import schemas, workspace
 from odflow.operators import exports, rides, stations
-from odflow.plans import duplicates, flows, jobs, operations, quality, reports
+from odflow.plans import duplicates, flows, imports, jobs, operations, quality, reports
 from odflow.sources import tables
 from odflow.sources.report_file import write_single_text_file
 from odflow.streaming import reports as streams
@@ -261,6 +261,11 @@ def streaming_export_pair_counts(spark: SparkSession, data_dir: str) -> DataFram
     return streams.summed_batch_counts(spark, f"{work}/counts")
 
 
+def import_hires(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Import the export lines into a new hire table that holds each hire once; return it."""
+    return imports.import_hires(_export(spark, data_dir), workspace.new_work_folder(spark, "import_hires"))
+
+
 def pair_durations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median and quartiles of plausible ride times per directed station pair."""
     return operations.pair_durations(_hires(spark, data_dir))

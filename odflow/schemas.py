@@ -55,6 +55,12 @@ EXPORT_LINES = StructType([
 # type of each value, so integers can be told apart from "14", 14.0 or true.
 EXPORT_RECORD_IDS = "array<struct<start_station_id: variant, end_station_id: variant, record_end: variant>>"
 
+# All fields of a hire in an exported JSON record, read the same way.
+EXPORT_RECORD_HIRE = (
+    "array<struct<rental_id: variant, bike_id: variant, start_station_id: variant, end_station_id: variant, "
+    "duration: variant, start_date: variant, record_end: variant>>"
+)
+
 # One row per station status snapshot, every field as delivered text.
 STATION_FEED = StructType([
     StructField("snapshot_id", LongType()),

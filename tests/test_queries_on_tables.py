@@ -20,6 +20,7 @@ WITH_SQL = [
     "late_hires",
     "bike_relocations",
     "daily_pair_counts",
+    "import_hires",
 ]
 
 
