@@ -21,7 +21,7 @@ from odflow.llm.words import ALPHANUMERIC, WordHashes, byte_texts
 WINDOW = 13
 BLOCK_WORDS = 1_000_000
 GAP = 64  # places between two documents, more than any slack
-PASSAGE_BYTES = 32 << 20  # of passages looked up at once
+PASSAGE_BYTES = 16 << 20  # of items looked up at once; every task holds some three times as much
 
 
 def _block(ids: list, hashes: list[np.ndarray], number: int) -> dict[str, list]:
@@ -68,25 +68,24 @@ def positional_index(docs: DataFrame) -> DataFrame:
     return stored(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(_indexed, INDEX), "index")
 
 
-def passages(items: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Item number, length and terms of every window; a short window repeats its first term to fill the row."""
-    cache, item, length, terms = WordHashes(), [], [], []
-    for i, text in enumerate(byte_texts(items.column("text").combine_chunks())):
-        words = cache.of(text.translate(ALPHANUMERIC).split())
-        for start in range(max(len(words) - WINDOW + 1, min(1, len(words)))):
-            window = words[start : start + WINDOW]
-            item.append(i)
-            length.append(len(window))
-            terms.append(np.concatenate([window, np.repeat(window[:1], WINDOW - len(window))]))
-    return np.array(item, np.int64), np.array(length, np.int64), np.array(terms, np.uint64).reshape(-1, WINDOW)
+def passages(items: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The words of all items in a row, and the item number, first word and length of every window."""
+    cache = WordHashes()
+    words = [cache.of(t.translate(ALPHANUMERIC).split()) for t in byte_texts(items.column("text").combine_chunks())]
+    lengths = np.array([len(w) for w in words], np.int32)
+    counts = np.where(lengths > 0, np.maximum(lengths - WINDOW + 1, 1), 0)
+    item = np.repeat(np.arange(len(words), dtype=np.int32), counts)
+    skipped = (np.cumsum(lengths) - lengths) - (np.cumsum(counts) - counts)  # words before an item that begin no window
+    first = (np.arange(len(item)) + skipped[item]).astype(np.int32)
+    return np.concatenate([*words, np.zeros(0, np.uint64)]), item, first, np.minimum(WINDOW, lengths)[item]
 
 
-def places_of(terms: np.ndarray, length: int, lists: list[np.ndarray], slack: int) -> tuple[np.ndarray, np.ndarray]:
-    """Starts of the passage in a block, and whether each is exact.
+def places_of(lists: list[np.ndarray], slack: int) -> tuple[np.ndarray, np.ndarray]:
+    """Starts of a passage in a block, and whether each is exact, from the places of each of its terms.
 
     Each other term must lie within ``slack`` words of its place, counted from the rarest one.
     """
-    order = sorted(range(length), key=lambda i: len(lists[i]))
+    order = sorted(range(len(lists)), key=lambda i: len(lists[i]))
     starts = lists[order[0]].astype(np.int64) - order[0]
     exact = np.ones(len(starts), bool)
     for i in order[1:]:
@@ -103,19 +102,20 @@ def places_of(terms: np.ndarray, length: int, lists: list[np.ndarray], slack: in
 
 def _found(searched, slack: int):
     def run(batches):
-        item_ids, item, length, terms = searched.value
+        item_ids, words, item, first, length = searched.value
         for batch in batches:
             for row in batch.to_pylist():
                 known = np.frombuffer(row["terms"], np.uint64)
-                if not len(known) or not len(terms):
+                if not len(known) or not len(words):
                     continue
                 firsts, places = np.frombuffer(row["firsts"], np.int32), np.frombuffer(row["places"], np.int32)
                 lengths, starts = np.frombuffer(row["lengths"], np.int64), np.frombuffer(row["starts"], np.int64)
-                at = np.minimum(np.searchsorted(known, terms), len(known) - 1)
+                at = np.minimum(np.searchsorted(known, words), len(known) - 1)
+                missing = np.concatenate([[0], np.cumsum(known[at] != words)])
                 found = []
-                for w in np.flatnonzero((known[at] == terms).all(axis=1)):
-                    lists = [places[firsts[t] : firsts[t + 1]] for t in at[w, : length[w]]]
-                    begins, exact = places_of(terms[w], length[w], lists, slack)
+                for w in np.flatnonzero(missing[first + length] == missing[first]):
+                    lists = [places[firsts[t] : firsts[t + 1]] for t in at[first[w] : first[w] + length[w]]]
+                    begins, exact = places_of(lists, slack)
                     inside = np.searchsorted(starts, begins, side="right") - 1
                     begins = begins - starts[inside]
                     for d, b, e in zip(inside, begins, exact):
