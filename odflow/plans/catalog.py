@@ -287,3 +287,11 @@ def daily_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     operations.daily_pair_counts(_hires(spark, data_dir)).write.partitionBy("ride_day").parquet(folder)
     counts = spark.read.schema("start_station_id bigint, end_station_id bigint, ride_count bigint, ride_day date").parquet(folder)
     return counts.select("ride_day", "start_station_id", "end_station_id", "ride_count")
+
+
+def station_demand_forecast(spark: SparkSession, data_dir: str, first_day: str = "2025-12-04", days: int = 28) -> DataFrame:
+    """Expected departures per station and hour of the coming weeks, from the hires before them."""
+    folder = workspace.new_work_folder(spark, "departure_profile")
+    profile = operations.departure_profile(_hires(spark, data_dir), first_day)
+    profile.write.parquet(folder)
+    return operations.station_demand_forecast(spark.read.schema(profile.schema).parquet(folder), first_day, days)

@@ -9,6 +9,7 @@ from pyspark.sql.window import Window
 from odflow.operators.rides import END, START
 
 SECONDS_PER_DAY = 86_400
+WEEKDAY_PRIOR = 20.0  # departures for which a weekday counts as usual
 
 
 def pair_durations(hires: DataFrame) -> DataFrame:
@@ -80,3 +81,40 @@ def daily_pair_counts(hires: DataFrame) -> DataFrame:
     rides = once.where(F.col(START).isNotNull() & F.col(END).isNotNull())
     return rides.groupBy(F.to_date("start_time").alias("ride_day"), START, END).agg(F.count(F.lit(1)).alias("ride_count"))
 
+
+def departure_profile(hires: DataFrame, before: str) -> DataFrame:
+    """Departures before the day ``before`` per station, hour of day and weekday, with the first day of each."""
+    return (
+        hires.where(F.col(START).isNotNull() & (F.col("start_time") < F.lit(before).cast("timestamp")))
+        .groupBy(START, F.hour("start_time").alias("hour"), F.dayofweek("start_time").alias("weekday"))
+        .agg(F.count(F.lit(1)).alias("n"), F.min(F.to_date("start_time")).alias("first_day"))
+    )
+
+
+def station_demand_forecast(profile: DataFrame, first_day: str, days: int) -> DataFrame:
+    """Expected departures per station for every hour of ``days`` days from ``first_day``.
+
+    ``profile`` is the :func:`departure_profile` before ``first_day``. A
+    station's daily mean in that hour of day is scaled by how much busier the
+    hour is on that weekday over all stations, since a single station has too
+    few departures to show it. Weekdays with little history stay near the mean.
+    """
+    start, end = F.lit(first_day).cast("timestamp"), F.lit(first_day).cast("date")
+    began, all_days = profile.agg(F.min("first_day"), F.date_diff(end, F.min("first_day"))).first()
+    since = F.pmod(F.col("weekday") - F.dayofweek(F.lit(began)), F.lit(7))  # days until the history's first such weekday
+    usual = F.col("in_hour") * (F.floor((F.lit(all_days) - 1 - since) / 7) + 1) / F.lit(all_days)
+    in_hour = profile.groupBy("hour").agg(F.sum("n").alias("in_hour"))
+    busier = (
+        profile.groupBy("hour", "weekday").agg(F.sum("n").alias("seen")).join(in_hour, "hour")
+        .select("hour", "weekday", ((F.col("seen") + WEEKDAY_PRIOR) / (usual + WEEKDAY_PRIOR)).alias("factor"))
+    )
+    by_hour = profile.groupBy(START, "hour").agg(F.sum("n").alias("n"))
+    stations = by_hour.groupBy(START).agg(F.map_from_entries(F.collect_list(F.struct("hour", "n"))).alias("departures"))
+    hours = F.sequence(start, start + F.expr(f"INTERVAL {24 * days - 1} HOURS"), F.expr("INTERVAL 1 HOUR"))
+    daily_mean = F.coalesce(F.try_element_at("departures", F.col("hour")), F.lit(0)) / F.lit(all_days)
+    return (
+        stations.select(F.col(START).alias("station_id"), "departures", F.explode(hours).alias("hour_start"))
+        .withColumns({"hour": F.hour("hour_start"), "weekday": F.dayofweek("hour_start")})
+        .join(busier, ["hour", "weekday"], "left")
+        .select("station_id", "hour_start", (daily_mean * F.coalesce("factor", F.lit(1.0))).alias("expected_departures"))
+    )
