@@ -29,12 +29,12 @@ LEFT JOIN real ON real.s = station_id AND real.t = hour_start
 @pytest.mark.parametrize("size", ["sf0.01", "sf0.1", "odd"])
 def test_forecast_is_as_good_as_the_plain_average(spark, data_root, size):
     tables = f"{data_root}/{size}"
-    forecast = catalog.station_demand_forecast(spark, tables).toPandas()
+    forecast = catalog.station_demand_forecast(spark, tables).withColumn("hour_start", F.col("hour_start").cast("timestamp_ntz")).toArrow()
     con = duck_connection(tables)
     con.register("forecast", forecast)
     error, plain, rows, stations, least = con.execute(COMPARED).fetchone()
     assert error <= 1.01 * plain
-    assert rows == stations * 28 * 24 == len(forecast) and least >= 0
+    assert rows == stations * 28 * 24 == forecast.num_rows and least >= 0
 
 
 def test_forecast_learns_only_from_the_past(spark):
