@@ -1,107 +1,147 @@
 """Scoring documents by cross-entropy difference.
 
-Two trigram models over the same vocabulary, the bytes of UTF-8 text, are
-counted over whole tables: one on target documents, one on all. A document's
-score is its loss per byte under the target model less that under the
-background model; the lower, the more it is like the target documents.
+Two models over the same vocabulary, the words and pairs of neighbouring words
+of all documents, are counted over whole tables: one on target documents, one
+on all. A document's score is its loss under the target model less that under
+the background model; the lower, the more it is like the target documents.
+
+The background's counts are scaled to the size of the target, so both models
+are smoothed alike. A document's own words are taken out of both before it is
+scored; otherwise target documents would be likely only for being known.
 """
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from odflow.llm.tables import broadcast_up_to
-from odflow.llm.words import byte_texts
+from odflow.llm.tables import broadcast_up_to, stored
+from odflow.llm.words import WordHashes, byte_texts, portions, runs_of
 
-START = b"\n\n"  # stands before every text
-BYTES_AT_ONCE = 4_000_000
-SMOOTHING = 5.0  # occurrences that the shorter context is worth
+SMOOTHING = 1.0  # occurrences added to each word and pair
 TARGET_ROWS = 2_000_000  # ids up to which the target is broadcast
+FREQUENT = 50_000  # a word or pair is frequent from this part of all occurrences on
+GRAMS_AT_ONCE = 3_000_000
+_WORDS = re.compile(rb"[0-9a-z\x80-\xff]+|[^\s0-9a-z\x80-\xff]+")  # marks are words of their own
 
 
-def trigrams(text: bytes) -> np.ndarray:
-    """One number per byte of the text: the byte and the two before it."""
-    codes = np.frombuffer(START + text, np.uint8).astype(np.int32)
-    return codes[:-2] << 16 | codes[1:-1] << 8 | codes[2:]
+def grams(texts: list[bytes], hashes: WordHashes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of all words and pairs of several texts, the place of each one's text, and every text's number of words."""
+    words = [_WORDS.findall(t.lower()) for t in texts]
+    lengths = np.array([len(w) for w in words], np.int64)
+    single = hashes.of([w for some in words for w in some])
+    owner = np.repeat(np.arange(len(texts)), lengths)
+    inside = owner[1:] == owner[:-1]
+    found = np.concatenate([single, runs_of(single, 2)[inside]]).view(np.int64)
+    return found, np.concatenate([owner, owner[1:][inside]]), lengths
 
 
-def merged(codes: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct codes with their counts, one column each, added up."""
-    found, place = np.unique(np.concatenate(codes), return_inverse=True)
-    every = np.concatenate(counts)
-    return found, np.stack([np.bincount(place, every[:, k], len(found)) for k in range(every.shape[1])], axis=1).astype(np.int64)
+def _counted(batches):
+    hashes = WordHashes()
+    waiting: dict[bool, list[np.ndarray]] = {True: [], False: []}
 
+    def counts(wanted):
+        found, n = np.unique(np.concatenate(waiting[wanted]), return_counts=True)
+        waiting[wanted] = []
+        return pa.RecordBatch.from_arrays([pa.array(found), pa.array(n * wanted), pa.array(n)], ["gram", "in_target", "in_all"])
 
-def _counted(batches):
-    codes, counts = [], []
     for batch in batches:
-        target = batch.column("is_target").to_pylist()
-        for wanted in (True, False):
-            texts = [t for t, w in zip(byte_texts(batch.column("text")), target) if w == wanted]
-            while texts:
-                some, size = [], 0
-                while texts and size < BYTES_AT_ONCE:
-                    some.append(trigrams(texts.pop()))
-                    size += len(some[-1])
-                found, n = np.unique(np.concatenate(some), return_counts=True)
-                codes.append(found)
-                counts.append(np.stack([n * wanted, n], axis=1))
-        if len(codes) > 16:
-            codes, counts = ([x] for x in merged(codes, counts))
-    if codes:
-        found, n = merged(codes, counts)
-        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(n[:, 0]), pa.array(n[:, 1])], ["code", "in_target", "in_all"])
-
-
-def losses(codes: np.ndarray, counts: np.ndarray, places: np.ndarray, size: int) -> np.ndarray:
-    """Negative log probability of each byte after each pair of bytes; ``places`` maps bytes to the vocabulary."""
-    three = np.zeros((size, size, size), np.float32)
-    np.add.at(three, (places[codes >> 16], places[codes >> 8 & 255], places[codes & 255]), counts)
-    two, one = three.sum(axis=0), three.sum(axis=(0, 1))
-    chance = (one + 1) / (one.sum() + size)
-    chance = (two + SMOOTHING * chance) / (two.sum(axis=1, keepdims=True) + SMOOTHING)
-    totals = three.sum(axis=2, keepdims=True) + SMOOTHING
-    three += SMOOTHING * chance
-    three /= totals
-    return -np.log(three, out=three)
+        texts, target = byte_texts(batch.column("text")), batch.column("is_target").to_numpy(zero_copy_only=False)
+        for some in portions(texts):
+            found, owner, _ = grams([texts[i] for i in some], hashes)
+            of_target = target[some][owner]
+            for wanted in (True, False):
+                waiting[wanted].append(found[of_target == wanted])
+                if sum(map(len, waiting[wanted])) > GRAMS_AT_ONCE:
+                    yield counts(wanted)
+    for wanted in (True, False):
+        if waiting[wanted]:
+            yield counts(wanted)
+
+
+def _gains(n, own_target, in_target, in_all, share, log=np.log):
+    """What ``n`` occurrences in one document take off its two losses, against words that no other document has."""
+    return n * log((in_target - own_target) / SMOOTHING + 1), n * log((in_all - n) * share / SMOOTHING + 1)
+
+
+def _looked_up(broadcast):
+    """A row for every text with its gains from frequent words and pairs, and one for each other word and pair in it."""
+
+    def run(batches):
+        frequent, in_target, in_all, share = broadcast.value
+        hashes = WordHashes()
+        for batch in batches:
+            texts = byte_texts(batch.column("text"))
+            rows, target = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("row", "is_target"))
+            for some in portions(texts):
+                found, owner, lengths = grams([texts[i] for i in some], hashes)
+                order = np.lexsort((found, owner))
+                found, owner = found[order], owner[order]
+                first = np.flatnonzero(np.append(True, (found[1:] != found[:-1]) | (owner[1:] != owner[:-1]))[: len(found)])
+                n = np.diff(np.append(first, len(found)))
+                found, owner = found[first], owner[first]
+                at = np.minimum(np.searchsorted(frequent, found), max(0, len(frequent) - 1))
+                known = frequent[at] == found if len(frequent) else np.zeros(len(found), bool)
+                own = n * target[some][owner]
+                gains = _gains(n[known], own[known], in_target[at[known]], in_all[at[known]], share)
+                sums = [np.bincount(owner[known], g, len(some)) for g in gains]
+                rest, nothing = ~known, np.zeros(int((~known).sum()))
+                columns = [
+                    np.concatenate([rows[some], rows[some][owner[rest]]]),
+                    np.concatenate([rows[some], found[rest]]),  # a text's own row has n = 0, so it gains nothing by any gram
+                    np.concatenate([np.zeros(len(some), np.int64), n[rest]]).astype(np.int32),
+                    np.concatenate([np.zeros(len(some), np.int64), own[rest]]).astype(np.int32),
+                    np.concatenate([lengths, nothing.astype(np.int64)]),
+                    *(np.concatenate([s, nothing]) for s in sums),
+                ]
+                ids = pa.concat_arrays([batch.column("doc_id").take(pa.array(some)), pa.nulls(len(nothing), batch.column("doc_id").type)])
+                yield pa.RecordBatch.from_arrays(
+                    [ids, *map(pa.array, columns)], ["doc_id", "row", "gram", "n", "own", "n_tokens", "target_gain", "background_gain"]
+                )
+
+    return run
 
 
 def cross_entropy_difference(docs: DataFrame, target: DataFrame) -> DataFrame:
     """``(doc_id, n_tokens, target_loss, background_loss, score)`` for every row of ``docs`` (doc_id, text).
 
     ``target`` has the ``doc_id`` of the target documents; the background is all
-    of ``docs``. Losses are means per byte, in nats. Null and empty texts have
-    no tokens and a loss and score of 0. Without target documents the target
-    model is uniform. Bytes that no document has share one place in the vocabulary.
+    of ``docs``. Tokens are words and runs of marks, without regard to the case
+    of A-Z. Losses are means per word and pair of words, in nats. Texts that are
+    null or have no words have no tokens and a loss and score of 0. Without
+    target documents the target model is uniform.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
-    docs = docs.select("doc_id", F.col("text").cast("string"))
+    docs = docs.select("doc_id", F.col("text").cast("string"), F.monotonically_increasing_id().alias("row"))
     wanted = broadcast_up_to(target.select("doc_id").distinct().withColumn("found", F.lit(True)), TARGET_ROWS)
-    marked = docs.join(wanted, "doc_id", "left").select("text", F.coalesce("found", F.lit(False)).alias("is_target"))
-    counted = marked.mapInArrow(_counted, "code int, in_target long, in_all long")
-    table = counted.groupBy("code").agg(F.sum("in_target").alias("in_target"), F.sum("in_all").alias("in_all")).toArrow()
-    codes = table.column("code").to_numpy()
-    seen = np.unique(codes & 255)
-    places = np.full(256, len(seen), np.int64)  # the last place is for all other bytes
-    places[seen] = np.arange(len(seen))
-    size = len(seen) + 1
-    models = tuple(losses(codes, table.column(c).to_numpy(), places, size).ravel() for c in ("in_target", "in_all"))
-    shared = docs.sparkSession.sparkContext.broadcast((places, *models))
-
-    def run(batches):
-        places, target, background = shared.value
-        size = places.max() + 1
-        for batch in batches:
-            rows = []
-            for text in byte_texts(batch.column("text")):
-                codes = places[np.frombuffer(START + text, np.uint8)]
-                at = (codes[:-2] * size + codes[1:-1]) * size + codes[2:]
-                rows.append((len(text), *(float(m[at].mean(dtype=np.float64)) if text else 0.0 for m in (target, background))))
-            n, a, b = (np.array(c) for c in zip(*rows)) if rows else (np.zeros(0),) * 3
-            columns = [pa.array(n.astype(np.int64)), pa.array(a.astype(float)), pa.array(b.astype(float)), pa.array((a - b).astype(float))]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], ["doc_id", "n_tokens", "target_loss", "background_loss", "score"])
-
-    return docs.mapInArrow(run, f"doc_id {kind}, n_tokens long, target_loss double, background_loss double, score double")
+    marked = docs.join(wanted, "doc_id", "left").select("doc_id", "text", "row", F.coalesce("found", F.lit(False)).alias("is_target"))
+
+    counted = marked.select("text", "is_target").mapInArrow(_counted, "gram long, in_target long, in_all long")
+    counted = counted.groupBy("gram").agg(F.sum("in_target").alias("in_target"), F.sum("in_all").alias("in_all"))
+    totals = Observation()
+    counted = counted.observe(totals, F.count("gram").alias("grams"), F.sum("in_target").alias("in_target"), F.sum("in_all").alias("in_all"))
+    # What occurs once is known to no document but its own, where it does not count.
+    table = stored(counted.where("in_all > 1"), "word-counts")
+    size, in_target, in_all = (totals.get.get(k) or 0 for k in ("grams", "in_target", "in_all"))
+    share = in_target / in_all if in_target else 1.0
+
+    is_frequent = F.col("in_all") * FREQUENT >= in_all
+    frequent = table.where(is_frequent).orderBy("gram").toArrow()
+    shared = docs.sparkSession.sparkContext.broadcast((*(frequent.column(c).to_numpy() for c in ("gram", "in_target", "in_all")), share))
+    fields = "row long, gram long, n int, own int, n_tokens long, target_gain double, background_gain double"
+    found = marked.mapInArrow(_looked_up(shared), f"doc_id {kind}, {fields}")
+    found = found.join(table.where(~is_frequent), "gram", "left").where("n = 0 OR in_all IS NOT NULL")
+    gains = _gains(F.col("n"), F.col("own"), F.col("in_target"), F.col("in_all"), share, F.log)
+    sums = [F.sum(F.col(c) + F.when(F.col("n") > 0, g).otherwise(0.0)).alias(c) for c, g in zip(("target_gain", "background_gain"), gains)]
+    found = found.groupBy("row").agg(F.max("doc_id").alias("doc_id"), F.max("n_tokens").alias("n_tokens"), *sums)
+
+    def loss(gain: str, total: float):
+        rarest = float(np.log(total / SMOOTHING + size)) if size else 0.0
+        return F.when(F.col("n_tokens") > 0, rarest - F.col(gain) / (2 * F.col("n_tokens") - 1)).otherwise(0.0)
+
+    losses = found.select("doc_id", "n_tokens", loss("target_gain", in_target).alias("target_loss"), loss("background_gain", in_all * share).alias("background_loss"))
+    return losses.withColumn("score", F.col("target_loss") - F.col("background_loss"))

@@ -57,15 +57,18 @@ def portions(texts: list[bytes]) -> Iterator[list[int]]:
         yield some
 
 
-def shingles(hashes: np.ndarray, size: int) -> np.ndarray:
-    """Sorted distinct hashes of every ``size`` consecutive words; of all words, if fewer."""
-    width = min(size, len(hashes))
-    if not width:
-        return hashes
-    runs = np.full(len(hashes) - width + 1, width, np.uint64)
+def runs_of(hashes: np.ndarray, width: int) -> np.ndarray:
+    """One hash for every ``width`` consecutive words."""
+    runs = np.full(max(0, len(hashes) - width + 1), width, np.uint64)
     for i in range(width):
         runs = runs * _STEP + hashes[i : len(runs) + i]
     runs ^= runs >> np.uint64(32)
     runs *= _MIX
     runs ^= runs >> np.uint64(29)
-    return np.unique(runs)
+    return runs
+
+
+def shingles(hashes: np.ndarray, size: int) -> np.ndarray:
+    """Sorted distinct hashes of every ``size`` consecutive words; of all words, if fewer."""
+    width = min(size, len(hashes))
+    return np.unique(runs_of(hashes, width)) if width else hashes

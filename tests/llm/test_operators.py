@@ -4,13 +4,13 @@ import hashlib
 import os
 import random
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from odflow.llm import sharding
+from odflow.llm import language_models, sharding
 from odflow.llm.components import connected_components
 from odflow.llm.decontamination import contamination, find_passages, positional_index
 from odflow.llm.language import identify_languages
@@ -299,3 +299,37 @@ def test_cross_entropy_difference(spark):
     assert got[300].n_tokens == got[300].score == 0 and len(got) == len(rows)
     assert cross_entropy_difference(documents(spark, rows), target.limit(0)).count() == len(rows)
     assert cross_entropy_difference(documents(spark, []), target).count() == 0
+
+
+def test_cross_entropy_difference_tells_word_choice_and_phrases(spark):
+    # Made-up texts of the same letters: target texts differ in the order of words within pairs only.
+    r = random.Random(11)
+    pairs = [("tuka", "lomi"), ("kalo", "mitu"), ("milo", "katu"), ("loka", "tumi")]
+    text = lambda turned: " ".join(w for _ in range(40) for w in r.choice(pairs)[:: -1 if turned else 1])
+    rows = [(i, text(i % 2)) for i in range(200)]
+    target = spark.createDataFrame([(i,) for i in range(1, 100, 2)], "doc_id long")
+    got = {g.doc_id: g for g in cross_entropy_difference(documents(spark, rows), target).collect()}
+    assert max(got[i].score for i in range(1, 200, 2)) < min(got[i].score for i in range(0, 200, 2))
+    assert all(g.n_tokens == 80 for g in got.values())
+
+
+@pytest.mark.parametrize("frequent", [50_000, 1])
+def test_cross_entropy_difference_counts_all_other_documents(spark, monkeypatch, frequent):
+    monkeypatch.setattr(language_models, "FREQUENT", frequent)
+    r = random.Random(12)
+    rows = [(i, " ".join(words(r, r.randrange(1, 40), 60))) for i in range(60)] + [(7, "w1 w2"), (None, "w1 w2 w1"), (70, "only here")]
+    target = set(range(0, 60, 3))
+    grams = [[*(w := t.split()), *zip(w, w[1:])] for _, t in rows]
+    count = lambda some: Counter(g for (i, _), found in zip(rows, grams) if i in some or some is everything for g in found)
+    everything = frozenset()
+    in_all, in_target = count(everything), count(target)
+    size, share = sum(in_target.values()), sum(in_target.values()) / sum(in_all.values())
+    want = []
+    for (i, text), found in zip(rows, grams):
+        own = Counter(found)
+        a = np.mean([-np.log((in_target[g] - own[g] * (i in target) + 1) / (size + len(in_all))) for g in found])
+        b = np.mean([-np.log(((in_all[g] - own[g]) * share + 1) / (size + len(in_all))) for g in found])
+        want.append((-1 if i is None else i, len(text.split()), a, b, a - b))
+    got = cross_entropy_difference(documents(spark, rows), spark.createDataFrame([(i,) for i in target], "doc_id long"))
+    got = sorted((-1 if g.doc_id is None else g.doc_id, *g[1:]) for g in got.collect())
+    assert np.allclose(got, sorted(want))
