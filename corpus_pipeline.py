@@ -11,10 +11,9 @@ the running stage.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from odflow.llm.decontamination import contamination
-from odflow.llm.language import UNKNOWN, identify_languages
+from odflow.llm.language import identify_languages
 from odflow.llm.mixing import mixed_texts
 from odflow.llm.near_duplicates import near_duplicates
 from odflow.llm.sharding import sharded
@@ -31,8 +30,8 @@ def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in a language that the labelled documents teach; those without any letter go."""
-    return _without(docs, identify_languages(docs).where(F.col("lang_pred") == UNKNOWN))
+    """Documents in some language; those without any letter go. Without labels to learn languages from, the others stay."""
+    return _without(docs, identify_languages(docs).where("n_words = 0"))
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

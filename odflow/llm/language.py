@@ -176,16 +176,18 @@ def _labelled(broadcast):
         for batch in batches:
             texts = byte_texts(batch.column("text"))
             found: list[tuple[str, float]] = [(UNKNOWN, 0.0)] * len(texts)
-            for some in portions(texts) if model.languages else ():
+            n_words = np.zeros(len(texts), np.int64)
+            for some in portions(texts):
                 words = {i: w for i in some if (w := letter_words(texts[i]))}
+                n_words[list(words)] = list(map(len, words.values()))
                 if len(known) > CACHED_WORDS:
                     known.clear()
-                if words:
+                if words and model.languages:
                     for i, result in zip(words, _document_languages(list(words.values()), known, model)):
                         found[i] = result
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array([l for l, _ in found]), pa.array([s for _, s in found], pa.float64())],
-                ["doc_id", "lang_pred", "score"],
+                [batch.column("doc_id"), pa.array([l for l, _ in found]), pa.array([s for _, s in found], pa.float64()), pa.array(n_words)],
+                ["doc_id", "lang_pred", "score", "n_words"],
             )
 
     return run
@@ -203,13 +205,14 @@ def labelled_examples(docs: DataFrame, label: str, learn: Column, per_label: int
 
 
 def identify_languages(docs: DataFrame, learn: Column | None = None, per_language: int = 400) -> DataFrame:
-    """``(doc_id, lang_pred, score)`` for every row of ``docs`` (doc_id, text, lang).
+    """``(doc_id, lang_pred, score, n_words)`` for every row of ``docs`` (doc_id, text, lang).
 
     The model learns from about ``per_language`` texts of each non-null
     ``lang`` among the rows where ``learn`` holds (default: all), and sees
     nothing but their text. ``score`` is the language's share of the words.
     Texts that are null or have no letter get ``und`` and 0, as do all texts
-    when there is nothing to learn from. With one language to learn from, every
+    when there is nothing to learn from; ``n_words``, the number of words with a
+    letter, tells the two apart. With one language to learn from, every
     text with a letter gets that language.
     """
     learn = F.lit(True) if learn is None else F.coalesce(learn, F.lit(False))
@@ -218,5 +221,5 @@ def identify_languages(docs: DataFrame, learn: Column | None = None, per_languag
     broadcast = docs.sparkSession.sparkContext.broadcast(vars(model))
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", F.col("text").cast("string")).mapInArrow(
-        _labelled(broadcast), f"doc_id {kind}, lang_pred string, score double"
+        _labelled(broadcast), f"doc_id {kind}, lang_pred string, score double, n_words long"
     )

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import known_language
 from odflow.llm import language_models, sharding
 from odflow.llm.components import connected_components
 from odflow.llm.decontamination import contamination, find_passages, positional_index
@@ -241,6 +242,12 @@ def test_languages(spark):
     assert {g.lang_pred for g in identify_languages(documents(spark, [(1, "abc", "s", "aa")])).collect()} == {"aa"}
 
 
+@pytest.mark.parametrize("language", [None, "aa"])
+def test_only_texts_without_letters_leave_the_corpus_for_their_language(spark, language):
+    rows = [(1, "ka lo mi", None, language), (2, "Ünï", None, language), (3, "12 ##", None, language), (4, None, None, language), (5, "", None, language)]
+    assert {d.doc_id for d in known_language(spark, documents(spark, rows), "").collect()} == {1, 2}
+
+
 def test_network_gradients():
     random_ = np.random.default_rng(8)
     x, mask = random_.normal(size=(5, 3, 4)), np.arange(5)[:, None] < np.array([5, 2, 4])
