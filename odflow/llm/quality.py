@@ -1,34 +1,37 @@
 """Text quality from random-indexing word vectors and a small network.
 
-Every word of the training texts has a sparse random index vector. A word's
-vector is the sum of the index vectors of the words around it, so words used
-alike have like vectors. Rare and unknown words share the vector of their shape,
-such as a capitalised word or letters followed by marks. A document is the mean of its words'
-vectors with the share of different words. A two-layer network turns
-it into a probability, and a temperature fitted on texts kept apart makes that
-probability honest.
+Every word has a sparse random index vector. A word's vector is the sum of the
+index vectors of the words around it in all documents, so words used alike have
+like vectors. Words too rare for that share the vector of their shape, such as a
+capitalised word or letters followed by marks. A document is the mean of its
+words' vectors with the share of different words. A two-layer network, fitted on
+labelled documents, turns it into a probability, and a temperature fitted on
+texts kept apart makes that probability honest.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from odflow.llm.toxicity import labelled_texts, sigmoid
-from odflow.llm.words import byte_texts, portions
+from odflow.llm.tables import stored
+from odflow.llm.toxicity import labelled_ids, sigmoid
+from odflow.llm.words import WordHashes, byte_texts, portions
 
 TRAINING_DOCUMENTS = 6_000
-VOCABULARY = 20_000
+RARE = 5  # occurrences from which on a word has a vector of its own
 DIMENSIONS = 48
 NONZERO = 4
 REACH = 2  # words to each side that count as context
 HIDDEN = 16
-CACHED_WORDS = 300_000
+SUMS_AT_ONCE = 200_000  # words whose sums a task holds
+BUCKET_BYTES = 8_000_000  # of text, whose words' sums are added up together
+PART = 11  # binary digits of the number of documents that share one lookup of vectors
 _RUNS = re.compile(rb"(.)\1+")
 _SHAPES = bytes(
     97 if 97 <= b <= 122 or b >= 128 else 65 if 65 <= b <= 90 else 48 if 48 <= b <= 57 else b for b in range(256)
@@ -40,62 +43,148 @@ def shape(word: bytes) -> bytes:
     return b"\x00" + _RUNS.sub(rb"\1", word.translate(_SHAPES))[:6]
 
 
-class WordRows(dict):
-    """Word to its row in the table of vectors: its own, its shape's, or the last one."""
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= CACHED_WORDS:
-            for extra in list(self)[self.fixed :]:
-                del self[extra]
-        row = self.get(shape(word), self.last)
-        self[word] = row
-        return row
-
-    def __init__(self, vocabulary: list[bytes]):
-        super().__init__((w, i) for i, w in enumerate(vocabulary))
-        self.fixed = self.last = len(vocabulary)
-
-
-def word_vectors(texts: list[list[bytes]], seed: int = 4) -> tuple[list[bytes], np.ndarray]:
-    """The vocabulary (words and shapes) and one vector for each, with one more for all else."""
-    counts = Counter(w for t in texts for w in t)
-    shapes = Counter()
-    for word, n in counts.items():
-        shapes[shape(word)] += n
-    vocabulary = [w for w, n in counts.most_common(VOCABULARY) if n >= 5] + [s for s, n in shapes.most_common(VOCABULARY // 10) if n >= 5]
-    rows, random = WordRows(vocabulary), np.random.default_rng(seed)
-    index = np.zeros((len(vocabulary) + 1, DIMENSIONS), np.float32)
-    for _ in range(NONZERO):
-        index[np.arange(len(index)), random.integers(0, DIMENSIONS, len(index))] = random.choice([-1.0, 1.0], len(index))
-    vectors = np.zeros_like(index)
-    for text in texts:
-        ids = np.fromiter(map(rows.__getitem__, text), np.int64, len(text))
-        for step in range(1, REACH + 1):
-            np.add.at(vectors, ids[step:], index[ids[:-step]])
-            np.add.at(vectors, ids[:-step], index[ids[step:]])
-    vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
-    return vocabulary, vectors + 0.5 * index
-
-
-def document_vectors(texts: list[list[bytes]], rows: WordRows, vectors: np.ndarray) -> np.ndarray:
-    """Mean word vector, its length, share of different words and logarithm of the number of words."""
-    found = np.zeros((len(texts), DIMENSIONS + 3), np.float32)
-    for i, text in enumerate(texts):
-        if text:
-            ids = np.fromiter(map(rows.__getitem__, text), np.int64, len(text))
-            used, counts = np.unique(ids, return_counts=True)
-            pooled = counts @ vectors[used] / len(text)
-            found[i] = [*pooled, np.linalg.norm(pooled), len(set(text)) / len(text), np.log1p(len(text)) / 10]
+class Hashes(WordHashes):
+    """Word to the hashes of itself and of its shape."""
+
+    def __missing__(self, word: bytes) -> tuple[int, int]:
+        super().__missing__(word)
+        self[word] = value = (self[word], xxhash.xxh3_64_intdigest(shape(word)))
+        return value
+
+    def of(self, words: list[bytes]) -> np.ndarray:
+        """One column per word: its own hash and its shape's."""
+        pairs = np.fromiter((h for w in words for h in self[w]), np.uint64, 2 * len(words))
+        return pairs.view(np.int64).reshape(-1, 2).T
+
+
+def index_vectors(hashes: np.ndarray) -> np.ndarray:
+    """The random index vector of every hash."""
+    found, bits = np.zeros((len(hashes), DIMENSIONS), np.float32), hashes.view(np.uint64)
+    for k in range(NONZERO):
+        some = (bits >> np.uint64(16 * k)) & np.uint64(0xFFFF)
+        found[np.arange(len(found)), (some >> np.uint64(1)).astype(np.int64) % DIMENSIONS] += (some & np.uint64(1)).astype(np.float32) * 2 - 1
     return found
 
 
-def fit(texts: list[list[bytes]], labels: np.ndarray, steps: int = 800, seed: int = 5) -> dict:
-    """The model as plain values; a fifth of the texts sets the temperature."""
+def added(words: np.ndarray, counts: np.ndarray, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct words with their counts and sums added up."""
+    if not len(words):
+        return words, counts, sums
+    order = np.argsort(words, kind="stable")
+    words = words[order]
+    first = np.flatnonzero(np.append(True, words[1:] != words[:-1]))
+    return words[first], np.add.reduceat(counts[order], first), np.add.reduceat(sums[order], first, axis=0)
+
+
+def contexts(texts: list[list[bytes]], hashes: Hashes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Words and shapes of some texts, how often each occurs, and the sum of the index vectors around it."""
+    own, shapes = hashes.of([w for t in texts for w in t])
+    owner = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
+    words, first, place = np.unique(own, return_index=True, return_inverse=True)
+    index = index_vectors(words) + index_vectors(shapes[first])
+    around = np.zeros((len(own), DIMENSIONS), np.float32)
+    for step in range(1, REACH + 1):
+        inside = (owner[step:] == owner[:-step])[:, None]
+        around[step:] += index[place[:-step]] * inside
+        around[:-step] += index[place[step:]] * inside
+    words, counts, sums = added(own, np.ones(len(own), np.int64), around)
+    of_shapes = added(shapes[first], counts, sums)
+    return tuple(np.concatenate(pair) for pair in zip((words, counts, sums), of_shapes))
+
+
+def _packed(vectors: np.ndarray) -> pa.Array:
+    """One binary value for each row."""
+    return pa.FixedSizeBinaryArray.from_buffers(
+        pa.binary(vectors.itemsize * DIMENSIONS), len(vectors), [None, pa.py_buffer(np.ascontiguousarray(vectors))]
+    ).cast(pa.binary())
+
+
+def _unpacked(column: pa.ChunkedArray, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), kind).reshape(-1, DIMENSIONS).astype(np.float32)
+
+
+def _summed(batches):
+    hashes, waiting = Hashes(), []
+
+    def merged():
+        return added(*(np.concatenate(c) for c in zip(*waiting)))
+
+    def rows(words, counts, sums):
+        return pa.RecordBatch.from_arrays([pa.array(words), pa.array(counts), _packed(sums)], ["word", "n", "vector"])
+
+    for batch in batches:
+        texts = byte_texts(batch.column("text"))
+        for some in portions(texts):
+            waiting.append(contexts([texts[i].split() for i in some], hashes))
+            if sum(len(w) for w, _, _ in waiting) > SUMS_AT_ONCE:
+                waiting = [merged()]
+                if len(waiting[0][0]) > SUMS_AT_ONCE:
+                    yield rows(*waiting.pop())
+    if waiting:
+        yield rows(*merged())
+
+
+def _vectors(table: pa.Table) -> pa.Table:
+    words, counts, sums = added(table["word"].to_numpy(), table["n"].to_numpy(), _unpacked(table["vector"], np.float32))
+    words, sums = words[counts >= RARE], sums[counts >= RARE]
+    sums /= np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-9)
+    return pa.table({"word": words, "vector": _packed((sums + 0.5 * index_vectors(words)).astype(np.float16))})
+
+
+def word_vectors(docs: DataFrame) -> DataFrame:
+    """``(word, vector)`` for the hash of every word and shape that all texts of ``docs`` have at least ``RARE`` times."""
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    sums = docs.select("text").mapInArrow(_summed, "word long, n long, vector binary")
+    bucket = F.pmod(F.xxhash64("word"), F.lit(size // BUCKET_BYTES + 1)).alias("bucket")
+    return sums.groupBy(bucket).applyInArrow(_vectors, "word long, vector binary")
+
+
+def _needed(batches):
+    hashes = Hashes()
+    for batch in batches:
+        texts, parts = byte_texts(batch.column("text")), batch.column("part").to_numpy()
+        for part in np.unique(parts):
+            here = [texts[i] for i in np.flatnonzero(parts == part)]
+            found = [np.unique(hashes.of([w for i in some for w in here[i].split()])) for some in portions(here)]
+            words = np.unique(np.concatenate(found))
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(words), part)), pa.array(words)], ["part", "word"])
+
+
+def _inputs(docs: pa.Table, known: pa.Table) -> pa.Table:
+    words, first = np.unique(known["word"].to_numpy(), return_index=True)
+    vectors = np.concatenate([_unpacked(known["vector"], np.float16)[first], np.zeros((1, DIMENSIONS), np.float32)])
+    words = np.append(words, np.iinfo(np.int64).max)  # stands for all without a vector
+    texts, hashes = byte_texts(docs["text"].combine_chunks()), Hashes()
+    found = np.zeros((len(texts), DIMENSIONS + 3), np.float32)
+    for some in portions(texts):
+        for i in some:
+            if text := texts[i].split():
+                own, shapes = hashes.of(text)
+                at, other = np.searchsorted(words, own), np.searchsorted(words, shapes)
+                other[words[other] != shapes] = len(words) - 1
+                used, counts = np.unique(np.where(words[at] == own, at, other), return_counts=True)
+                pooled = counts @ vectors[used] / len(text)
+                found[i] = [*pooled, np.linalg.norm(pooled), len(set(text)) / len(text), np.log1p(len(text)) / 10]
+    return pa.table({"doc_id": docs["doc_id"], "inputs": pa.array(list(found), pa.list_(pa.float32()))})
+
+
+def document_vectors(docs: DataFrame) -> DataFrame:
+    """``(doc_id, inputs)``: mean word vector, its length, share of different words and logarithm of the number of words.
+
+    All are 0 for texts without words.
+    """
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    vectors = stored(word_vectors(docs), "word-vectors")
+    docs = docs.select("doc_id", "text", F.shiftright(F.monotonically_increasing_id(), PART).alias("part"))
+    known = docs.select("part", "text").mapInArrow(_needed, "part long, word long").join(vectors, "word")
+    return docs.groupBy("part").cogroup(known.groupBy("part")).applyInArrow(_inputs, f"doc_id {kind}, inputs array<float>")
+
+
+def fit(inputs: np.ndarray, labels: np.ndarray, steps: int = 800, seed: int = 5) -> dict:
+    """The model as plain values; a fifth of the documents sets the temperature."""
     share = float(labels.mean()) if len(labels) else 0.0
     if not len(labels) or labels.min() == labels.max():
-        return {"vocabulary": [], "vectors": np.zeros((1, DIMENSIONS), np.float32), "layers": None, "share": share}
-    vocabulary, vectors = word_vectors(texts)
-    inputs = document_vectors(texts, WordRows(vocabulary), vectors).astype(np.float64)
+        return {"layers": None, "share": share}
     centre, scale = inputs.mean(axis=0), inputs.std(axis=0) + 1e-3
     inputs = (inputs - centre) / scale
     random = np.random.default_rng(seed)
@@ -116,45 +205,43 @@ def fit(texts: list[list[bytes]], labels: np.ndarray, steps: int = 800, seed: in
     logits = np.tanh(inputs[apart] @ layers[0] + layers[1]) @ layers[2] + layers[3][0]
     temperatures = np.geomspace(0.25, 8, 41)
     loss = [np.mean(np.logaddexp(0, np.where(labels[apart] == 1, -1, 1) * logits / t)) if apart.any() else abs(np.log(t)) for t in temperatures]
-    model = {"vocabulary": vocabulary, "vectors": vectors, "layers": layers, "share": share}
-    return model | {"centre": centre, "scale": scale, "temperature": float(temperatures[int(np.argmin(loss))])}
+    return {"layers": layers, "share": share, "centre": centre, "scale": scale, "temperature": float(temperatures[int(np.argmin(loss))])}
 
 
-def text_scores(texts: list[list[bytes]], model: dict, rows: WordRows) -> np.ndarray:
+def scores(inputs: np.ndarray, model: dict) -> np.ndarray:
     """Probability of label 1; texts without words get the labels' share of ones."""
     if model["layers"] is None:
-        return np.full(len(texts), model["share"])
-    inputs = (document_vectors(texts, rows, model["vectors"]) - model["centre"]) / model["scale"]
+        return np.full(len(inputs), model["share"])
     first, first_bias, second, second_bias = model["layers"]
-    scores = sigmoid((np.tanh(inputs @ first + first_bias) @ second + second_bias[0]) / model["temperature"])
-    return np.where([len(t) > 0 for t in texts], scores, model["share"])
+    hidden = np.tanh((inputs - model["centre"]) / model["scale"] @ first + first_bias)
+    return np.where(inputs[:, -1] > 0, sigmoid((hidden @ second + second_bias[0]) / model["temperature"]), model["share"])
+
+
+def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return np.array(column.to_pylist(), np.float64).reshape(-1, DIMENSIONS + 3)
 
 
 def quality(docs: DataFrame, labels: DataFrame, learn: Column | None = None, threshold: float = 0.3) -> DataFrame:
     """``(doc_id, score, predicted)`` for every row of ``docs`` (doc_id, text).
 
-    Vectors and network are learned from the text of about
-    ``TRAINING_DOCUMENTS`` documents with a ``quality`` of 0 or 1 in ``labels``
-    (doc_id, quality), among the ids where ``learn`` holds (default: all).
-    ``score`` is the probability of good quality, and ``predicted`` is 1 from
-    ``threshold`` on. Null and empty texts, and all texts if the labels are
+    Word vectors are learned from the text of all documents, the network from
+    about ``TRAINING_DOCUMENTS`` documents with a ``quality`` of 0 or 1 in
+    ``labels`` (doc_id, quality), among the ids where ``learn`` holds (default:
+    all). ``score`` is the probability of good quality, and ``predicted`` is 1
+    from ``threshold`` on. Null and empty texts, and all texts if the labels are
     alike or missing, get the labels' share of ones.
     """
     learn = F.lit(True) if learn is None else F.coalesce(learn, F.lit(False))
-    texts, truth = labelled_texts(docs, labels, "quality", learn, TRAINING_DOCUMENTS)
-    one: dict[bytes, bytes] = {}  # equal words as one object, to save memory
-    shared = docs.sparkSession.sparkContext.broadcast(fit([[one.setdefault(w, w) for w in t.split()] for t in texts], truth))
+    inputs = stored(document_vectors(docs.select("doc_id", F.col("text").cast("string"))), "document-vectors")
+    examples = inputs.join(labelled_ids(labels, "quality", learn, TRAINING_DOCUMENTS), "doc_id")
+    examples = examples.select("inputs", F.col("quality").cast("int").alias("label")).toArrow()
+    shared = docs.sparkSession.sparkContext.broadcast(fit(_matrix(examples["inputs"]), examples["label"].to_numpy()))
 
     def run(batches):
-        model = shared.value
-        rows = WordRows(model["vocabulary"])
         for batch in batches:
-            texts = byte_texts(batch.column("text"))
-            found = np.zeros(len(texts))
-            for some in portions(texts):
-                found[some] = text_scores([texts[i].split() for i in some], model, rows)
+            found = scores(_matrix(batch.column("inputs")), shared.value)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found)], ["doc_id", "score"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    scored = docs.select("doc_id", F.col("text").cast("string")).mapInArrow(run, f"doc_id {kind}, score double")
+    scored = inputs.mapInArrow(run, f"doc_id {kind}, score double")
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

@@ -224,11 +224,15 @@ def text_scores(texts: list[list[str]], model: dict, known: dict) -> np.ndarray:
     return np.where(lengths > 0, sigmoid(scores), 0.0)
 
 
+def labelled_ids(labels: DataFrame, label: str, learn: Column, rows: int) -> DataFrame:
+    """About ``rows`` ids with their label (0 or 1), among those where ``learn`` holds."""
+    chosen = about(labels.where(learn & F.col(label).isin(0, 1)).select("doc_id", label), rows, "doc_id")
+    return broadcast_up_to(stored(chosen.dropDuplicates(["doc_id"]), "examples"), 2 * rows)
+
+
 def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, learn: Column, rows: int) -> tuple[list[bytes], np.ndarray]:
     """Texts and labels (0 or 1) of about ``rows`` labelled documents, among those where ``learn`` holds."""
-    chosen = about(labels.where(learn & F.col(label).isin(0, 1)).select("doc_id", label), rows, "doc_id")
-    chosen = broadcast_up_to(stored(chosen.dropDuplicates(["doc_id"]), "examples"), 2 * rows)
-    examples = docs.where(F.length("text") <= LONGEST_EXAMPLE).select("doc_id", "text").join(chosen, "doc_id")
+    examples = docs.where(F.length("text") <= LONGEST_EXAMPLE).select("doc_id", "text").join(labelled_ids(labels, label, learn, rows), "doc_id")
     table = examples.select("text", F.col(label).cast("int").alias("label")).toArrow()
     return byte_texts(table.column("text").combine_chunks()), table.column("label").to_numpy()
 

@@ -297,6 +297,19 @@ def test_classifiers_on_held_out_documents(spark, operator, label, changed):
     assert operator(documents(spark, []), labels).count() == 0
 
 
+def test_quality_knows_words_that_no_labelled_document_has(spark):
+    # Made-up words of one shape. Labelled texts have the first ten of each kind only; others show which words go together.
+    r = random.Random(13)
+    word = lambda: "".join(r.choices("abcdefghij", k=8))
+    good, bad = [[word() for _ in range(20)] for _ in range(2)]
+    text = lambda some: " ".join(r.choices(some, k=60))
+    rows = [(i, text((good if i % 2 else bad)[: 10 if i < 400 else 20])) for i in range(800)]
+    rows += [(i, text((good if i % 2 else bad)[10:])) for i in range(800, 900)]
+    labels = spark.createDataFrame([(i, i % 2) for i in range(400)], "doc_id long, quality int")
+    got = {g.doc_id: g for g in quality(documents(spark, rows), labels, threshold=0.5).collect()}
+    assert np.mean([got[i].predicted == i % 2 for i in range(800, 900)]) > 0.95
+
+
 def test_cross_entropy_difference(spark):
     r = random.Random(10)
     rows = [(i, made_up_language(r, LANGUAGES["aa" if i % 2 else "bb"], 50)) for i in range(200)] + [(300 + i, t) for i, t in enumerate(ODD)]
