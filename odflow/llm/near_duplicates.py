@@ -15,6 +15,8 @@
 
 from __future__ import annotations
 
+from math import comb
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -28,19 +30,36 @@ from odflow.llm.words import WordHashes, byte_texts, shingles
 
 BUCKETS = 128
 MANTISSA_BITS = 10
-BAND_SIZE = 6
-BANDS = 42  # two disjoint splits of the buckets; at a similarity of 0.85, 1 pair in 10^8 or so shares no band
-# An estimate from 128 registers is off by more than this once in some million pairs near 0.85.
-ESTIMATE_MARGIN = 0.16
+LARGEST_BAND = 6
+MISS_RATE = 5e-6  # share of pairs just at the threshold that may have no band in common
+ESTIMATE_MARGIN = 0.16  # at least; see estimate_margin
 SHINGLES_PER_PART = 2_000_000
 BROADCAST_ROWS = 500_000  # of five whole numbers each
 
 _random = np.random.default_rng(20)
 _FLIPS = _random.integers(0, 1 << 32, BUCKETS, dtype=np.uint32)
 _FACTORS = _random.integers(0, 1 << 32, BUCKETS, dtype=np.uint32) | np.uint32(1)
-_BAND_BUCKETS = np.concatenate(
-    [_random.permutation(BUCKETS)[: BUCKETS // BAND_SIZE * BAND_SIZE].reshape(-1, BAND_SIZE) for _ in range(2)]
-)[:BANDS]
+_ORDERS = [_random.permutation(BUCKETS) for _ in range(2)]
+
+
+def miss_rate(similarity: float, size: int) -> float:
+    """Share of pairs of this similarity that agree in no whole band of ``size`` buckets."""
+    missed = 0.0
+    for same in range(BUCKETS + 1):
+        chance = comb(BUCKETS, same) * similarity**same * (1 - similarity) ** (BUCKETS - same)
+        missed += chance * (1 - comb(same, size) / comb(BUCKETS, size)) ** (len(_ORDERS) * (BUCKETS // size))
+    return missed
+
+
+def band_buckets(threshold: float) -> np.ndarray:
+    """The buckets of every band, one band per row: disjoint splits into the largest bands that keep to ``MISS_RATE``."""
+    size = next((n for n in range(LARGEST_BAND, 1, -1) if miss_rate(threshold, n) <= MISS_RATE), 1)
+    return np.concatenate([order[: BUCKETS // size * size].reshape(-1, size) for order in _ORDERS])
+
+
+def estimate_margin(threshold: float) -> float:
+    """How far below ``threshold`` an estimate from the registers falls about twice in a million pairs at most."""
+    return max(ESTIMATE_MARGIN, 4.6 * (threshold * (1 - threshold) / BUCKETS) ** 0.5)
 
 
 def registers(elements: np.ndarray) -> np.ndarray:
@@ -65,16 +84,16 @@ def estimated_similarity(one: np.ndarray, others: np.ndarray, size: int, sizes:
     return (agree - chance) / (1 - chance)
 
 
-def band_keys(register: np.ndarray) -> np.ndarray:
+def band_keys(register: np.ndarray, buckets: np.ndarray) -> np.ndarray:
     """A 64-bit key per band of registers."""
-    key = np.arange(1, len(_BAND_BUCKETS) + 1, dtype=np.uint64)
-    for column in _BAND_BUCKETS.T:
+    key = np.arange(1, len(buckets) + 1, dtype=np.uint64)
+    for column in buckets.T:
         key = (key ^ register[column]) * np.uint64(0x9E3779B97F4A7C15)
         key ^= key >> np.uint64(31)
     return key.view(np.int64)
 
 
-def _sketches(shingle_size: int):
+def _sketches(shingle_size: int, buckets: np.ndarray):
     def run(batches):
         hashes = WordHashes()
         for batch in batches:
@@ -83,7 +102,7 @@ def _sketches(shingle_size: int):
                 elements = shingles(hashes.of(text.lower().split()), shingle_size)
                 sizes.append(len(elements))
                 prints.append(xxhash.xxh3_128_digest(elements.tobytes()) if len(elements) else None)
-                keys.append(band_keys(registers(elements)) if len(elements) else None)
+                keys.append(band_keys(registers(elements), buckets) if len(elements) else None)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(prints, pa.binary()), pa.array(keys, pa.list_(pa.int64()))],
                 ["doc_id", "n_shingles", "fingerprint", "bands"],
@@ -102,7 +121,7 @@ def linked(ids: list[int], parts: list[int], sets: list[np.ndarray], threshold:
     sizes = np.array([len(s) for s in sets])
     register = np.stack([registers(s) for s in sets])
     across = part.min() != part.max()
-    group, links = np.arange(len(sets)), []
+    group, links, margin = np.arange(len(sets)), [], estimate_margin(threshold)
     for i in range(len(sets) - 1):
         end = np.searchsorted(-sizes, -threshold * sizes[i] + 1e-6, side="right")  # smaller sets can't be alike
         maybe = np.flatnonzero(group[i + 1 : end] != group[i]) + i + 1
@@ -111,7 +130,7 @@ def linked(ids: list[int], parts: list[int], sets: list[np.ndarray], threshold:
         if not len(maybe):
             continue
         alike = estimated_similarity(register[i], register[maybe], sizes[i], sizes[maybe])
-        for j in maybe[np.argsort(-alike, kind="stable")][: int((alike >= threshold - ESTIMATE_MARGIN).sum())]:
+        for j in maybe[np.argsort(-alike, kind="stable")][: int((alike >= threshold - margin).sum())]:
             if group[i] == group[j]:
                 continue
             both = sizes[i] + sizes[j]
@@ -147,7 +166,7 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, shingle_size: int =
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     sketches = stored(
-        docs.mapInArrow(_sketches(shingle_size), "doc_id long, n_shingles long, fingerprint binary, bands array<long>"),
+        docs.mapInArrow(_sketches(shingle_size, band_buckets(threshold)), "doc_id long, n_shingles long, fingerprint binary, bands array<long>"),
         "sketches",
     )
     classes = (

@@ -17,7 +17,7 @@ from odflow.llm.decontamination import contamination, find_passages, positional_
 from odflow.llm.language import identify_languages
 from odflow.llm.language_models import cross_entropy_difference
 from odflow.llm.mixing import mixed_texts, mixture
-from odflow.llm.near_duplicates import estimated_similarity, linked, near_duplicates, registers
+from odflow.llm.near_duplicates import band_buckets, estimated_similarity, linked, miss_rate, near_duplicates, registers
 from odflow.llm.nearest import nearest_neighbours
 from odflow.llm.quality import quality
 from odflow.llm.token_counts import PRETOKEN, token_counts
@@ -74,6 +74,16 @@ def test_near_duplicates(spark):
     assert near_duplicates(documents(spark, [])).count() == 0
 
 
+def test_near_duplicates_at_a_low_threshold(spark):
+    rows = []
+    for i in range(0, 120, 2):  # pairs of made-up texts that share 198 of 394 shingles
+        one, other = ([f"{i + k}x{n}" for n in range(300)] for k in (0, 1))
+        rows += [(i, " ".join(one)), (i + 1, " ".join(one[:202] + other[202:]))]
+    got = near_duplicates(documents(spark, rows), 0.5).collect()
+    assert {(g.doc_id, g.component_id) for g in got} == {(i, i // 2 * 2) for i in range(120)}
+    assert all(miss_rate(t, band_buckets(t).shape[1]) <= 5e-6 for t in (0.3, 0.5, 0.8, 0.85, 0.95))
+
+
 def test_register_estimates_and_parts():
     random_ = np.random.default_rng(3)
     pool = random_.integers(0, 1 << 63, 1200).astype(np.uint64)
