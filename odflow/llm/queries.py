@@ -14,11 +14,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from odflow.llm.decontamination import contamination
+from odflow.llm.fill_in_middle import fill_in_middle, restored
 from odflow.llm.language import identify_languages
 from odflow.llm.language_models import cross_entropy_difference
 from odflow.llm.mixing import mixture
 from odflow.llm.near_duplicates import near_duplicates
 from odflow.llm.nearest import nearest_neighbours
+from odflow.llm.packing import packed
 from odflow.llm.quality import quality
 from odflow.llm.sharding import sharded
 from odflow.llm.token_counts import token_counts
@@ -92,3 +94,20 @@ def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tokens of every document under the 50k byte-level BPE vocabulary in the folder ``TOKENIZER_DIR`` names."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     return token_counts(_table(spark, data_dir, "documents"), tokenizer)
+
+
+def training_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents packed into sequences of 4096 tokens, with a checksum of every piece's ids."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    pieces = packed(_table(spark, data_dir, "documents"), tokenizer)
+    return pieces.select("doc_id", "piece", "start", F.col("length").cast("long"), F.crc32("ids").alias("ids_crc32"), "sequence_id", F.col("offset").cast("long"))
+
+
+def middle_filling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document rearranged for filling in its middle, with checksums of the output and of the text rebuilt from it."""
+    found = fill_in_middle(_table(spark, data_dir, "documents"))
+    digest = lambda text: F.sha2(text.cast("binary"), 256)
+    return found.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars",
+        digest(F.col("output")).alias("output_sha256"), digest(restored("output", "form")).alias("restored_sha256"),
+    )
