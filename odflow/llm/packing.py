@@ -16,6 +16,8 @@ a piece's number then tells its sequence and its place there.
 from __future__ import annotations
 
 import math
+import re
+from array import array
 
 import numpy as np
 import pandas as pd
@@ -27,34 +29,59 @@ from pyspark.sql.window import Window
 from odflow.llm.tables import stored
 from odflow.llm.words import byte_texts, portions
 
-CACHED_WORDS = 200_000
+CACHED_WORDS = 300_000
+# In UTF-8: letters of ASCII and U+00C0-00FF, then ASCII marks.
+_WORD_AND_MARKS = re.compile(rb"((?:[A-Za-z]|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])+)([!-/:-@\[-`{-~]*)")
+# Byte-level tokenizers write bytes that don't print as characters from U+0100 on; these follow the 33 up to the space.
+_BYTE_CHARACTERS = {byte: 0x121 + i for i, byte in enumerate([*range(0x7F, 0xA1), 0xAD])}
 RANK_BITS = 40  # pieces of one length, at most
 WEIGHTS = (1.0, 0.01, 0.01)  # of tokens, documents and attention cost
 
 
-def encodes_words_apart(tokenizer) -> bool:
-    """Whether a text's ids are those of its words between white space, one after another."""
-    text = " One  two\n3.4 \t's é\r\n, (x) "
-    ids = lambda text: tokenizer.encode(text, add_special_tokens=False).ids
-    return tokenizer.pre_tokenizer is not None and ids(text) == [i for word in text.split() for i in ids(word)]
-
-
 class WordIds(dict):
-    """Text between white space to its token ids, as unsigned little-endian 32-bit numbers."""
+    """Text between white space to its token ids, as unsigned little-endian 32-bit numbers.
+
+    Many tokenizers ignore case, and encode the marks after a word by
+    themselves and words as characters that stand for bytes. Where this one does,
+    Latin words go straight to its model, once for all the ways they are written.
+    """
 
     def __init__(self, tokenizer):
         super().__init__()
         self.tokenizer = tokenizer
+        self.normalized = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
+        self.special = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+        probes = [(word, marks) for word in ("The", "xQz", "\u00c9t\u00e9", "\u00e0\u00ed\u00df\u00ff") for marks in ("", ".", "),", "!?", "...", "'")]
+        self.plain_words = all(self.whole((w + m).encode()) == self.latin(w.encode()) + self.whole(m.encode()) for w, m in probes)
+
+    def whole(self, text: bytes) -> bytes:
+        return array("I", self.tokenizer.encode(text.decode(), add_special_tokens=False).ids).tobytes()
 
-    def ids(self, text: bytes) -> bytes:
-        return np.array(self.tokenizer.encode(text.decode(), add_special_tokens=False).ids, "<u4").tobytes()
+    def latin(self, word: bytes) -> bytes:
+        part = word.decode().lower().encode().decode("latin-1").translate(_BYTE_CHARACTERS)
+        return array("I", [token.id for token in self.tokenizer.model.tokenize(part)]).tobytes()
 
     def __missing__(self, word: bytes) -> bytes:
+        found = self.plain_words and _WORD_AND_MARKS.fullmatch(word)
+        if found and found[1].lower() == word:
+            value = self.latin(word)
+        elif found:
+            value = self[found[1].lower()] + (self[found[2]] if found[2] else b"")
+        elif any(s in word.decode() for s in self.special):
+            value = self.whole(word)
+        else:
+            parts = self.tokenizer.pre_tokenizer.pre_tokenize_str(self.normalized(word.decode()))
+            value = array("I", [token.id for part, _ in parts for token in self.tokenizer.model.tokenize(part)]).tobytes()
         if len(self) >= CACHED_WORDS:
             self.clear()
-        self[word] = value = self.ids(word)
+        self[word] = value
         return value
 
+    def word_by_word(self) -> bool:
+        """Whether a text's ids are those of its words between white space, one after another."""
+        text = " One  two\n3.4 \t's \u00e9\r\n, (x) ".encode()
+        return self.tokenizer.pre_tokenizer is not None and self.whole(text) == b"".join(map(self.__getitem__, text.split()))
+
 
 def _pieces(broadcast, end_id: int, longest: int):
     """Pieces of every text; ``nth`` numbers those of one length within the task."""
@@ -65,14 +92,15 @@ def _pieces(broadcast, end_id: int, longest: int):
         tokenizer = Tokenizer.from_str(broadcast.value)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        known, by_word = WordIds(tokenizer), encodes_words_apart(tokenizer)
-        end, width, seen = np.array([end_id], "<u4").tobytes(), 4 * longest, np.zeros(longest + 1, np.int64)
+        known = WordIds(tokenizer)
+        by_word = known.word_by_word()
+        end, width, seen = array("I", [end_id]).tobytes(), 4 * longest, np.zeros(longest + 1, np.int64)
         for batch in batches:
             texts = byte_texts(batch.column("text"))
             for some in portions(texts):
                 rows, pieces, ids, nth = [], [], [], []
                 for i in some:
-                    found = (b"".join(map(known.__getitem__, texts[i].split())) if by_word else known.ids(texts[i])) + end
+                    found = (b"".join(map(known.__getitem__, texts[i].split())) if by_word else known.whole(texts[i])) + end
                     for piece, at in enumerate(range(0, len(found), width)):
                         rows.append(i)
                         pieces.append(piece)
