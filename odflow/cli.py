@@ -6,6 +6,12 @@ Batch tasks write one ``results.txt`` into ``--output``:
 * ``distance``: rides and total geodesic km per pair of different located
   stations (``start,end,count,km``).
 
+Two tasks keep tables that take corrections in the folder ``--table``; a load
+changes only what it touches, and loading the same again changes nothing:
+
+* ``daily-counts``: rides per day and directed pair from newly loaded ``--hires``.
+* ``import``: typed hires from exported JSON lines (``--lines``), each hire once.
+
 Streaming tasks read new files from ``--landing`` and keep a result table in
 ``--table`` current, with progress and state in ``--checkpoint``:
 
@@ -28,10 +34,12 @@ import argparse
 
 from odflow import schemas
 from odflow.plans import jobs
+from odflow.plans.daily_counts import load_daily_pair_counts
+from odflow.plans.imports import import_hires
 from odflow.sources import tables
 from odflow.streaming import reports as streams
 
-BATCH_TASKS = ["count", "distance"]
+BATCH_TASKS = ["count", "distance", "daily-counts", "import"]
 STREAM_TASKS = ["stream-counts", "stream-distances", "stream-export"]
 
 
@@ -46,6 +54,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="odflow", description="Origin-destination reports for bike-share hires.")
     parser.add_argument("--task", choices=BATCH_TASKS + STREAM_TASKS, required=True)
     parser.add_argument("--hires", help="hire table (batch tasks)")
+    parser.add_argument("--lines", help="exported hire lines (import)")
     parser.add_argument("--stations", help="station table (distance tasks)")
     parser.add_argument("--output", help="folder that receives results.txt (batch tasks)")
     parser.add_argument("--format", default="parquet", help="Spark data source format of the inputs")
@@ -56,8 +65,8 @@ def _parser() -> argparse.ArgumentParser:
                         help="reader option of the station table (default: --option)")
     parser.add_argument("--landing", help="folder where new hire or export files land (streaming tasks)")
     parser.add_argument("--file-glob", help="only stream files whose name matches this pattern")
-    parser.add_argument("--table", help="result table folder (streaming tasks)")
-    parser.add_argument("--quarantine", help="folder for rejected export lines (stream-export)")
+    parser.add_argument("--table", help="result table folder (streaming tasks, daily-counts, import)")
+    parser.add_argument("--quarantine", help="new folder for rejected export lines (stream-export) or hires (distance)")
     parser.add_argument("--checkpoint", help="checkpoint folder of the stream")
     parser.add_argument("--max-files-per-trigger", type=int, default=1000,
                         help="bound on files per micro-batch, so a backlog is split into batches (default 1000)")
@@ -84,6 +93,10 @@ def main(argv: list[str] | None = None) -> int:
         _require(parser, args, "hires", "output")
     elif args.task == "distance":
         _require(parser, args, "hires", "stations", "output")
+    elif args.task == "daily-counts":
+        _require(parser, args, "hires", "table")
+    elif args.task == "import":
+        _require(parser, args, "lines", "table")
     elif args.task == "stream-distances":
         _require(parser, args, "landing", "stations", "table", "checkpoint")
     elif args.task == "stream-export":
@@ -100,9 +113,16 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.task == "distance":
         print(jobs.run_distance_job(
-            spark, args.hires, args.stations, args.output, args.format, options, stations_format, stations_options
+            spark, args.hires, args.stations, args.output, args.format, options, stations_format, stations_options,
+            args.quarantine,
         ))
         return 0
+    if args.task == "daily-counts":
+        load_daily_pair_counts(tables.read_hires(spark, args.hires, args.format, options), args.table)
+        return 0
+    if args.task == "import":
+        import_hires(tables.read_export_lines(spark, args.lines, args.format, options), args.table)
+        return 0
 
     trigger = {"processingTime": args.every} if args.every else None
     snapshots = (args.snapshots, args.snapshot_every) if args.snapshots else None

@@ -71,12 +71,13 @@ def json_record_array(record: Column, fields: str = schemas.EXPORT_RECORD_IDS) -
 
     The parser ignores whatever follows the first complete value. If the
     record is more than one object, or closes the array itself, the marker
-    does not come out as the second element. The result is an array of structs
+    does not come out as the second element. The marker holds a hash of the
+    record, so no record can bring its own. The result is an array of structs
     with ``fields`` (default: the two station ids), or NULL when the text is not
     valid JSON; ``fields`` must include ``record_end``. Compute it in
     a projection of its own and pass it to ``json_record_ids``.
     """
-    return F.from_json(F.concat(F.lit("["), record, F.lit(', {"record_end": true}]')), fields, STRICT_JSON)
+    return F.from_json(F.concat(F.lit("["), record, F.lit(', {"record_end": '), F.xxhash64(record), F.lit("}]")), fields, STRICT_JSON)
 
 
 def json_record_ids(record: Column, parsed: Column) -> Column:
@@ -90,7 +91,7 @@ def json_record_ids(record: Column, parsed: Column) -> Column:
     is_object = (
         record.rlike("^" + _JSON_SPACE + r"\{")
         & record.rlike(r"\}" + _JSON_SPACE + "$")
-        & F.coalesce((F.size(parsed) == 2) & F.get(parsed, F.lit(1))["record_end"].isNotNull(), F.lit(False))
+        & F.coalesce((F.size(parsed) == 2) & (json_value_as_long(F.get(parsed, F.lit(1))["record_end"]) == F.xxhash64(record)), F.lit(False))
     )
     return F.when(is_object, F.get(parsed, F.lit(0)))
 

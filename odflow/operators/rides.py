@@ -62,10 +62,10 @@ def ride_rejection_reason(hires: DataFrame) -> Column:
 def rejected_rides(hires: DataFrame) -> DataFrame:
     """Hires the distance report drops, with the first reason that applies.
 
-    Columns: rental_id, start_station_id, end_station_id, reason. Repeated
-    hires give repeated rows, so kept plus rejected equals the input.
+    Columns: rental_id (if ``hires`` has it), start_station_id, end_station_id,
+    reason; ids of a variant column become text. Repeated hires give repeated
+    rows, so kept plus rejected equals the input.
     """
-    return (
-        hires.select("rental_id", START, END, ride_rejection_reason(hires).alias("reason"))
-        .where(F.col("reason").isNotNull())
-    )
+    ids = [F.to_json(c).alias(c) if isinstance(hires.schema[c].dataType, VariantType) else F.col(c) for c in (START, END)]
+    known = ["rental_id"] if "rental_id" in hires.columns else []
+    return hires.select(*known, *ids, ride_rejection_reason(hires).alias("reason")).where(F.col("reason").isNotNull())

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from odflow.functions import parsing
 from odflow.functions.evaluation import evaluated_once
@@ -65,7 +66,9 @@ def station_lookup(
 ) -> DataFrame:
     """One location per station id: columns id, latitude, longitude.
 
-    Only rows with id, latitude and longitude all present take part. Among an
+    Only rows with id, latitude and longitude all present take part. Text
+    columns are converted by the rules of the feed; what doesn't convert counts
+    as missing. Among an
     id's rows the smallest (latitude, longitude) wins, latitude first; values
     are copied unchanged, impossible ones included.
 
@@ -74,6 +77,11 @@ def station_lookup(
     through the shuffle), so a feed with many snapshots per station still
     shuffles only one row per (task, id).
     """
+    texts = {c for c in (id_col, lat_col, lon_col) if isinstance(stations.schema[c].dataType, StringType)}
+    if texts:
+        convert = {id_col: parsing.text_to_long, lat_col: parsing.text_to_double, lon_col: parsing.text_to_double}
+        columns = [(convert[c](F.col(c)) if c in texts else F.col(c)).alias(c) for c in (id_col, lat_col, lon_col)]
+        stations = evaluated_once(stations.select(*columns))
     located = stations.where(
         F.col(id_col).isNotNull() & F.col(lat_col).isNotNull() & F.col(lon_col).isNotNull()
     )

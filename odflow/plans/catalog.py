@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from odflow import schemas, workspace
 from odflow.operators import exports, rides, stations
-from odflow.plans import duplicates, flows, imports, jobs, operations, quality, reports
+from odflow.plans import bikes, daily_counts, dated_distances, duplicates, flows, imports, jobs, operations, quality, reports
 from odflow.sources import tables
 from odflow.sources.report_file import write_single_text_file
 from odflow.streaming import reports as streams
@@ -263,7 +263,9 @@ def streaming_export_pair_counts(spark: SparkSession, data_dir: str) -> DataFram
 
 def import_hires(spark: SparkSession, data_dir: str) -> DataFrame:
     """Import the export lines into a new hire table that holds each hire once; return it."""
-    return imports.import_hires(_export(spark, data_dir), workspace.new_work_folder(spark, "import_hires"))
+    folder = workspace.new_work_folder(spark, "import_hires")
+    imports.import_hires(_export(spark, data_dir), folder)
+    return imports.imported_hires(spark, folder)
 
 
 def pair_durations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -282,11 +284,10 @@ def bike_relocations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write rides per day and directed pair as a table partitioned by day; return it."""
+    """Load the hires into a new table of rides per day and directed pair; return it."""
     folder = workspace.new_work_folder(spark, "daily_pair_counts")
-    operations.daily_pair_counts(_hires(spark, data_dir)).write.partitionBy("ride_day").parquet(folder)
-    counts = spark.read.schema("start_station_id bigint, end_station_id bigint, ride_count bigint, ride_day date").parquet(folder)
-    return counts.select("ride_day", "start_station_id", "end_station_id", "ride_count")
+    daily_counts.load_daily_pair_counts(_hires(spark, data_dir), folder)
+    return daily_counts.daily_pair_counts(spark, folder)
 
 
 def station_demand_forecast(spark: SparkSession, data_dir: str, first_day: str = "2025-12-04", days: int = 28) -> DataFrame:
@@ -295,3 +296,23 @@ def station_demand_forecast(spark: SparkSession, data_dir: str, first_day: str =
     profile = operations.departure_profile(_hires(spark, data_dir), first_day)
     profile.write.parquet(folder)
     return operations.station_demand_forecast(spark.read.schema(profile.schema).parquet(folder), first_day, days)
+
+
+def bikes_at_hire_start(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bikes that the station feed last showed when each hire began."""
+    return bikes.bikes_at_hire_start(_hires(spark, data_dir), _feed(spark, data_dir))
+
+
+def station_stock(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fewest, most and last bikes standing at each station per day, replayed from the hires."""
+    return bikes.station_stock(_hires(spark, data_dir))
+
+
+def overlapping_hires(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hires during which the same bike was also on other hires."""
+    return bikes.overlapping_hires(_hires(spark, data_dir))
+
+
+def dated_pair_distances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pair distances between the places where the stations stood on the day of each ride."""
+    return dated_distances.dated_pair_distances(_hires(spark, data_dir), _stations(spark, data_dir))

@@ -2,18 +2,21 @@
 
 A line is a hire when it is exactly one JSON object with an integer
 ``rental_id``. Other fields that don't convert become NULL and never drop the
-hire. Files may be delivered again: the line with the greatest ``line_id`` wins.
+hire. Files may be delivered again, whole or in part and in any order: the line
+with the greatest ``line_id`` wins.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from odflow import schemas
 from odflow.functions import parsing
 from odflow.functions.evaluation import evaluated_once
 from odflow.operators.exports import MALFORMED_RECORD, MISSING_ID, NON_INTEGER_ID
+from odflow.sources.keyed_tables import changes, current_rows, id_part
+from odflow.workspace import new_work_folder
 
 _UTC_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2} UTC$"
 
@@ -46,24 +49,30 @@ def classify_hire_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def import_hires(lines: DataFrame, folder: str) -> DataFrame:
-    """Write ``folder/lines`` and ``folder/hires``; return the hires.
+def import_hires(lines: DataFrame, folder: str) -> None:
+    """Bring exported ``lines`` into the tables in ``folder``, made by the first import.
 
-    ``lines`` holds every line, stored by reason, so each is parsed once; those
-    with a reason are the quarantine (:func:`quarantined_lines`). ``hires`` has
-    one row per rental_id. A run writes complete new tables and fails if
-    ``folder`` already has them, so a rerun cannot add a hire twice.
+    ``folder/hires`` holds each rental_id once (:func:`imported_hires`), and
+    ``folder/rejected`` each line that is not a hire (:func:`quarantined_lines`).
+    An import writes only the ranges of ids in which it changes something;
+    importing lines again changes nothing.
     """
     spark = lines.sparkSession
+    parsed = new_work_folder(spark, "parsed-lines")
     classified = classify_hire_lines(lines)
-    classified.write.partitionBy("reason").parquet(f"{folder}/lines")
-    typed = spark.read.schema(classified.schema).parquet(f"{folder}/lines").where("reason IS NULL")
-    latest = F.max(F.struct(*[c for c in classified.columns if c not in ("rental_id", "reason")]))
-    hires = typed.groupBy("rental_id").agg(latest.alias("hire")).select("rental_id", "hire.*").drop("line_id")
-    hires.write.parquet(f"{folder}/hires")
-    return spark.read.schema(hires.schema).parquet(f"{folder}/hires")
+    classified.write.parquet(parsed)  # so each line is parsed once
+    classified = spark.read.schema(classified.schema).parquet(parsed)
+    rejected = classified.where("reason IS NOT NULL").withColumn("part", id_part("line_id"))
+    changes(rejected, f"{folder}/rejected", schemas.REJECTED_LINES, "line_id", ["reason"]).written(f"{folder}/rejected", schemas.REJECTED_LINES, "part")
+    hires = classified.where("reason IS NULL").withColumn("part", id_part("rental_id"))
+    changes(hires, f"{folder}/hires", schemas.IMPORTED_HIRES, "rental_id", ["line_id"]).written(f"{folder}/hires", schemas.IMPORTED_HIRES, "part")
 
 
-def quarantined_lines(lines_table: DataFrame) -> DataFrame:
-    """Lines of an import that are not hires: line_id and reason."""
-    return lines_table.where("reason IS NOT NULL").select("line_id", "reason")
+def imported_hires(spark: SparkSession, folder: str) -> DataFrame:
+    """The typed hires of all imports into ``folder``, one row per rental_id."""
+    return current_rows(spark, f"{folder}/hires", schemas.IMPORTED_HIRES, "part").drop("line_id", "part")
+
+
+def quarantined_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of all imports into ``folder`` that are not hires: line_id and reason."""
+    return current_rows(spark, f"{folder}/rejected", schemas.REJECTED_LINES, "part").drop("part")

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+from odflow.operators import rides
 from odflow.plans import reports
 from odflow.sources import tables
 from odflow.sources.report_file import write_single_text_file
@@ -37,9 +38,16 @@ def run_distance_job(
     options=None,
     stations_fmt: str | None = None,
     stations_options=None,
+    quarantine: str | None = None,
 ) -> str:
-    """Write the pair-distance report to ``output_dir/results.txt``; return its path."""
+    """Write the pair-distance report to ``output_dir/results.txt``; return its path.
+
+    With ``quarantine``, the hires left out for their station ids are written
+    there as well, with a reason; the folder must be new.
+    """
     hires = tables.read_hires(spark, hires_path, fmt, options)
+    if quarantine:
+        rides.rejected_rides(hires).write.parquet(quarantine)
     station_rows = tables.read_stations(
         spark, stations_path, stations_fmt or fmt, options if stations_options is None else stations_options
     )

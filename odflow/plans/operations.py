@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from odflow.functions.utc import midnight, utc_date, utc_hour
 from odflow.operators.rides import END, START
 
 SECONDS_PER_DAY = 86_400
@@ -53,7 +54,7 @@ def late_hires(hires: DataFrame) -> DataFrame:
         .otherwise("30_days_or_more")
     )
     both = F.col(START).isNotNull() & F.col(END).isNotNull()
-    return hires.groupBy(F.to_date("loaded_at").alias("load_day"), band.alias("delay_band")).agg(
+    return hires.groupBy(utc_date("loaded_at").alias("load_day"), band.alias("delay_band")).agg(
         F.count(F.lit(1)).alias("hire_count"), F.count_if(both).alias("ride_count")
     )
 
@@ -71,23 +72,12 @@ def bike_relocations(hires: DataFrame) -> DataFrame:
     return moves.groupBy("from_station_id", "to_station_id").agg(F.count(F.lit(1)).alias("move_count"))
 
 
-def daily_pair_counts(hires: DataFrame) -> DataFrame:
-    """Rides per day and directed pair, each hire counted once by its latest copy.
-
-    Ties between copies go to the greatest start time and stations.
-    """
-    copy = F.struct("loaded_at", "start_time", START, END)
-    once = hires.groupBy("rental_id").agg(F.max(copy).alias("h")).select("h.*")
-    rides = once.where(F.col(START).isNotNull() & F.col(END).isNotNull())
-    return rides.groupBy(F.to_date("start_time").alias("ride_day"), START, END).agg(F.count(F.lit(1)).alias("ride_count"))
-
-
 def departure_profile(hires: DataFrame, before: str) -> DataFrame:
     """Departures before the day ``before`` per station, hour of day and weekday, with the first day of each."""
     return (
-        hires.where(F.col(START).isNotNull() & (F.col("start_time") < F.lit(before).cast("timestamp")))
-        .groupBy(START, F.hour("start_time").alias("hour"), F.dayofweek("start_time").alias("weekday"))
-        .agg(F.count(F.lit(1)).alias("n"), F.min(F.to_date("start_time")).alias("first_day"))
+        hires.where(F.col(START).isNotNull() & (F.col("start_time") < midnight(before)))
+        .groupBy(START, utc_hour("start_time").alias("hour"), F.dayofweek(utc_date("start_time")).alias("weekday"))
+        .agg(F.count(F.lit(1)).alias("n"), F.min(utc_date("start_time")).alias("first_day"))
     )
 
 
@@ -99,7 +89,7 @@ def station_demand_forecast(profile: DataFrame, first_day: str, days: int) -> Da
     hour is on that weekday over all stations, since a single station has too
     few departures to show it. Weekdays with little history stay near the mean.
     """
-    start, end = F.lit(first_day).cast("timestamp"), F.lit(first_day).cast("date")
+    start, end = midnight(first_day), F.lit(first_day).cast("date")
     began, all_days = profile.agg(F.min("first_day"), F.date_diff(end, F.min("first_day"))).first()
     since = F.pmod(F.col("weekday") - F.dayofweek(F.lit(began)), F.lit(7))  # days until the history's first such weekday
     usual = F.col("in_hour") * (F.floor((F.lit(all_days) - 1 - since) / 7) + 1) / F.lit(all_days)
@@ -114,7 +104,7 @@ def station_demand_forecast(profile: DataFrame, first_day: str, days: int) -> Da
     daily_mean = F.coalesce(F.try_element_at("departures", F.col("hour")), F.lit(0)) / F.lit(all_days)
     return (
         stations.select(F.col(START).alias("station_id"), "departures", F.explode(hours).alias("hour_start"))
-        .withColumns({"hour": F.hour("hour_start"), "weekday": F.dayofweek("hour_start")})
+        .withColumns({"hour": utc_hour("hour_start"), "weekday": F.dayofweek(utc_date("hour_start"))})
         .join(busier, ["hour", "weekday"], "left")
         .select("station_id", "hour_start", (daily_mean * F.coalesce("factor", F.lit(1.0))).alias("expected_departures"))
     )

@@ -92,3 +92,32 @@ PAIR_COUNTS = StructType([
 PAIR_DISTANCES = StructType(PAIR_COUNTS.fields + [StructField("total_distance", DoubleType())])
 
 REPORT_LINES = StructType([StructField("value", StringType())])
+
+# Tables that take corrections. ``part`` is the range of ids that a row belongs to.
+DAILY_PAIR_COUNTS = StructType([StructField("ride_day", DateType())] + PAIR_COUNTS.fields)
+
+LATEST_RIDES = StructType([
+    StructField("rental_id", LongType()),
+    StructField("loaded_at", TimestampType()),
+    StructField("start_time", TimestampType()),
+    StructField("start_station_id", LongType()),
+    StructField("end_station_id", LongType()),
+    StructField("part", LongType()),
+])
+
+IMPORTED_HIRES = StructType([
+    StructField("rental_id", LongType()),
+    StructField("bike_id", LongType()),
+    StructField("start_station_id", LongType()),
+    StructField("end_station_id", LongType()),
+    StructField("start_time", TimestampType()),
+    StructField("duration_s", LongType()),
+    StructField("line_id", LongType()),
+    StructField("part", LongType()),
+])
+
+REJECTED_LINES = StructType([
+    StructField("line_id", LongType()),
+    StructField("reason", StringType()),
+    StructField("part", LongType()),
+])

@@ -32,6 +32,7 @@ LINES = [
     (23, '{"start_station_id": NaN, "end_station_id": 2}', (None, None, "malformed_record")),
     (24, '{"start_station_id": 1, "end_station_id": 2,}', (None, None, "malformed_record")),
     (25, '{"start_station_id": 1, "end_station_id": 2, "Start_Station_Id": "x"}', (1, 2, None)),
+    (28, '{"start_station_id": 1, "end_station_id": 2}, {"record_end": 1}] }', (None, None, "malformed_record")),
     (27, '{"start_station_id": 1, "end_station_id": 2}]}', (None, None, "malformed_record")),
     (28, '{"start_station_id": 1, "end_station_id": 2}] [{"a": 1}', (None, None, "malformed_record")),
     (29, '{"start_station_id": 1, "end_station_id": 2}]{}', (None, None, "malformed_record")),

@@ -2,9 +2,7 @@
 
 from datetime import datetime
 
-import pytest
-
-from odflow.plans.imports import import_hires, quarantined_lines
+from odflow.plans.imports import import_hires, imported_hires, quarantined_lines
 from tests.helpers import rows
 
 LINES = "line_id long, record string"
@@ -20,24 +18,25 @@ def test_each_hire_is_imported_once_from_its_last_line(spark, tmp_path):
         (10, '{"rental_id": 9223372036854775808}'),
         (11, GOOD.replace('"rental_id": 1', '"rental_id": 4')),
     ]
-    hires = import_hires(spark.createDataFrame(data, LINES), str(tmp_path / "import"))
-    assert rows(hires) == [
+    folder = str(tmp_path / "import")
+    import_hires(spark.createDataFrame(data, LINES), folder)
+    assert rows(imported_hires(spark, folder)) == [
         (1, None, 7, None, None, None), (2, None, None, 0, None, -1), (4, 5, 2, 3, datetime(2025, 1, 2, 3, 4, 5), 60),
     ]
-    rejected = quarantined_lines(spark.read.parquet(str(tmp_path / "import" / "lines")))
-    assert rows(rejected) == [
+    assert rows(quarantined_lines(spark, folder)) == [
         (4, "non_integer_id"), (5, "missing_id"), (6, "missing_id"), (7, "malformed_record"), (8, "malformed_record"),
         (9, "malformed_record"), (10, "non_integer_id"),
     ]
 
 
-def test_an_import_never_adds_to_an_earlier_one(spark, tmp_path):
-    lines = spark.createDataFrame([(1, GOOD)], LINES)
-    import_hires(lines, str(tmp_path / "import"))
-    with pytest.raises(Exception, match="ALREADY_EXISTS"):
-        import_hires(lines, str(tmp_path / "import"))
-    assert spark.read.parquet(str(tmp_path / "import" / "hires")).count() == 1
+def test_a_repeated_import_writes_nothing(spark, tmp_path):
+    lines, folder = spark.createDataFrame([(1, GOOD), (2, "")], LINES), str(tmp_path / "import")
+    for _ in range(2):
+        import_hires(lines, folder)
+        assert imported_hires(spark, folder).count() == 1 and quarantined_lines(spark, folder).count() == 1
+    assert spark.read.parquet(f"{folder}/hires").select("run").distinct().count() == 1
 
 
 def test_no_lines_give_an_empty_table(spark, tmp_path):
-    assert import_hires(spark.createDataFrame([], LINES), str(tmp_path / "import")).count() == 0
+    import_hires(spark.createDataFrame([], LINES), str(tmp_path / "import"))
+    assert imported_hires(spark, str(tmp_path / "import")).count() == 0

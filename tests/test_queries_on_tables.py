@@ -21,6 +21,8 @@ WITH_SQL = [
     "bike_relocations",
     "daily_pair_counts",
     "import_hires",
+    "overlapping_hires",
+    "bikes_at_hire_start",
 ]
 
 

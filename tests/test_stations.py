@@ -83,3 +83,10 @@ def test_conflicting_station_ids(spark):
         (5, 1.0, 1.0), (5, 2.0, 2.0), (5, 3.0, None),
     ], STATIONS)
     assert rows(stations.conflicting_station_ids(df)) == [(1, 2, 4), (5, 2, 3)]
+
+
+def test_a_text_table_gives_the_locations_that_convert(spark):
+    # Made-up station rows read from a table of text columns.
+    texts = [("1", "51.5074", "-0.1278"), (" 2 ", "51.5155", "-0.0922"), ("invalid", "51.5074", "-0.1278"), ("3", "n/a", "0"), ("4", None, "0"), ("14.0", "1", "1")]
+    df = spark.createDataFrame(texts, "id string, latitude string, longitude string")
+    assert rows(stations.station_lookup(df)) == [(1, 51.5074, -0.1278), (2, 51.5155, -0.0922)]
