@@ -2,7 +2,7 @@
 
 ``STAGES`` lists (name, function). Each function takes the session, the
 documents its predecessor kept and the folder of tables, and returns the
-documents that go on with their columns unchanged; the last one adds the shard.
+documents that go on, with the same columns; the last one adds the shard.
 ``run`` applies them to the ``documents`` table. Every result is written to the
 session's shared folder and read again, so a lost executor costs no more than
 the running stage.
@@ -10,10 +10,13 @@ the running stage.
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from odflow.llm.decontamination import contamination
-from odflow.llm.language import identify_languages
+from odflow.llm.language import UNKNOWN, identify_languages
 from odflow.llm.mixing import mixed_texts
 from odflow.llm.near_duplicates import near_duplicates
 from odflow.llm.sharding import sharded
@@ -29,9 +32,20 @@ def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     return docs.join(broadcast_up_to(ids, BROADCAST_ROWS), "doc_id", "left_anti").select(docs.columns)
 
 
-def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in some language; those without any letter go. Without labels to learn languages from, the others stay."""
-    return _without(docs, identify_languages(docs).where("n_words = 0"))
+def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str, wanted: Collection[str] | None = None) -> DataFrame:
+    """Documents in some language, or in one of those ``wanted``; those without any letter go.
+
+    A null ``lang`` becomes the language found in the text. Without labels to
+    learn languages from, all documents with a letter stay as they are.
+    """
+    found = stored(identify_languages(docs).select("doc_id", "lang_pred", "n_words"), "languages")
+    named = F.col("lang_pred") != UNKNOWN
+    unwanted = F.lit(False) if wanted is None else named & ~F.col("lang_pred").isin(*wanted)
+    docs = _without(docs, found.where((F.col("n_words") == 0) | unwanted))
+    unlabelled = docs.where("lang IS NULL")
+    guesses = found.where(named).join(unlabelled.select("doc_id"), "doc_id", "left_semi").groupBy("doc_id").agg(F.min("lang_pred").alias("_found"))
+    filled = unlabelled.join(broadcast_up_to(stored(guesses, "guesses"), BROADCAST_ROWS), "doc_id", "left").withColumn("lang", F.col("_found"))
+    return docs.where("lang IS NOT NULL").unionByName(filled.select(docs.columns))
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from odflow.llm.words import byte_texts, portions
 
 UNKNOWN = "und"
-CACHED_WORDS = 200_000
+CACHED_WORDS = 150_000
 LONGEST_EXAMPLE = 200_000  # characters; longer texts are not used for fitting
 # Turns ASCII characters that are not letters into spaces.
 _LETTERS = bytes(b if b >= 128 or 65 <= b <= 90 or 97 <= b <= 122 else 32 for b in range(256))
@@ -76,6 +76,28 @@ def posteriors(scores: np.ndarray, starts: np.ndarray, lengths: np.ndarray, tran
     return forward / forward.sum(axis=1, keepdims=True)
 
 
+def expected_transitions(scores: np.ndarray, transitions: np.ndarray) -> np.ndarray:
+    """How often each label is expected to follow each other one, summed over texts of one length.
+
+    ``scores`` has one row per text and one column per word.
+    """
+    emit = np.exp(scores - scores.max(axis=2, keepdims=True))
+    step = np.exp(transitions - transitions.max())
+    forward = np.empty_like(emit)
+    forward[:, 0] = emit[:, 0]
+    for t in range(1, emit.shape[1]):
+        forward[:, t] = emit[:, t] * (forward[:, t - 1] @ step)
+        forward[:, t] /= forward[:, t].sum(axis=1, keepdims=True)
+    after, total = np.ones_like(emit[:, 0]), np.zeros_like(transitions, float)
+    for t in range(emit.shape[1] - 1, 0, -1):
+        onward = emit[:, t] * after
+        pairs = forward[:, t - 1, :, None] * step * onward[:, None, :]
+        total += (pairs / pairs.sum(axis=(1, 2), keepdims=True)).sum(axis=0)
+        after = onward @ step.T
+        after /= after.sum(axis=1, keepdims=True)
+    return total
+
+
 def fit_language_model(
     texts: list[bytes], labels: list[str], length: int = 48, batch: int = 64, steps: int = 250, seed: int = 3
 ) -> LanguageModel:
@@ -126,12 +148,9 @@ def fit_language_model(
         gradient = np.stack([np.bincount(flat, error[owner, k], len(weights)) for k in range(len(languages))], axis=1)
         squares += gradient**2
         weights += 0.3 * gradient / np.sqrt(squares) - 1e-4 * weights
-        # Expected transitions from the neighbours' probabilities, tied together by the current transition scores.
-        left, right = found.reshape(batch, length, -1)[:, :-1], found.reshape(batch, length, -1)[:, 1:]
-        pairs = left[..., :, None] * right[..., None, :] * np.exp(transitions)
-        pairs /= pairs.sum(axis=(2, 3), keepdims=True)
         real = wanted.reshape(batch, length, -1)
-        change = np.einsum("btk,btl->kl", real[:, :-1], real[:, 1:]) - pairs.sum(axis=(0, 1))
+        followed = np.einsum("btk,btl->kl", real[:, :-1], real[:, 1:])
+        change = followed - expected_transitions(scores.reshape(batch, length, -1), transitions)
         transition_squares += change**2
         transitions += 0.1 * change / np.sqrt(transition_squares)
     return LanguageModel(languages, rows, weights[:-1].astype(np.float32), transitions)
@@ -147,12 +166,12 @@ def word_languages(model: LanguageModel, text: str) -> list[tuple[str, str, floa
     return [(w, model.languages[p.argmax()], float(p.max())) for w, p in zip(words, found)]
 
 
-def _document_languages(words: list[list[str]], known: dict[str, np.ndarray], model: LanguageModel) -> list[tuple[str, float]]:
+def _document_languages(words: list[list[str]], known: dict[str, bytes], model: LanguageModel) -> list[tuple[str, float]]:
     lengths = np.array([len(w) for w in words])
     order = np.argsort(-lengths, kind="stable")
     lengths = lengths[order]
     starts = np.concatenate([[0], np.cumsum(lengths)])[:-1]
-    scores = np.concatenate([np.array([known[w] for w in words[i]], np.float32) for i in order])
+    scores = np.frombuffer(b"".join([known[w] for i in order for w in words[i]]), np.float32).reshape(-1, len(model.languages))
     shares = np.add.reduceat(posteriors(scores, starts, lengths, model.transitions), starts, axis=0) / lengths[:, None]
     found = [("", 0.0)] * len(words)
     for i, share in zip(order, shares):
@@ -161,11 +180,13 @@ def _document_languages(words: list[list[str]], known: dict[str, np.ndarray], mo
 
 
 class _Known(dict):
+    """Word to its scores as 32-bit floats."""
+
     def __init__(self, model: LanguageModel):
         self.model = model
 
-    def __missing__(self, word: str) -> np.ndarray:
-        self[word] = value = self.model.scores(word)
+    def __missing__(self, word: str) -> bytes:
+        self[word] = value = self.model.scores(word).astype(np.float32).tobytes()
         return value
 
 

@@ -75,9 +75,10 @@ def mixture(
     new ones are replaced. ``quality`` is a positive weight (default:
     :func:`legibility`); better documents are more often among those taken once
     more. A document gives at most ``most`` times its words (rounded up to
-    whole passes). The document at which a budget ends gives only its first
-    words, so a source meets its target to the word; rows that repeat a doc_id
-    draw one key and share that end in proportion. Keys depend on doc_id and
+    whole passes), and only whole texts. Where a budget ends, the document that
+    fills what is left of it best is taken, unless the source is nearer to its
+    target without it. Rows that repeat a doc_id
+    draw one key and are taken or left together. Keys depend on doc_id and
     ``seed`` alone: a rerun takes the same words. Null sources are one source,
     and texts without words give nothing. An empty table stays empty.
     """
@@ -107,39 +108,33 @@ def mixture(
     cut = broadcast_up_to(stored(cut, "cuts"), BROADCAST_ROWS)
     keys = measured.alias("d").join(cut.alias("c"), same("c") & (F.col("part") == F.col("cut")))
     keys = keys.groupBy("d.source", "key").agg(F.sum("size").alias("words"), F.first("rest").alias("rest"))
-    last = end(keys, "key", "rest").select(
-        "source", F.col("key").alias("last_key"), ((F.col("rest") - F.col("before")) / F.col("words")).alias("fraction")
-    )
+    last = end(keys, "key", "rest").select("source", F.col("key").alias("last_key"), (F.col("rest") - F.col("before")).alias("gap"))
     last = broadcast_up_to(stored(last, "last"), BROADCAST_ROWS)
-    plan = plan.alias("d").join(last.alias("l"), same("l"), "left").select("d.*", "last_key", "fraction")
 
-    once_more = F.when(F.col("_key") < F.col("last_key"), F.col("size")).when(
-        F.col("_key") == F.col("last_key"), F.round(F.col("size") * F.col("fraction")).cast("long")
-    )
-    taken = F.col("passes") * F.col("size") + F.coalesce(once_more, F.lit(0))
+    # Of the documents from there on, the one whose words fill the gap best comes last, if it brings the source nearer to its target.
+    later = measured.alias("d").join(last.alias("l"), same("l") & (F.col("key") >= F.col("last_key")) & (F.col("size") > 0))
+    best = F.min(F.struct(F.abs(F.col("size") - F.col("gap")), "key"))["key"].alias("final_key")
+    final = later.groupBy("d.source").agg(best, F.max("last_key").alias("last_key"), F.max("gap").alias("gap"))
+    final = broadcast_up_to(stored(final, "final"), BROADCAST_ROWS)
+    rows = measured.alias("d").join(final.alias("f"), same("f") & (F.col("key") == F.col("final_key")))
+    fill = rows.groupBy("d.source", "last_key", "final_key", "gap").agg(F.sum("size").alias("words"))
+    fill = fill.select("source", "last_key", F.when(F.abs(F.col("words") - F.col("gap")) < F.col("gap"), F.col("final_key")).alias("final_key"))
+    fill = broadcast_up_to(stored(fill, "fill"), BROADCAST_ROWS)
+    plan = plan.alias("d").join(fill.alias("l"), same("l"), "left").select("d.*", "last_key", "final_key")
+
+    once_more = (F.col("d._key") < F.col("p.last_key")) | (F.col("d._key") == F.col("p.final_key"))
+    passes = F.col("p.passes") + F.when(once_more, 1).otherwise(0)
     return (
         docs.withColumns({"size": size, "_key": key})
         .alias("d")
         .join(broadcast_up_to(plan, BROADCAST_ROWS).alias("p"), same("p"))
-        .withColumn("taken", taken.cast("long"))
-        .select("d.*", "source_size", "target", "taken")
+        .select("d.*", "p.source_size", "p.target", (passes * F.col("d.size")).cast("long").alias("taken"))
         .drop("_key")
     )
 
 
 def mixed_texts(docs: DataFrame, **settings) -> DataFrame:
-    """The mix itself: every document of ``docs`` as often as :func:`mixture` takes it.
-
-    Columns stay as they are. A copy taken in part holds the first words of
-    the text; ``n_chars``, where there is such a column, is then counted anew.
-    """
-    copies = mixture(docs.withColumn("_doc", F.struct("*")), **settings).where("taken > 0")
-    copies = copies.select("_doc", "size", "taken", F.explode(F.sequence(F.lit(1), F.ceil(F.try_divide("taken", "size")))).alias("copy"))
-    words = F.least(F.col("size"), F.col("taken") - (F.col("copy") - 1) * F.col("size")).cast("int")
-    pieces = F.regexp_extract_all("_doc.text", F.lit(r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+"), F.lit(0))
-    partial = F.array_join(F.slice(pieces, F.lit(1), words), "")
-    text = F.when(words < F.col("size"), partial).otherwise(F.col("_doc.text"))
-    whole = {"text": text} | ({"n_chars": F.length(text).cast("long")} if "n_chars" in docs.columns else {})
-    if "n_chars" in whole:
-        whole["n_chars"] = F.when(words < F.col("size"), whole["n_chars"]).otherwise(F.col("_doc.n_chars"))
-    return copies.select(*[whole.get(c, F.col("_doc")[c]).alias(c) for c in docs.columns])
+    """The mix itself: every row of ``docs`` as often as :func:`mixture` takes it, with its columns as they are."""
+    taken = mixture(docs.withColumn("_doc", F.struct("*")), **settings).where("taken > 0")
+    copies = F.array_repeat(F.lit(True), F.try_divide("taken", "size").cast("int"))
+    return taken.select("_doc", F.explode(copies)).select(*[F.col("_doc")[c].alias(c) for c in docs.columns])

@@ -12,8 +12,8 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
-CACHED_WORDS = 300_000
-BYTES_AT_ONCE = 2_000_000
+CACHED_WORDS = 200_000
+BYTES_AT_ONCE = 1_000_000
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _MIX = np.uint64(0xFF51AFD7ED558CCD)
 

@@ -1,6 +1,7 @@
 """Operators on training text against brute force, on small made-up tables with odd rows."""
 
 import hashlib
+import itertools
 import os
 import random
 import re
@@ -11,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import known_language
-from odflow.llm import language_models, sharding
+from odflow.llm import language, language_models, sharding
 from odflow.llm.components import connected_components
 from odflow.llm.decontamination import contamination, find_passages, positional_index
 from odflow.llm.language import identify_languages
@@ -116,14 +117,24 @@ def test_mixture(spark):
         want |= {s: 2.0 * sizes[s] if over else level * weight[s] for s in over or free}
         left -= sum(2 * sizes[s] for s in over)
         free = free - over if over else set()
-    for s in names:
-        assert target[s] == pytest.approx(want[s]) and abs(taken[s] - target[s]) <= (5 if s == "twin" else 1)
+    for s in names:  # only whole documents are taken, so a source misses its target by half of one at most
+        longest = 27 if s == "twin" else max(row["size"] for row in got if row.source == s)
+        assert target[s] == pytest.approx(want[s]) and abs(taken[s] - target[s]) <= longest / 2
     mix = mixed_texts(docs)
     assert mix.columns == docs.columns
-    assert sum(len((row.text or "").split()) for row in mix.collect()) == sum(taken.values())
+    times = {row.doc_id: row.taken // max(1, row["size"]) for row in got if row.taken}
+    whole = {(row.doc_id, row.text) for row in got}
+    copies = Counter((row.doc_id, row.text) for row in mix.collect())
+    assert set(copies) <= whole and {k[0]: n for k, n in copies.items() if k[0] != 900} == {k: n for k, n in times.items() if k != 900}
     assert mixture(documents(spark, [])).count() == 0
 
 
+def test_the_mix_keeps_columns_named_like_its_own(spark):
+    names = ["passes", "fraction", "last_key", "takes_last", "budget", "key", "part", "words", "rest", "_key", "weight", "copy"]
+    docs = documents(spark, [(i, f"some words {i}", "ab"[i % 2]) for i in range(20)]).withColumns({n: F.lit(5) for n in names})
+    assert mixed_texts(docs).columns == docs.columns and mixed_texts(docs).where("passes = 5 AND last_key = 5").count() > 20
+
+
 def test_shards(spark, tmp_path):
     r = random.Random(4)
     rows = [(i, "x" * r.randrange(200)) for i in range(500)] + [(7, "y" * 90)] * 200 + [(None, "z" * 50)] * 100 + [(8, "w" * 5000), (9, None)]
@@ -258,6 +269,29 @@ def test_only_texts_without_letters_leave_the_corpus_for_their_language(spark, l
     assert {d.doc_id for d in known_language(spark, documents(spark, rows), "").collect()} == {1, 2}
 
 
+def test_languages_fill_in_for_missing_labels_and_can_be_chosen(spark):
+    r = random.Random(7)
+    rows = [(i, made_up_language(r, LANGUAGES[l], 40), None, l if i % 4 else None) for i in range(200) for l in [list(LANGUAGES)[i % len(LANGUAGES)]]]
+    truth = {i: list(LANGUAGES)[i % len(LANGUAGES)] for i in range(200)}
+    kept = known_language(spark, documents(spark, rows), "").collect()
+    assert {d.doc_id: d.lang for d in kept} == truth
+    some = list(LANGUAGES)[0]
+    assert {d.doc_id for d in known_language(spark, documents(spark, rows), "", [some]).collect()} == {i for i, l in truth.items() if l == some}
+
+
+def test_expected_transitions_equal_an_enumeration():
+    random_ = np.random.default_rng(1)
+    scores, transitions = random_.normal(size=(2, 4, 3)), random_.normal(size=(3, 3))
+    want = np.zeros((3, 3))
+    for text in scores:
+        paths = list(itertools.product(range(3), repeat=4))
+        weights = np.array([np.exp(sum(text[t, k] for t, k in enumerate(p)) + sum(transitions[a, b] for a, b in zip(p, p[1:]))) for p in paths])
+        for path, weight in zip(paths, weights / weights.sum()):
+            for a, b in zip(path, path[1:]):
+                want[a, b] += weight
+    assert np.allclose(language.expected_transitions(scores, transitions), want)
+
+
 def test_network_gradients():
     random_ = np.random.default_rng(8)
     x, mask = random_.normal(size=(5, 3, 4)), np.arange(5)[:, None] < np.array([5, 2, 4])
