@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from odflow import schemas, workspace
 from odflow.operators import exports, rides, stations
-from odflow.plans import bikes, daily_counts, dated_distances, duplicates, flows, imports, jobs, operations, quality, reports
+from odflow.plans import bikes, daily_counts, dated_distances, duplicates, flows, imports, jobs, neighbours, operations, quality, reports
 from odflow.sources import tables
 from odflow.sources.report_file import write_single_text_file
 from odflow.streaming import reports as streams
@@ -316,3 +316,8 @@ def overlapping_hires(spark: SparkSession, data_dir: str) -> DataFrame:
 def dated_pair_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair distances between the places where the stations stood on the day of each ride."""
     return dated_distances.dated_pair_distances(_hires(spark, data_dir), _stations(spark, data_dir))
+
+
+def nearest_stations(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """The ``k`` nearest other stations of each station."""
+    return neighbours.nearest_stations(_stations(spark, data_dir), k)

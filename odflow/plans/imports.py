@@ -16,7 +16,7 @@ from odflow.functions import parsing
 from odflow.functions.evaluation import evaluated_once
 from odflow.operators.exports import MALFORMED_RECORD, MISSING_ID, NON_INTEGER_ID
 from odflow.sources.keyed_tables import changes, current_rows, id_part
-from odflow.workspace import new_work_folder
+from odflow.workspace import staged
 
 _UTC_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2} UTC$"
 
@@ -57,11 +57,7 @@ def import_hires(lines: DataFrame, folder: str) -> None:
     An import writes only the ranges of ids in which it changes something;
     importing lines again changes nothing.
     """
-    spark = lines.sparkSession
-    parsed = new_work_folder(spark, "parsed-lines")
-    classified = classify_hire_lines(lines)
-    classified.write.parquet(parsed)  # so each line is parsed once
-    classified = spark.read.schema(classified.schema).parquet(parsed)
+    classified = staged(classify_hire_lines(lines), "parsed-lines")  # so each line is parsed once
     rejected = classified.where("reason IS NOT NULL").withColumn("part", id_part("line_id"))
     changes(rejected, f"{folder}/rejected", schemas.REJECTED_LINES, "line_id", ["reason"]).written(f"{folder}/rejected", schemas.REJECTED_LINES, "part")
     hires = classified.where("reason IS NULL").withColumn("part", id_part("rental_id"))

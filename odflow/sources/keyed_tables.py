@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from odflow.workspace import new_work_folder
+from odflow.workspace import staged
 
 IDS_PER_PART = 10_000_000
 
@@ -85,8 +85,6 @@ def changes(load: DataFrame, folder: str, schema: StructType, key: str, order: l
     )
     latest = both.groupBy(key, part).agg(F.max("row").alias("row"), F.max(F.when(F.col("old"), F.col("row"))).alias("before"))
     latest = latest.select(key, part, "row.*", "before", (~F.col("row").eqNullSafe(F.col("before"))).alias("changed"))
-    staged = new_work_folder(spark, "changes")
-    latest.write.partitionBy(part).parquet(staged)
-    latest = spark.read.schema(latest.schema).parquet(staged)
+    latest = staged(latest, "changes")
     parts = [r[0] for r in latest.where("changed").select(part).distinct().collect()]
     return Changes(latest.where(F.col(part).isin(parts)), parts)
