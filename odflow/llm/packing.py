@@ -48,7 +48,7 @@ class WordIds(dict):
 
     def __init__(self, tokenizer):
         super().__init__()
-        self.tokenizer = tokenizer
+        self.tokenizer, self.earlier = tokenizer, {}
         self.normalized = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
         self.special = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
         probes = [(word, marks) for word in ("The", "xQz", "\u00c9t\u00e9", "\u00e0\u00ed\u00df\u00ff") for marks in ("", ".", "),", "!?", "...", "'")]
@@ -62,21 +62,24 @@ class WordIds(dict):
         return array("I", [token.id for token in self.tokenizer.model.tokenize(part)]).tobytes()
 
     def __missing__(self, word: bytes) -> bytes:
-        found = self.plain_words and _WORD_AND_MARKS.fullmatch(word)
-        if found and found[1].lower() == word:
-            value = self.latin(word)
-        elif found:
-            value = self[found[1].lower()] + (self[found[2]] if found[2] else b"")
-        elif any(s in word.decode() for s in self.special):
-            value = self.whole(word)
-        else:
-            parts = self.tokenizer.pre_tokenizer.pre_tokenize_str(self.normalized(word.decode()))
-            value = array("I", [token.id for part, _ in parts for token in self.tokenizer.model.tokenize(part)]).tobytes()
+        value = self.earlier.get(word) or self.encoded(word)
         if len(self) >= CACHED_WORDS:
+            self.earlier = dict(self)  # words in use move on from here, the others go next time
             self.clear()
         self[word] = value
         return value
 
+    def encoded(self, word: bytes) -> bytes:
+        found = self.plain_words and _WORD_AND_MARKS.fullmatch(word)
+        if found and found[1].lower() == word:
+            return self.latin(word)
+        if found:
+            return self[found[1].lower()] + (self[found[2]] if found[2] else b"")
+        if any(s in word.decode() for s in self.special):
+            return self.whole(word)
+        parts = self.tokenizer.pre_tokenizer.pre_tokenize_str(self.normalized(word.decode()))
+        return array("I", [token.id for part, _ in parts for token in self.tokenizer.model.tokenize(part)]).tobytes()
+
     def word_by_word(self) -> bool:
         """Whether a text's ids are those of its words between white space, one after another."""
         text = " One  two\n3.4 \t's \u00e9\r\n, (x) ".encode()
