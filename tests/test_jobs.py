@@ -5,8 +5,11 @@ import os
 import pytest
 
 from odflow import cli
-from odflow.plans import jobs
+from odflow.plans import catalog, jobs
+from odflow.plans.daily_counts import daily_pair_counts
+from odflow.plans.imports import imported_hires
 from odflow.sources.report_file import write_single_text_file
+from tests.helpers import rows
 
 HIRES = "rental_id long, start_station_id long, end_station_id long"
 
@@ -135,3 +138,21 @@ def test_jobs_take_reader_options_and_catalog_tables(spark, tmp_path):
     arguments = ["--task", "distance", "--hires", "some_hires", "--format", "table", "--stations", str(stations)]
     cli.main(arguments + ["--stations-format", "csv", "--stations-option", "header=true", "--stations-option", "sep=|", "--output", out])
     assert open(os.path.join(out, "results.txt")).read().split() == ["1,2,2,1.111425"]
+
+
+def test_tables_that_take_corrections_from_the_command_line(spark, data_root, tmp_path):
+    source = f"{data_root}/odd"
+    for _ in range(2):
+        assert cli.main(["--task", "import", "--lines", f"{source}/hire_export.parquet", "--table", str(tmp_path / "import")]) == 0
+    assert imported_hires(spark, str(tmp_path / "import")).count() == catalog.import_hires(spark, source).count() > 0
+    hires = spark.read.parquet(f"{source}/cycle_hire.parquet").where("rental_id % 50 = 0")
+    hires.write.parquet(str(tmp_path / "hires"))
+    assert cli.main(["--task", "daily-counts", "--hires", str(tmp_path / "hires"), "--table", str(tmp_path / "daily")]) == 0
+    assert daily_pair_counts(spark, str(tmp_path / "daily")).count() > 0
+
+
+def test_the_distance_task_keeps_unusable_hires_apart(spark, data_root, tmp_path):
+    source = f"{data_root}/sf0.001"
+    args = ["--task", "distance", "--hires", f"{source}/cycle_hire.parquet", "--stations", f"{source}/cycle_stations.parquet"]
+    assert cli.main([*args, "--output", str(tmp_path / "out"), "--quarantine", str(tmp_path / "rejected")]) == 0
+    assert rows(spark.read.parquet(str(tmp_path / "rejected"))) == rows(catalog.rejected_rides(spark, source))
