@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from odflow import schemas, workspace
 from odflow.operators import exports, rides, stations
 from odflow.plans import bikes, daily_counts, dated_distances, duplicates, flows, imports, jobs, neighbours, operations, quality, reports
+from odflow.plans import demand_periods as periods
 from odflow.sources import tables
 from odflow.sources.report_file import write_single_text_file
 from odflow.streaming import reports as streams
@@ -321,3 +322,8 @@ def dated_pair_distances(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_stations(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """The ``k`` nearest other stations of each station."""
     return neighbours.nearest_stations(_stations(spark, data_dir), k)
+
+
+def demand_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Periods of steady demand per station."""
+    return periods.demand_periods(_hires(spark, data_dir))
