@@ -1,13 +1,24 @@
 """Scoring documents by cross-entropy difference.
 
-Two models over the same vocabulary, the words and pairs of neighbouring words
-of all documents, are counted over whole tables: one on target documents, one
-on all. A document's score is its loss under the target model less that under
-the background model; the lower, the more it is like the target documents.
-
-The background's counts are scaled to the size of the target, so both models
-are smoothed alike. A document's own words are taken out of both before it is
+Two models tell how likely each word is after the word before it. They share one
+vocabulary, the words of all documents, and are counted over whole tables: one
+on target documents, one on all. A document's score is its loss under the target
+model less that under the background model; the lower, the more it is like the
+target documents.
+
+    P(word | previous) = (pair + PRIOR * P(word)) / (previous + PRIOR)
+    P(word) = (word + 1) / (all words + vocabulary)
+
+Each text ends with an empty word, which also stands before its first word. The
+background's counts are scaled to the size of the target, so both models are
+smoothed alike. A document's own words are taken out of both before it is
 scored; otherwise target documents would be likely only for being known.
+
+Most pairs of words are rare, so their counts are neither collected nor joined
+with the documents. Each document's pairs go to the place where the pairs of
+their second word meet; there they are counted and scored at once, and only sums
+come back. Frequent words and pairs would crowd such a place. They are counted
+first and broadcast.
 """
 
 from __future__ import annotations
@@ -16,92 +27,174 @@ import re
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Observation
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from odflow.llm.tables import broadcast_up_to, stored
+from odflow.llm.tables import about, broadcast_up_to, stored
 from odflow.llm.words import WordHashes, byte_texts, portions, runs_of
 
-SMOOTHING = 1.0  # occurrences added to each word and pair
+PRIOR = 5.0  # occurrences of the previous word that the word's own frequency weighs as much as
 TARGET_ROWS = 2_000_000  # ids up to which the target is broadcast
 FREQUENT = 50_000  # a word or pair is frequent from this part of all occurrences on
-GRAMS_AT_ONCE = 3_000_000
+SAMPLED = 2_000  # documents that propose frequent pairs; any others are scored like rare ones, with the same result
+COUNTED_AT_ONCE = 1_000_000
+BUCKET_BYTES = 8_000_000  # of text, whose rare pairs are scored together
 _WORDS = re.compile(rb"[0-9a-z\x80-\xff]+|[^\s0-9a-z\x80-\xff]+")  # marks are words of their own
 
 
-def grams(texts: list[bytes], hashes: WordHashes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of all words and pairs of several texts, the place of each one's text, and every text's number of words."""
-    words = [_WORDS.findall(t.lower()) for t in texts]
-    lengths = np.array([len(w) for w in words], np.int64)
-    single = hashes.of([w for some in words for w in some])
-    owner = np.repeat(np.arange(len(texts)), lengths)
-    inside = owner[1:] == owner[:-1]
-    found = np.concatenate([single, runs_of(single, 2)[inside]]).view(np.int64)
-    return found, np.concatenate([owner, owner[1:][inside]]), lengths
+def words_and_pairs(texts: list[bytes], hashes: WordHashes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of the words of several texts with the empty one at each end, of each with the word before it, and their text's place."""
+    found = [_WORDS.findall(t.lower()) for t in texts]
+    words = hashes.of([w for some in found if some for w in (*some, b"")])
+    owner = np.repeat(np.arange(len(texts)), [len(some) + bool(some) for some in found])
+    pairs = runs_of(np.concatenate([hashes.of([b""]), words]), 2)
+    return words.view(np.int64), pairs.view(np.int64), owner
+
+
+def places(known: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Where each value of ``wanted`` is in the sorted ``known``; -1 if it isn't there."""
+    if not len(known):
+        return np.full(len(wanted), -1)
+    at = np.minimum(np.searchsorted(known, wanted), len(known) - 1)
+    return np.where(known[at] == wanted, at, -1)
+
+
+def _counted(proposed=None):
+    """Counts of all words, and of all pairs or those ``proposed``."""
+
+    def run(batches):
+        hashes = WordHashes()
+        waiting: dict[bool, list] = {False: [], True: []}
+
+        def counts(is_pair):
+            grams, target = (np.concatenate(c) for c in zip(*waiting.pop(is_pair)))
+            waiting[is_pair] = []
+            grams, place = np.unique(grams, return_inverse=True)
+            columns = [np.full(len(grams), is_pair), grams, np.bincount(place, target, len(grams)).astype(np.int64), np.bincount(place, minlength=len(grams))]
+            return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["is_pair", "gram", "in_target", "in_all"])
+
+        for batch in batches:
+            texts, target = byte_texts(batch.column("text")), batch.column("is_target").to_numpy(zero_copy_only=False)
+            for some in portions(texts):
+                words, pairs, owner = words_and_pairs([texts[i] for i in some], hashes)
+                of_target = target[some][owner]
+                kept = slice(None) if proposed is None else places(proposed.value, pairs) >= 0
+                waiting[False].append((words, of_target))
+                waiting[True].append((pairs[kept], of_target[kept]))
+                for is_pair, parts in list(waiting.items()):
+                    if sum(len(grams) for grams, _ in parts) > COUNTED_AT_ONCE:
+                        yield counts(is_pair)
+        for is_pair in (False, True):
+            if waiting[is_pair]:
+                yield counts(is_pair)
+
+    return run
+
+
+class Models:
+    """Both models' frequent words and pairs, and what they need to score any other."""
+
+    def __init__(self, words: pa.Table, pairs: pa.Table, vocabulary: int, in_target: int, in_all: int):
+        self.words, self.word_counts = self._columns(words)
+        self.pairs, self.pair_counts = self._columns(pairs)
+        self.share = in_target / in_all if in_target else 1.0
+        self.totals = in_target + vocabulary, in_all * self.share + vocabulary
+
+    @staticmethod
+    def _columns(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        return table["gram"].to_numpy(), np.array([table["in_target"].to_numpy(), table["in_all"].to_numpy()])
 
+    def gains(self, n, own, is_target, pair_counts, word_counts) -> list[np.ndarray]:
+        """Under each model, the logarithms of probability that ``n`` occurrences of pairs bring a document.
 
-def _counted(batches):
-    hashes = WordHashes()
-    waiting: dict[bool, list[np.ndarray]] = {True: [], False: []}
+        ``own`` is how often the document has their second word. That word is
+        also the previous word as often as it is the second, so its share of the
+        divisor is taken here.
+        """
+        found = []
+        for pair, word, mine, scale, total in zip(pair_counts, word_counts, (is_target, 1), (1.0, self.share), self.totals):
+            pair, word = (pair - n * mine) * scale, (word - own * mine) * scale
+            found.append(n * (np.log(pair + PRIOR * (word + 1) / total) - np.log(word + PRIOR)))
+        return found
 
-    def counts(wanted):
-        found, n = np.unique(np.concatenate(waiting[wanted]), return_counts=True)
-        waiting[wanted] = []
-        return pa.RecordBatch.from_arrays([pa.array(found), pa.array(n * wanted), pa.array(n)], ["gram", "in_target", "in_all"])
 
-    for batch in batches:
-        texts, target = byte_texts(batch.column("text")), batch.column("is_target").to_numpy(zero_copy_only=False)
-        for some in portions(texts):
-            found, owner, _ = grams([texts[i] for i in some], hashes)
-            of_target = target[some][owner]
-            for wanted in (True, False):
-                waiting[wanted].append(found[of_target == wanted])
-                if sum(map(len, waiting[wanted])) > GRAMS_AT_ONCE:
-                    yield counts(wanted)
-    for wanted in (True, False):
-        if waiting[wanted]:
-            yield counts(wanted)
+def _times(keys: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """An order by owner and key, where each distinct one begins in it, and how often that occurs."""
+    order = np.lexsort((keys, owner))
+    keys, owner = keys[order], owner[order]
+    first = np.flatnonzero(np.append(True, (keys[1:] != keys[:-1]) | (owner[1:] != owner[:-1]))[: len(keys)])
+    return order, first, np.diff(np.append(first, len(keys)))
 
 
-def _gains(n, own_target, in_target, in_all, share, log=np.log):
-    """What ``n`` occurrences in one document take off its two losses, against words that no other document has."""
-    return n * log((in_target - own_target) / SMOOTHING + 1), n * log((in_all - n) * share / SMOOTHING + 1)
+LISTS = {"rows": "long", "pairs": "long", "words": "long", "n": "int", "own": "int", "target": "boolean"}
 
 
-def _looked_up(broadcast):
-    """A row for every text with its gains from frequent words and pairs, and one for each other word and pair in it."""
+def _scored_or_sent(models, buckets: int):
+    """A row for every text with its gains from frequent pairs, and one for each bucket with the texts' other pairs."""
 
     def run(batches):
-        frequent, in_target, in_all, share = broadcast.value
-        hashes = WordHashes()
+        hashes, known = WordHashes(), models.value
         for batch in batches:
             texts = byte_texts(batch.column("text"))
             rows, target = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("row", "is_target"))
             for some in portions(texts):
-                found, owner, lengths = grams([texts[i] for i in some], hashes)
-                order = np.lexsort((found, owner))
-                found, owner = found[order], owner[order]
-                first = np.flatnonzero(np.append(True, (found[1:] != found[:-1]) | (owner[1:] != owner[:-1]))[: len(found)])
-                n = np.diff(np.append(first, len(found)))
-                found, owner = found[first], owner[first]
-                at = np.minimum(np.searchsorted(frequent, found), max(0, len(frequent) - 1))
-                known = frequent[at] == found if len(frequent) else np.zeros(len(found), bool)
-                own = n * target[some][owner]
-                gains = _gains(n[known], own[known], in_target[at[known]], in_all[at[known]], share)
-                sums = [np.bincount(owner[known], g, len(some)) for g in gains]
-                rest, nothing = ~known, np.zeros(int((~known).sum()))
-                columns = [
-                    np.concatenate([rows[some], rows[some][owner[rest]]]),
-                    np.concatenate([rows[some], found[rest]]),  # a text's own row has n = 0, so it gains nothing by any gram
-                    np.concatenate([np.zeros(len(some), np.int64), n[rest]]).astype(np.int32),
-                    np.concatenate([np.zeros(len(some), np.int64), own[rest]]).astype(np.int32),
-                    np.concatenate([lengths, nothing.astype(np.int64)]),
-                    *(np.concatenate([s, nothing]) for s in sums),
-                ]
-                ids = pa.concat_arrays([batch.column("doc_id").take(pa.array(some)), pa.nulls(len(nothing), batch.column("doc_id").type)])
-                yield pa.RecordBatch.from_arrays(
-                    [ids, *map(pa.array, columns)], ["doc_id", "row", "gram", "n", "own", "n_tokens", "target_gain", "background_gain"]
-                )
+                words, pairs, owner = words_and_pairs([texts[i] for i in some], hashes)
+                lengths = np.bincount(owner, minlength=len(some))
+                order, first, n = _times(words, owner)
+                own = np.empty(len(words), np.int64)
+                own[order] = np.repeat(n, n)
+                order, first, n = _times(pairs, owner)
+                at = order[first]
+                words, pairs, owner, own = words[at], pairs[at], owner[at], own[at]
+                is_target = target[some][owner]
+                pair, word = places(known.pairs, pairs), places(known.words, words)
+                here = pair >= 0
+                gains = known.gains(n[here], own[here], is_target[here], known.pair_counts[:, pair[here]], known.word_counts[:, word[here]])
+                sums = [pa.array(np.bincount(owner[here], g, len(some)), pa.float64()) for g in gains]
+                documents = {
+                    "doc_id": batch.column("doc_id").take(pa.array(some)), "row": pa.array(rows[some]), "n_tokens": pa.array(np.maximum(lengths - 1, 0)),
+                    "target_gain": sums[0], "background_gain": sums[1], "bucket": pa.array((rows[some] % buckets).astype(np.int32)),
+                }
+                none = {c: pa.nulls(len(some), pa.list_(_ARROW[t])) for c, t in LISTS.items()}
+                yield pa.RecordBatch.from_pydict(documents | none)
+
+                bucket = np.where(word >= 0, pairs, words).view(np.uint64) % np.uint64(buckets)
+                sent = np.flatnonzero(~here)
+                sent = sent[np.argsort(bucket[sent], kind="stable")]
+                used, starts = np.unique(bucket[sent], return_index=True)
+                offsets = pa.array(np.append(starts, len(sent)).astype(np.int32))
+                values = dict(zip(LISTS, (rows[some][owner], pairs, words, n, own, is_target)))
+                lists = {c: pa.ListArray.from_arrays(offsets, pa.array(v[sent]).cast(_ARROW[LISTS[c]])) for c, v in values.items()}
+                none = {c: pa.nulls(len(used), v.type) for c, v in documents.items() if c != "bucket"}
+                yield pa.RecordBatch.from_pydict(none | {"bucket": pa.array(used.astype(np.int32))} | lists)
+
+    return run
+
+
+_ARROW = {"long": pa.int64(), "int": pa.int32(), "boolean": pa.bool_()}
+_SUMS = ["doc_id", "row", "n_tokens", "target_gain", "background_gain"]
+
+
+def _scored(models):
+    """The rows of texts as they are, and for each text with pairs in the bucket the gains from these."""
+
+    def run(bucket: pa.Table) -> pa.Table:
+        known = models.value
+        documents = bucket.filter(pc.is_valid(bucket["row"])).select(_SUMS)
+        rows, pairs, words, n, own, target = (pc.list_flatten(bucket[c]).to_numpy() for c in LISTS)
+
+        def counts(keys):
+            distinct, place = np.unique(keys, return_inverse=True)
+            return np.array([np.bincount(place, n * target, len(distinct)), np.bincount(place, n, len(distinct))])[:, place]
+
+        word_counts, frequent = counts(words), places(known.words, words)
+        word_counts[:, frequent >= 0] = known.word_counts[:, frequent[frequent >= 0]]
+        gains = known.gains(n, own, target, counts(pairs), word_counts)
+        distinct, place = np.unique(rows, return_inverse=True)
+        sums = [pa.array(np.bincount(place, g, len(distinct)), pa.float64()) for g in gains]
+        nothing = pa.nulls(len(distinct), documents.schema.field("doc_id").type)
+        return pa.concat_tables([documents, pa.table([nothing, pa.array(distinct), pa.array(np.zeros(len(distinct), np.int64)), *sums], _SUMS)])
 
     return run
 
@@ -111,37 +204,32 @@ def cross_entropy_difference(docs: DataFrame, target: DataFrame) -> DataFrame:
 
     ``target`` has the ``doc_id`` of the target documents; the background is all
     of ``docs``. Tokens are words and runs of marks, without regard to the case
-    of A-Z. Losses are means per word and pair of words, in nats. Texts that are
+    of A-Z. Losses are means per token and end of text, in nats. Texts that are
     null or have no words have no tokens and a loss and score of 0. Without
     target documents the target model is uniform.
     """
+    context = docs.sparkSession.sparkContext
     kind = docs.schema["doc_id"].dataType.simpleString()
     docs = docs.select("doc_id", F.col("text").cast("string"), F.monotonically_increasing_id().alias("row"))
     wanted = broadcast_up_to(target.select("doc_id").distinct().withColumn("found", F.lit(True)), TARGET_ROWS)
     marked = docs.join(wanted, "doc_id", "left").select("doc_id", "text", "row", F.coalesce("found", F.lit(False)).alias("is_target"))
-
-    counted = marked.select("text", "is_target").mapInArrow(_counted, "gram long, in_target long, in_all long")
-    counted = counted.groupBy("gram").agg(F.sum("in_target").alias("in_target"), F.sum("in_all").alias("in_all"))
-    totals = Observation()
-    counted = counted.observe(totals, F.count("gram").alias("grams"), F.sum("in_target").alias("in_target"), F.sum("in_all").alias("in_all"))
-    # What occurs once is known to no document but its own, where it does not count.
-    table = stored(counted.where("in_all > 1"), "word-counts")
-    size, in_target, in_all = (totals.get.get(k) or 0 for k in ("grams", "in_target", "in_all"))
-    share = in_target / in_all if in_target else 1.0
-
-    is_frequent = F.col("in_all") * FREQUENT >= in_all
-    frequent = table.where(is_frequent).orderBy("gram").toArrow()
-    shared = docs.sparkSession.sparkContext.broadcast((*(frequent.column(c).to_numpy() for c in ("gram", "in_target", "in_all")), share))
-    fields = "row long, gram long, n int, own int, n_tokens long, target_gain double, background_gain double"
-    found = marked.mapInArrow(_looked_up(shared), f"doc_id {kind}, {fields}")
-    found = found.join(table.where(~is_frequent), "gram", "left").where("n = 0 OR in_all IS NOT NULL")
-    gains = _gains(F.col("n"), F.col("own"), F.col("in_target"), F.col("in_all"), share, F.log)
-    sums = [F.sum(F.col(c) + F.when(F.col("n") > 0, g).otherwise(0.0)).alias(c) for c, g in zip(("target_gain", "background_gain"), gains)]
-    found = found.groupBy("row").agg(F.max("doc_id").alias("doc_id"), F.max("n_tokens").alias("n_tokens"), *sums)
-
-    def loss(gain: str, total: float):
-        rarest = float(np.log(total / SMOOTHING + size)) if size else 0.0
-        return F.when(F.col("n_tokens") > 0, rarest - F.col(gain) / (2 * F.col("n_tokens") - 1)).otherwise(0.0)
-
-    losses = found.select("doc_id", "n_tokens", loss("target_gain", in_target).alias("target_loss"), loss("background_gain", in_all * share).alias("background_loss"))
-    return losses.withColumn("score", F.col("target_loss") - F.col("background_loss"))
+    counted = "is_pair boolean, gram long, in_target long, in_all long"
+
+    some = about(docs, SAMPLED, "row").select("text", F.lit(False).alias("is_target")).mapInArrow(_counted(), counted)
+    some = some.where("is_pair").groupBy("gram").agg(F.sum("in_all").alias("n")).orderBy(F.desc("n"), "gram").limit(FREQUENT)
+    proposed = context.broadcast(np.sort(some.select("gram").toArrow()["gram"].to_numpy()))
+
+    table = marked.select("text", "is_target").mapInArrow(_counted(proposed), counted)
+    table = stored(table.groupBy("is_pair", "gram").agg(F.sum("in_target").alias("in_target"), F.sum("in_all").alias("in_all")), "word-counts")
+    vocabulary, in_target, in_all = (v or 0 for v in table.where("NOT is_pair").agg(F.count("*"), F.sum("in_target"), F.sum("in_all")).first())
+    frequent = table.where(F.col("in_all") * FREQUENT >= in_all).orderBy("gram")
+    models = context.broadcast(Models(frequent.where("NOT is_pair").toArrow(), frequent.where("is_pair").toArrow(), vocabulary, in_target, in_all))
+
+    buckets = (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BUCKET_BYTES + 1
+    sums = f"doc_id {kind}, row long, n_tokens long, target_gain double, background_gain double"
+    lists = ", ".join(f"{c} array<{t}>" for c, t in LISTS.items())
+    found = marked.mapInArrow(_scored_or_sent(models, buckets), f"{sums}, bucket int, {lists}").groupBy("bucket").applyInArrow(_scored(models), sums)
+    gains = [F.sum(c).alias(c) for c in ("target_gain", "background_gain")]
+    found = found.groupBy("row").agg(F.max("doc_id").alias("doc_id"), F.max("n_tokens").alias("n_tokens"), *gains)
+    losses = [F.when(F.col("n_tokens") > 0, -F.col(f"{m}_gain") / (F.col("n_tokens") + 1)).otherwise(0.0).alias(f"{m}_loss") for m in ("target", "background")]
+    return found.select("doc_id", "n_tokens", *losses).withColumn("score", F.col("target_loss") - F.col("background_loss"))

@@ -377,23 +377,33 @@ def test_cross_entropy_difference_tells_word_choice_and_phrases(spark):
     assert all(g.n_tokens == 80 for g in got.values())
 
 
-@pytest.mark.parametrize("frequent", [50_000, 1])
-def test_cross_entropy_difference_counts_all_other_documents(spark, monkeypatch, frequent):
+@pytest.mark.parametrize("frequent, bucket", [(50_000, 8_000_000), (20, 500), (1, 100)])
+def test_losses_are_those_of_words_after_their_predecessors(spark, monkeypatch, frequent, bucket):
     monkeypatch.setattr(language_models, "FREQUENT", frequent)
+    monkeypatch.setattr(language_models, "BUCKET_BYTES", bucket)
     r = random.Random(12)
     rows = [(i, " ".join(words(r, r.randrange(1, 40), 60))) for i in range(60)] + [(7, "w1 w2"), (None, "w1 w2 w1"), (70, "only here")]
     target = set(range(0, 60, 3))
-    grams = [[*(w := t.split()), *zip(w, w[1:])] for _, t in rows]
-    count = lambda some: Counter(g for (i, _), found in zip(rows, grams) if i in some or some is everything for g in found)
-    everything = frozenset()
-    in_all, in_target = count(everything), count(target)
-    size, share = sum(in_target.values()), sum(in_target.values()) / sum(in_all.values())
+    texts = [[*t.split(), ""] for _, t in rows]
+
+    def model(some):
+        """Counts of words, and of words after others, in ``some`` texts."""
+        return Counter(w for t in some for w in t), Counter(p for t in some for p in zip(["", *t], t))
+
+    in_all, in_target = model(texts), model([t for (i, _), t in zip(rows, texts) if i in target])
+    size, vocabulary = in_target[0].total(), len(in_all[0])
+
+    def loss(text, counts, own, scale):
+        word = lambda w: (counts[0][w] - own[0][w]) * scale
+        pair = lambda p: (counts[1][p] - own[1][p]) * scale
+        chance = lambda v, w: (pair((v, w)) + language_models.PRIOR * (word(w) + 1) / (size + vocabulary)) / (word(v) + language_models.PRIOR)
+        return -np.mean([np.log(chance(*p)) for p in zip(["", *text], text)])
+
     want = []
-    for (i, text), found in zip(rows, grams):
-        own = Counter(found)
-        a = np.mean([-np.log((in_target[g] - own[g] * (i in target) + 1) / (size + len(in_all))) for g in found])
-        b = np.mean([-np.log(((in_all[g] - own[g]) * share + 1) / (size + len(in_all))) for g in found])
-        want.append((-1 if i is None else i, len(text.split()), a, b, a - b))
+    for (i, _), text in zip(rows, texts):
+        own, nothing = model([text]), (Counter(), Counter())
+        a, b = loss(text, in_target, own if i in target else nothing, 1), loss(text, in_all, own, size / in_all[0].total())
+        want.append((-1 if i is None else i, len(text) - 1, a, b, a - b))
     got = cross_entropy_difference(documents(spark, rows), spark.createDataFrame([(i,) for i in target], "doc_id long"))
     got = sorted((-1 if g.doc_id is None else g.doc_id, *g[1:]) for g in got.collect())
     assert np.allclose(got, sorted(want))
