@@ -36,8 +36,8 @@ from odflow.llm.words import WordHashes, byte_texts, portions, runs_of
 
 PRIOR = 5.0  # occurrences of the previous word that the word's own frequency weighs as much as
 TARGET_ROWS = 2_000_000  # ids up to which the target is broadcast
-FREQUENT = 50_000  # a word or pair is frequent from this part of all occurrences on
-SAMPLED = 2_000  # documents that propose frequent pairs; any others are scored like rare ones, with the same result
+FREQUENT = 200_000  # a word is frequent from this part of all occurrences on; so many pairs at most are counted first
+SAMPLED = 5_000  # documents that propose these pairs; all others are scored like rare ones, with the same result
 COUNTED_AT_ONCE = 1_000_000
 BUCKET_BYTES = 8_000_000  # of text, whose rare pairs are scored together
 _WORDS = re.compile(rb"[0-9a-z\x80-\xff]+|[^\s0-9a-z\x80-\xff]+")  # marks are words of their own
@@ -127,7 +127,9 @@ def _times(keys: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     return order, first, np.diff(np.append(first, len(keys)))
 
 
-LISTS = {"rows": "long", "pairs": "long", "words": "long", "n": "int", "own": "int", "target": "boolean"}
+# What is sent of each pair: its text's row, less the smallest; the pair; the place of its second word among the frequent
+# ones or -1; its occurrences; twice those of the word, and 1 more in a target text. Words without a place follow in ``rare``.
+LISTS = {"rows": "int", "pairs": "long", "words": "int", "n": "int", "own": "int", "rare": "long"}
 
 
 def _scored_or_sent(models, buckets: int):
@@ -149,7 +151,7 @@ def _scored_or_sent(models, buckets: int):
                 words, pairs, owner, own = words[at], pairs[at], owner[at], own[at]
                 is_target = target[some][owner]
                 pair, word = places(known.pairs, pairs), places(known.words, words)
-                here = pair >= 0
+                here = (pair >= 0) & (word >= 0)
                 gains = known.gains(n[here], own[here], is_target[here], known.pair_counts[:, pair[here]], known.word_counts[:, word[here]])
                 sums = [pa.array(np.bincount(owner[here], g, len(some)), pa.float64()) for g in gains]
                 documents = {
@@ -163,16 +165,21 @@ def _scored_or_sent(models, buckets: int):
                 sent = np.flatnonzero(~here)
                 sent = sent[np.argsort(bucket[sent], kind="stable")]
                 used, starts = np.unique(bucket[sent], return_index=True)
-                offsets = pa.array(np.append(starts, len(sent)).astype(np.int32))
-                values = dict(zip(LISTS, (rows[some][owner], pairs, words, n, own, is_target)))
-                lists = {c: pa.ListArray.from_arrays(offsets, pa.array(v[sent]).cast(_ARROW[LISTS[c]])) for c, v in values.items()}
+                ends, is_rare = np.append(starts, len(sent)), word[sent] < 0
+                base = rows[some].min()
+                values = [rows[some][owner[sent]] - base, pairs[sent], word[sent], n[sent], 2 * own[sent] + is_target[sent], words[sent][is_rare]]
+                lists = {
+                    c: pa.ListArray.from_arrays(pa.array((np.append(0, np.cumsum(is_rare))[ends] if c == "rare" else ends).astype(np.int32)), pa.array(v).cast(_ARROW[t]))
+                    for (c, t), v in zip(LISTS.items(), values)
+                }
+                lists["row"] = pa.array(np.full(len(used), base))
                 none = {c: pa.nulls(len(used), v.type) for c, v in documents.items() if c != "bucket"}
                 yield pa.RecordBatch.from_pydict(none | {"bucket": pa.array(used.astype(np.int32))} | lists)
 
     return run
 
 
-_ARROW = {"long": pa.int64(), "int": pa.int32(), "boolean": pa.bool_()}
+_ARROW = {"long": pa.int64(), "int": pa.int32()}
 _SUMS = ["doc_id", "row", "n_tokens", "target_gain", "background_gain"]
 
 
@@ -181,16 +188,20 @@ def _scored(models):
 
     def run(bucket: pa.Table) -> pa.Table:
         known = models.value
-        documents = bucket.filter(pc.is_valid(bucket["row"])).select(_SUMS)
-        rows, pairs, words, n, own, target = (pc.list_flatten(bucket[c]).to_numpy() for c in LISTS)
+        is_text = pc.is_valid(bucket["n_tokens"])
+        documents, sent = bucket.filter(is_text).select(_SUMS), bucket.filter(pc.invert(is_text))
+        rows, pairs, words, n, own, rare = (pc.list_flatten(sent[c]).to_numpy() for c in LISTS)
+        rows = rows + np.repeat(sent["row"].to_numpy(), pc.list_value_length(sent["rows"]).to_numpy())
+        own, target = own >> 1, own & 1
 
-        def counts(keys):
+        def counts(keys, n, target):
             distinct, place = np.unique(keys, return_inverse=True)
             return np.array([np.bincount(place, n * target, len(distinct)), np.bincount(place, n, len(distinct))])[:, place]
 
-        word_counts, frequent = counts(words), places(known.words, words)
-        word_counts[:, frequent >= 0] = known.word_counts[:, frequent[frequent >= 0]]
-        gains = known.gains(n, own, target, counts(pairs), word_counts)
+        word_counts, is_rare = np.empty((2, len(words))), words < 0
+        word_counts[:, ~is_rare] = known.word_counts[:, words[~is_rare]]
+        word_counts[:, is_rare] = counts(rare, n[is_rare], target[is_rare])
+        gains = known.gains(n, own, target, counts(pairs, n, target), word_counts)
         distinct, place = np.unique(rows, return_inverse=True)
         sums = [pa.array(np.bincount(place, g, len(distinct)), pa.float64()) for g in gains]
         nothing = pa.nulls(len(distinct), documents.schema.field("doc_id").type)
@@ -216,14 +227,14 @@ def cross_entropy_difference(docs: DataFrame, target: DataFrame) -> DataFrame:
     counted = "is_pair boolean, gram long, in_target long, in_all long"
 
     some = about(docs, SAMPLED, "row").select("text", F.lit(False).alias("is_target")).mapInArrow(_counted(), counted)
-    some = some.where("is_pair").groupBy("gram").agg(F.sum("in_all").alias("n")).orderBy(F.desc("n"), "gram").limit(FREQUENT)
+    some = some.where("is_pair AND in_all > 1").groupBy("gram").agg(F.sum("in_all").alias("n")).orderBy(F.desc("n"), "gram").limit(FREQUENT)
     proposed = context.broadcast(np.sort(some.select("gram").toArrow()["gram"].to_numpy()))
 
     table = marked.select("text", "is_target").mapInArrow(_counted(proposed), counted)
     table = stored(table.groupBy("is_pair", "gram").agg(F.sum("in_target").alias("in_target"), F.sum("in_all").alias("in_all")), "word-counts")
     vocabulary, in_target, in_all = (v or 0 for v in table.where("NOT is_pair").agg(F.count("*"), F.sum("in_target"), F.sum("in_all")).first())
-    frequent = table.where(F.col("in_all") * FREQUENT >= in_all).orderBy("gram")
-    models = context.broadcast(Models(frequent.where("NOT is_pair").toArrow(), frequent.where("is_pair").toArrow(), vocabulary, in_target, in_all))
+    words = table.where(~F.col("is_pair") & (F.col("in_all") * FREQUENT >= in_all)).orderBy("gram").toArrow()
+    models = context.broadcast(Models(words, table.where("is_pair").orderBy("gram").toArrow(), vocabulary, in_target, in_all))
 
     buckets = (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BUCKET_BYTES + 1
     sums = f"doc_id {kind}, row long, n_tokens long, target_gain double, background_gain double"
