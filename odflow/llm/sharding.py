@@ -21,18 +21,20 @@ def _directory(open_rows: DataFrame, bits: int, limit: int) -> DataFrame:
     """Per (path, cell of ``bits`` hash bits): the least depth at which its shard fits, and that shard's bytes.
 
     A single document over the limit can't be split and fits alone. Cells that
-    don't fit at any depth have a null depth.
+    don't fit at any depth have a null depth; ``_alike`` tells whether all rows
+    of the cell have one id.
     """
-    cells = open_rows.groupBy("path", "cell").agg(F.sum("n_bytes").alias("n_bytes"), F.count("*").alias("n"))
+    one_id = F.min(F.xxhash64("id")) == F.max(F.xxhash64("id"))
+    cells = open_rows.groupBy("path", "cell").agg(F.sum("n_bytes").alias("n_bytes"), F.count("*").alias("n"), one_id.alias("_alike"))
     cells = stored(cells, "cells").withColumn("depth", F.explode(F.sequence(F.lit(0), F.lit(bits))))
     cells = cells.withColumn("prefix", F.expr(f"shiftright(cell, {bits} - depth)"))
     fits = cells.groupBy("path", "depth", "prefix").agg(F.sum("n_bytes").alias("shard_bytes"), F.sum("n").alias("n"))
     fits = fits.where((F.col("shard_bytes") <= limit) | (F.col("n") == 1)).drop("n")
     return (
         cells.join(fits, ["path", "depth", "prefix"], "left")
-        .groupBy("path", "cell")
+        .groupBy("path", "cell", "_alike")
         .agg(F.min(F.when(F.col("shard_bytes").isNotNull(), F.struct("depth", "shard_bytes"))).alias("fit"))
-        .select("path", "cell", "fit.depth", F.col("fit.shard_bytes").alias("_bytes"))
+        .select("path", "cell", "_alike", "fit.depth", F.col("fit.shard_bytes").alias("_bytes"))
     )
 
 
@@ -50,13 +52,13 @@ def sharded(docs: DataFrame, max_bytes: int = 64 << 20, n_bytes: Column | None =
     size = F.coalesce(F.octet_length("text") if n_bytes is None else n_bytes, F.lit(0)).cast("long")
     rows = docs.select(F.struct("*").alias("doc"), F.col("doc_id").alias("id"), size.alias("n_bytes"))
     rows = stored(rows.withColumn("row", F.monotonically_increasing_id()), "rows")
-    rows = rows.withColumns({"path": F.lit("h"), "shard": F.lit(None).cast("string"), "shard_bytes": F.lit(None).cast("long")})
+    rows = rows.withColumns({"path": F.lit("h"), "shard": F.lit(None).cast("string"), "shard_bytes": F.lit(None).cast("long"), "alike": F.lit(False)})
     level = 0
     while left := rows.where("path IS NOT NULL").agg(F.sum("n_bytes"), F.count("*")).first():
         if not left[1]:
             break
         bits = min(MOST_BITS, (left[0] // max_bytes).bit_length() + 3)
-        place = F.xxhash64("id", F.lit(level)) if level == 0 else F.xxhash64("row", F.lit(level))
+        place = F.when(F.col("alike"), F.xxhash64("row", F.lit(level))).otherwise(F.xxhash64("id", F.lit(level)))
         rows = rows.withColumn("cell", F.shiftrightunsigned(place, 64 - bits))
         directory = stored(_directory(rows.where("path IS NOT NULL"), bits, max_bytes), "directory")
         prefix = F.lpad(F.bin("cell"), bits, "0")
@@ -67,6 +69,7 @@ def sharded(docs: DataFrame, max_bytes: int = 64 << 20, n_bytes: Column | None =
             F.when(open_path & F.col("depth").isNull(), leads_to).alias("path"),
             F.when(open_path & F.col("depth").isNotNull(), leads_to).otherwise(F.col("shard")).alias("shard"),
             F.coalesce("shard_bytes", "_bytes").alias("shard_bytes"),
+            F.coalesce("_alike", F.lit(False)).alias("alike"),
         )
         level += 1
     kept = [F.col("doc")[c].alias(c) for c in docs.columns if c not in ("n_bytes", "shard", "shard_bytes")]

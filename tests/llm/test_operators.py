@@ -407,3 +407,15 @@ def test_losses_are_those_of_words_after_their_predecessors(spark, monkeypatch,
     got = cross_entropy_difference(documents(spark, rows), spark.createDataFrame([(i,) for i in target], "doc_id long"))
     got = sorted((-1 if g.doc_id is None else g.doc_id, *g[1:]) for g in got.collect())
     assert np.allclose(got, sorted(want))
+
+
+def test_shards_do_not_depend_on_the_order_of_rows(spark):
+    # One id has more rows than fit together; only these may change places among themselves.
+    r = random.Random(14)
+    rows = [(i, "x" * r.randrange(900)) for i in range(300)] + [(None, "y" * 400)] * 9
+    placed = []
+    for some in (rows, rows[::-1]):
+        found = sharding.sharded(documents(spark, some).coalesce(1), 1000).select("doc_id", "n_bytes", "shard", "shard_bytes").collect()
+        assert len(found) == len(rows) and all(f.shard_bytes <= 1000 for f in found)
+        placed.append({f.doc_id: f.shard for f in found if f.doc_id is not None})
+    assert placed[0] == placed[1]
