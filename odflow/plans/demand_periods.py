@@ -67,4 +67,6 @@ def demand_periods(hires: DataFrame, price: float = PRICE) -> DataFrame:
         station_id = station["station_id"].combine_chunks().take(pa.array(np.zeros(len(starts) - 1, np.int64)))
         return pa.table([station_id, *days, pa.array(np.add.reduceat(counts, starts[:-1]))], ["station_id", "first_day", "last_day", "departure_count"])
 
-    return daily.groupBy("station_id").applyInArrow(cut, "station_id long, first_day date, last_day date, departure_count long")
+    # Small in bytes but dear to cut: a fixed number of partitions keeps Spark from merging them into one task.
+    spread = daily.repartition(hires.sparkSession.sparkContext.defaultParallelism, "station_id")
+    return spread.groupBy("station_id").applyInArrow(cut, "station_id long, first_day date, last_day date, departure_count long")
