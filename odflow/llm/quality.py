@@ -2,16 +2,20 @@
 
 Every word has a sparse random index vector. A word's vector is the sum of the
 index vectors of the words around it in all documents, so words used alike have
-like vectors. Words too rare for that share the vector of their shape, such as a
-capitalised word or letters followed by marks. A document is the mean of its
-words' vectors with the share of different words. A two-layer network, fitted on
-labelled documents, turns it into a probability, and a temperature fitted on
-texts kept apart makes that probability honest.
+like vectors. Words are placed in a table of fixed size by their hash. A rare
+word may share its place, and so its vector, with others; none is left out, and
+the table stays small enough to send to every task however large the corpus is.
+The pattern of a word, such as a capital before other letters or letters
+followed by marks, has a vector too, and both are added. A document is the mean
+of its words' vectors with the share of different words. A two-layer network,
+fitted on labelled documents, turns it into a probability, and a temperature
+fitted on texts kept apart makes that probability honest.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -24,14 +28,15 @@ from odflow.llm.toxicity import labelled_ids, sigmoid
 from odflow.llm.words import WordHashes, byte_texts, portions
 
 TRAINING_DOCUMENTS = 6_000
-RARE = 5  # occurrences from which on a word has a vector of its own
+WORDS, SHAPES = 1 << 17, 1 << 12  # places for words and for their patterns
+NOTHING = WORDS + SHAPES  # the place between texts, with a vector of zeros
 DIMENSIONS = 48
 NONZERO = 4
 REACH = 2  # words to each side that count as context
 HIDDEN = 16
-SUMS_AT_ONCE = 200_000  # words whose sums a task holds
-BUCKET_BYTES = 8_000_000  # of text, whose words' sums are added up together
-PART = 11  # binary digits of the number of documents that share one lookup of vectors
+BLOCK = 2048  # places whose sums travel as one value
+GROUP = 6  # binary digits of the number of tasks whose sums are added up first
+WORDS_AT_ONCE = 100_000
 _RUNS = re.compile(rb"(.)\1+")
 _SHAPES = bytes(
     97 if 97 <= b <= 122 or b >= 128 else 65 if 65 <= b <= 90 else 48 if 48 <= b <= 57 else b for b in range(256)
@@ -40,144 +45,137 @@ _SHAPES = bytes(
 
 def shape(word: bytes) -> bytes:
     """A word's pattern: runs of capitals, other letters and digits as one character each, marks as they are."""
-    return b"\x00" + _RUNS.sub(rb"\1", word.translate(_SHAPES))[:6]
+    return _RUNS.sub(rb"\1", word.translate(_SHAPES))[:6]
 
 
-class Hashes(WordHashes):
-    """Word to the hashes of itself and of its shape."""
+class Places(WordHashes):
+    """Word to its place and its pattern's, in the lower and upper half of one number. The empty word has none."""
 
-    def __missing__(self, word: bytes) -> tuple[int, int]:
-        super().__missing__(word)
-        self[word] = value = (self[word], xxhash.xxh3_64_intdigest(shape(word)))
+    def __missing__(self, word: bytes) -> int:
+        own = super().__missing__(word) % WORDS
+        pattern = WORDS + xxhash.xxh3_64_intdigest(shape(word)) % SHAPES
+        self[word] = value = own | pattern << 32 if word else NOTHING | NOTHING << 32
         return value
 
     def of(self, words: list[bytes]) -> np.ndarray:
-        """One column per word: its own hash and its shape's."""
-        pairs = np.fromiter((h for w in words for h in self[w]), np.uint64, 2 * len(words))
-        return pairs.view(np.int64).reshape(-1, 2).T
+        """Two places in each row."""
+        return super().of(words).view(np.int32).reshape(-1, 2)
 
 
-def index_vectors(hashes: np.ndarray) -> np.ndarray:
-    """The random index vector of every hash."""
-    found, bits = np.zeros((len(hashes), DIMENSIONS), np.float32), hashes.view(np.uint64)
-    for k in range(NONZERO):
-        some = (bits >> np.uint64(16 * k)) & np.uint64(0xFFFF)
-        found[np.arange(len(found)), (some >> np.uint64(1)).astype(np.int64) % DIMENSIONS] += (some & np.uint64(1)).astype(np.float32) * 2 - 1
+def index_vectors() -> np.ndarray:
+    """The random index vector of every place."""
+    random, found = np.random.default_rng(11), np.zeros((NOTHING + 1, DIMENSIONS), np.int8)
+    for _ in range(NONZERO):
+        found[np.arange(NOTHING), random.integers(0, DIMENSIONS, NOTHING)] += random.choice(np.array([-1, 1], np.int8), NOTHING)
     return found
 
 
-def added(words: np.ndarray, counts: np.ndarray, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct words with their counts and sums added up."""
-    if not len(words):
-        return words, counts, sums
-    order = np.argsort(words, kind="stable")
-    words = words[order]
-    first = np.flatnonzero(np.append(True, words[1:] != words[:-1]))
-    return words[first], np.add.reduceat(counts[order], first), np.add.reduceat(sums[order], first, axis=0)
+def add_contexts(sums: np.ndarray, texts: list[list[bytes]], places: Places, index: np.ndarray) -> None:
+    """Adds to the sum of every word and pattern the index vectors around it, once for each occurrence."""
+    gap = [b""] * REACH
+    found = places.of([*gap, *(w for t in texts for w in (*t, *gap))])
+    for start in range(0, len(found) - 2 * REACH, WORDS_AT_ONCE):
+        part = found[start : start + WORDS_AT_ONCE + 2 * REACH]
+        vectors, middle = index[part[:, 0]] + index[part[:, 1]], part[REACH:-REACH]
+        around = sum(vectors[k : k + len(middle)] for k in range(2 * REACH + 1) if k != REACH)
+        for at in middle.T:
+            order = np.argsort(at, kind="stable")
+            at = at[order]
+            first = np.flatnonzero(np.append(True, at[1:] != at[:-1]))
+            sums[at[first]] += np.add.reduceat(around[order], first, axis=0, dtype=np.int32)
 
 
-def contexts(texts: list[list[bytes]], hashes: Hashes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Words and shapes of some texts, how often each occurs, and the sum of the index vectors around it."""
-    own, shapes = hashes.of([w for t in texts for w in t])
-    owner = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
-    words, first, place = np.unique(own, return_index=True, return_inverse=True)
-    index = index_vectors(words) + index_vectors(shapes[first])
-    around = np.zeros((len(own), DIMENSIONS), np.float32)
-    for step in range(1, REACH + 1):
-        inside = (owner[step:] == owner[:-step])[:, None]
-        around[step:] += index[place[:-step]] * inside
-        around[:-step] += index[place[step:]] * inside
-    words, counts, sums = added(own, np.ones(len(own), np.int64), around)
-    of_shapes = added(shapes[first], counts, sums)
-    return tuple(np.concatenate(pair) for pair in zip((words, counts, sums), of_shapes))
+def packed(sums: np.ndarray) -> bytes:
+    """Whole numbers with their lowest bytes first, then the next ones, so that the many zeros compress well."""
+    return ((sums << 1) ^ (sums >> 63)).reshape(-1, 1).view(np.uint8).T.tobytes()
 
 
-def _packed(vectors: np.ndarray) -> pa.Array:
-    """One binary value for each row."""
-    return pa.FixedSizeBinaryArray.from_buffers(
-        pa.binary(vectors.itemsize * DIMENSIONS), len(vectors), [None, pa.py_buffer(np.ascontiguousarray(vectors))]
-    ).cast(pa.binary())
+def unpacked(value: bytes) -> np.ndarray:
+    numbers = np.ascontiguousarray(np.frombuffer(value, np.uint8).reshape(8, -1).T).view(np.uint64)
+    return ((numbers >> np.uint64(1)).view(np.int64) ^ -(numbers & np.uint64(1)).view(np.int64)).reshape(-1, DIMENSIONS)
 
 
-def _unpacked(column: pa.ChunkedArray, kind: type) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), kind).reshape(-1, DIMENSIONS).astype(np.float32)
+def _block(block: int, value: bytes) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array([block], pa.int32()), pa.array([value], pa.binary())], ["block", "value"])
 
 
 def _summed(batches):
-    hashes, waiting = Hashes(), []
-
-    def merged():
-        return added(*(np.concatenate(c) for c in zip(*waiting)))
-
-    def rows(words, counts, sums):
-        return pa.RecordBatch.from_arrays([pa.array(words), pa.array(counts), _packed(sums)], ["word", "n", "vector"])
-
+    places, index, sums = Places(), index_vectors(), np.zeros((NOTHING + 1, DIMENSIONS), np.int64)
     for batch in batches:
         texts = byte_texts(batch.column("text"))
         for some in portions(texts):
-            waiting.append(contexts([texts[i].split() for i in some], hashes))
-            if sum(len(w) for w, _, _ in waiting) > SUMS_AT_ONCE:
-                waiting = [merged()]
-                if len(waiting[0][0]) > SUMS_AT_ONCE:
-                    yield rows(*waiting.pop())
-    if waiting:
-        yield rows(*merged())
+            add_contexts(sums, [texts[i].split() for i in some], places, index)
+    for start in range(0, NOTHING, BLOCK):
+        if (part := sums[start : min(start + BLOCK, NOTHING)]).any():
+            yield _block(start // BLOCK, packed(part))
 
 
-def _vectors(table: pa.Table) -> pa.Table:
-    words, counts, sums = added(table["word"].to_numpy(), table["n"].to_numpy(), _unpacked(table["vector"], np.float32))
-    words, sums = words[counts >= RARE], sums[counts >= RARE]
-    sums /= np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-9)
-    return pa.table({"word": words, "vector": _packed((sums + 0.5 * index_vectors(words)).astype(np.float16))})
+def _total(batches: Iterator[pa.RecordBatch]) -> tuple[int, np.ndarray]:
+    total = 0
+    for batch in batches:
+        for block, value in zip(batch.column("block").to_pylist(), batch.column("value")):
+            total = total + unpacked(value.as_py())
+    return block, total
 
 
-def word_vectors(docs: DataFrame) -> DataFrame:
-    """``(word, vector)`` for the hash of every word and shape that all texts of ``docs`` have at least ``RARE`` times."""
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    sums = docs.select("text").mapInArrow(_summed, "word long, n long, vector binary")
-    bucket = F.pmod(F.xxhash64("word"), F.lit(size // BUCKET_BYTES + 1)).alias("bucket")
-    return sums.groupBy(bucket).applyInArrow(_vectors, "word long, vector binary")
+def _added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    block, total = _total(batches)
+    yield _block(block, packed(total))
 
 
-def _needed(batches):
-    hashes = Hashes()
-    for batch in batches:
-        texts, parts = byte_texts(batch.column("text")), batch.column("part").to_numpy()
-        for part in np.unique(parts):
-            here = [texts[i] for i in np.flatnonzero(parts == part)]
-            found = [np.unique(hashes.of([w for i in some for w in here[i].split()])) for some in portions(here)]
-            words = np.unique(np.concatenate(found))
-            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(words), part)), pa.array(words)], ["part", "word"])
-
-
-def _inputs(docs: pa.Table, known: pa.Table) -> pa.Table:
-    words, first = np.unique(known["word"].to_numpy(), return_index=True)
-    vectors = np.concatenate([_unpacked(known["vector"], np.float16)[first], np.zeros((1, DIMENSIONS), np.float32)])
-    words = np.append(words, np.iinfo(np.int64).max)  # stands for all without a vector
-    texts, hashes = byte_texts(docs["text"].combine_chunks()), Hashes()
-    found = np.zeros((len(texts), DIMENSIONS + 3), np.float32)
-    for some in portions(texts):
-        for i in some:
-            if text := texts[i].split():
-                own, shapes = hashes.of(text)
-                at, other = np.searchsorted(words, own), np.searchsorted(words, shapes)
-                other[words[other] != shapes] = len(words) - 1
-                used, counts = np.unique(np.where(words[at] == own, at, other), return_counts=True)
-                pooled = counts @ vectors[used] / len(text)
-                found[i] = [*pooled, np.linalg.norm(pooled), len(set(text)) / len(text), np.log1p(len(text)) / 10]
-    return pa.table({"doc_id": docs["doc_id"], "inputs": pa.array(list(found), pa.list_(pa.float32()))})
+def _directions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    block, total = _total(batches)
+    lengths = np.linalg.norm(total.astype(np.float64), axis=1, keepdims=True)
+    yield _block(block, (total / np.maximum(lengths, 1)).astype(np.float16).tobytes())
 
 
-def document_vectors(docs: DataFrame) -> DataFrame:
-    """``(doc_id, inputs)``: mean word vector, its length, share of different words and logarithm of the number of words.
+def word_vectors(docs: DataFrame) -> np.ndarray:
+    """The vector of every place, learned from all texts of ``docs``.
 
-    All are 0 for texts without words.
+    Each task brings one sum per place, whatever it read. The sums of nearby
+    tasks are added up first, so no task has to add up those of all others.
     """
+    kind = "block int, value binary"
+    sums = docs.select("text").mapInArrow(_summed, kind).withColumn("part", F.shiftright(F.spark_partition_id(), GROUP))
+    found = sums.groupBy("block", "part").applyInArrow(_added, kind).groupBy("block").applyInArrow(_directions, kind).toArrow()
+    vectors = index_vectors().astype(np.float16) / 2
+    for block, value in zip(found["block"].to_pylist(), found["value"].to_pylist()):
+        some = np.frombuffer(value, np.float16).reshape(-1, DIMENSIONS)
+        vectors[block * BLOCK : block * BLOCK + len(some)] += some
+    return vectors
+
+
+def pooled(texts: list[list[bytes]], places: Places, vectors: np.ndarray) -> np.ndarray:
+    """Mean word vector, its length, share of different words and logarithm of the number of words; all 0 without words."""
+    found, lengths = np.zeros((len(texts), DIMENSIONS + 3), np.float32), np.array([len(t) for t in texts])
+    at, owner = places.of([w for t in texts for w in t]), np.repeat(np.arange(len(texts)), lengths)
+    for start in range(0, len(at), WORDS_AT_ONCE):
+        part, of = at[start : start + WORDS_AT_ONCE], owner[start : start + WORDS_AT_ONCE]
+        first = np.flatnonzero(np.append(True, of[1:] != of[:-1]))
+        found[of[first], :DIMENSIONS] += np.add.reduceat(vectors[part[:, 0]] + vectors[part[:, 1]], first, axis=0)
+    some = np.maximum(lengths, 1)
+    found /= some[:, None]
+    found[:, DIMENSIONS] = np.linalg.norm(found[:, :DIMENSIONS], axis=1)
+    found[:, DIMENSIONS + 1] = [len(set(t)) for t in texts] / some
+    found[:, DIMENSIONS + 2] = np.log1p(lengths) / 10
+    return found
+
+
+def document_vectors(docs: DataFrame) -> DataFrame:
+    """``(doc_id, inputs)``: what :func:`pooled` finds for every row of ``docs``."""
+    shared = docs.sparkSession.sparkContext.broadcast(word_vectors(docs))
+
+    def run(batches):
+        places, vectors = Places(), shared.value.astype(np.float32)
+        for batch in batches:
+            texts = byte_texts(batch.column("text"))
+            for some in portions(texts):
+                found = pooled([texts[i].split() for i in some], places, vectors)
+                inputs = pa.FixedSizeListArray.from_arrays(pa.array(found.ravel()), DIMENSIONS + 3).cast(pa.list_(pa.float32()))
+                yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(some)), inputs], ["doc_id", "inputs"])
+
     kind = docs.schema["doc_id"].dataType.simpleString()
-    vectors = stored(word_vectors(docs), "word-vectors")
-    docs = docs.select("doc_id", "text", F.shiftright(F.monotonically_increasing_id(), PART).alias("part"))
-    known = docs.select("part", "text").mapInArrow(_needed, "part long, word long").join(vectors, "word")
-    return docs.groupBy("part").cogroup(known.groupBy("part")).applyInArrow(_inputs, f"doc_id {kind}, inputs array<float>")
+    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, inputs array<float>")
 
 
 def fit(inputs: np.ndarray, labels: np.ndarray, steps: int = 800, seed: int = 5) -> dict:
