@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from odflow import schemas, workspace
 from odflow.operators import exports, rides, stations
-from odflow.plans import bikes, daily_counts, dated_distances, duplicates, flows, imports, jobs, neighbours, operations, quality, reports
+from odflow.plans import bikes, communities, daily_counts, dated_distances, duplicates, flows, imports, jobs, neighbours, operations, quality, reports
 from odflow.plans import demand_periods as periods
 from odflow.sources import tables
 from odflow.sources.report_file import write_single_text_file
@@ -327,3 +327,8 @@ def nearest_stations(spark: SparkSession, data_dir: str, k: int = 5) -> DataFram
 def demand_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Periods of steady demand per station."""
     return periods.demand_periods(_hires(spark, data_dir))
+
+
+def station_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of stations that each station exchanges most of its rides with."""
+    return communities.station_communities(_hires(spark, data_dir))
