@@ -3,9 +3,9 @@
 A grouping is the better, the more rides stay within its groups beyond those
 that would if riders chose their destinations by traffic alone (modularity).
 Every station starts as a group of its own. Stations then move to the group that
-raises this quality most. Many move at once as long as that helps; when it no
-longer does, only those move that don't meet in any group, so that their gains
-add up. When no station gains by moving, groups merge in the same way. The search
+raises this quality most. Many move at once as long as most of their gains
+remain, then fewer; in the end only those that don't meet in any group, so that
+their gains add up. When no station gains by moving, groups merge in the same way. The search
 ends when no move and no merger helps. Only counted pairs of stations are
 shuffled, never hires.
 """
@@ -20,6 +20,8 @@ from odflow.operators.rides import END, START, valid_rides_non_loop
 from odflow.workspace import staged
 
 LEAST_GAIN = 1e-10  # of quality, which is at most 1
+FEWEST = 2  # of so many stations that gain by moving, at most one moves at once, so that two don't just change places
+KEPT = 0.3  # part of the gains promised to single stations that must remain when they move at once
 
 
 def _links(hires: DataFrame) -> DataFrame:
@@ -98,29 +100,34 @@ def station_communities(hires: DataFrame) -> DataFrame:
     if all_ends is None:
         return groups.select("station_id", F.col("station_id").alias("community"))
     near = staged(_near(links, groups), "near-groups")
-    quality, step, failed = _quality(near, groups, all_ends), 0, 0
+    quality, step, one_in, moves, merging = _quality(near, groups, all_ends), 0, FEWEST, None, False
     while True:
         step += 1
-        moves = staged(_moves(near, groups, all_ends, str(step)), "moves")
-        if moves.isEmpty():
+        if not merging:
+            moves = moves or staged(_moves(near, groups, all_ends, str(step)), "moves")
+        left, promised = 0 if merging else moves.count(), 0.0
+        if not left:
             mergers = staged(_mergers(near, groups, all_ends), "mergers")
             if mergers.isEmpty():
-                break
-            groups = staged(_changed(groups, _apart(mergers, "source", "target"), "community", F.col("source")), "station-groups")
-            near, failed = staged(_near(links, groups), "near-groups"), 0
-            quality = _quality(near, groups, all_ends)
+                if not merging:
+                    break
+                merging = False
+                continue
+            merging = True
+            changed, one_in = _changed(groups, _apart(mergers, "source", "target"), "community", F.col("source")), FEWEST
+        elif one_in > left:
+            changed, one_in = _changed(groups, _apart(moves, "station_id"), "station_id", F.col("station_id")), one_in // 2
+        else:
+            some = moves.where(F.pmod(F.xxhash64("station_id", F.lit(step)), F.lit(one_in)) == 0)
+            promised = some.agg(F.sum("gain")).first()[0] or 1.0
+            changed = _changed(groups, some, "station_id", F.col("station_id"))
+        changed = staged(changed, "station-groups")
+        around = staged(_near(links, changed), "near-groups")
+        reached = _quality(around, changed, all_ends)
+        if promised and reached < quality + promised * KEPT:
+            one_in *= 4
             continue
-        if failed < 2:  # half of the stations at once, so that two don't just change places
-            half = moves.where(F.pmod(F.xxhash64("station_id"), F.lit(2)) == step % 2)
-            bold = staged(_changed(groups, half, "station_id", F.col("station_id")), "station-groups")
-            around = staged(_near(links, bold), "near-groups")
-            if (reached := _quality(around, bold, all_ends)) > quality + LEAST_GAIN:
-                groups, near, quality, failed = bold, around, reached, 0
-            else:
-                failed += 1
-            continue
-        groups = staged(_changed(groups, _apart(moves, "station_id"), "station_id", F.col("station_id")), "station-groups")
-        near = staged(_near(links, groups), "near-groups")
-        quality = _quality(near, groups, all_ends)
+        groups, near, quality, moves = changed, around, reached, None
+        one_in = max(FEWEST, one_in // 2) if promised else one_in
     names = groups.groupBy("community").agg(F.min("station_id").alias("name"))
     return groups.join(names, "community").select("station_id", F.col("name").alias("community"))
