@@ -16,7 +16,7 @@ from odflow.operators.rides import END, START
 from odflow.schemas import DAILY_PAIR_COUNTS, LATEST_RIDES
 from odflow.sources.keyed_tables import changes, current_rows, id_part, write_parts
 
-
+DAYS_PER_TASK = 16  # of counts; a day has one row for each pair with rides
 
 def daily_pair_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Rides per day and directed pair as the loads so far give them."""
@@ -47,5 +47,5 @@ def load_daily_pair_counts(hires: DataFrame, folder: str) -> None:
     # A day may lose its last ride. The row without rides makes it a part of this run all the same.
     empty = spark.createDataFrame([(day, None, None, 0) for day in touched], DAILY_PAIR_COUNTS)
     # The counts come first: if the run ends in between, the same load still finds its changes.
-    write_parts(counts.unionByName(empty), f"{folder}/counts", "ride_day", len(touched))
+    write_parts(counts.unionByName(empty), f"{folder}/counts", "ride_day", len(touched) // DAYS_PER_TASK + 1)
     found.written(f"{folder}/hires", LATEST_RIDES, "part")

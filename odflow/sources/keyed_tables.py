@@ -45,14 +45,16 @@ def current_rows(spark: SparkSession, folder: str, schema: StructType, part: str
     return rows.join(newest, [part, "run"]).select(schema.names)
 
 
-def write_parts(rows: DataFrame, folder: str, part: str, parts: int) -> None:
-    """Write complete new parts, ``parts`` in number, as the newest run of the table in ``folder``.
+def write_parts(rows: DataFrame, folder: str, part: str, tasks: int | None = None) -> None:
+    """Write complete new parts as the newest run of the table in ``folder``.
 
-    Each part is written by one task, so it becomes one file.
+    A small part becomes one file. Spark divides a large one among several
+    tasks, so that none has to sort more than a bounded share of it. Many small
+    parts are written faster by a given number of ``tasks``, each part by one.
     """
-    tasks = min(parts, 4 * rows.sparkSession.sparkContext.defaultParallelism)
     last = _all_runs(rows.sparkSession, folder, StructType()).agg(F.max("run")).first()[0]
-    rows.repartition(tasks, part).write.partitionBy(part).parquet(f"{folder}/run={(last or 0) + 1}")
+    dealt = rows.repartition(tasks, part) if tasks else rows.hint("rebalance", part)
+    dealt.write.partitionBy(part).parquet(f"{folder}/run={(last or 0) + 1}")
 
 
 @dataclass
@@ -64,7 +66,7 @@ class Changes:
 
     def written(self, folder: str, schema: StructType, part: str) -> None:
         if self.parts:
-            write_parts(self.rows.select(schema.names), folder, part, len(self.parts))
+            write_parts(self.rows.select(schema.names), folder, part)
 
 
 def changes(load: DataFrame, folder: str, schema: StructType, key: str, order: list[str], part: str = "part") -> Changes:

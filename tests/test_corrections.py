@@ -51,6 +51,25 @@ def test_daily_counts_do_not_depend_on_the_loads(spark, data_root, tmp_path, mon
     assert rows(daily_pair_counts(spark, folder)) == rows(daily_pair_counts(spark, whole))
 
 
+def test_a_large_part_is_written_by_several_tasks(spark, tmp_path):
+    folder, size = str(tmp_path / "counts"), "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    hires = spark.range(20_000).selectExpr(
+        "id AS rental_id", "id AS bike_id", "id % 7 AS start_station_id", "id % 5 AS end_station_id", "timestamp'2025-01-05 12:00:00' AS start_time",
+        "timestamp'2025-01-05 13:00:00' AS end_time", "3600L AS duration_s", "'' AS start_station_name", "'' AS end_station_name", "timestamp'2025-02-01 00:00:00' AS loaded_at",
+    )
+    before = spark.conf.get(size)
+    spark.conf.set(size, "20k")
+    try:
+        load_daily_pair_counts(hires, folder)
+    finally:
+        spark.conf.set(size, before)
+    table = spark.read.parquet(f"{folder}/hires")
+    assert table.select("part").distinct().count() == 1
+    assert len(table.inputFiles()) > 1
+    counts = rows(daily_pair_counts(spark, folder))
+    assert len(counts) == 35 and sum(r[-1] for r in counts) == 20_000
+
+
 def test_a_run_that_ends_before_its_last_table_is_repeated(spark, tmp_path, monkeypatch):
     folder = str(tmp_path / "counts")
     hires = spark.createDataFrame([_hire(1, 5, 7, 8, 1)], schemas.HIRES)
