@@ -19,8 +19,10 @@ from odflow.llm.tables import stored
 from odflow.llm.words import ALPHANUMERIC, WordHashes, byte_texts
 
 WINDOW = 13
-BLOCK_WORDS = 1_000_000
+BLOCK_WORDS = 250_000
 GAP = 64  # places between two documents, more than any slack
+# A block is a row of some 1.5 MB. Small row groups keep tasks from holding many of them, both in writing and in reading.
+SMALL_ROW_GROUPS = {"parquet.block.size": str(4 << 20), "parquet.page.size.row.check.min": "1", "parquet.enable.dictionary": "false"}
 PASSAGE_BYTES = 16 << 20  # of items looked up at once; every task holds some three times as much
 
 
@@ -65,7 +67,8 @@ def _indexed(batches):
 
 def positional_index(docs: DataFrame) -> DataFrame:
     """The stored index of ``docs`` (doc_id, text), one row per block of about ``BLOCK_WORDS`` words."""
-    return stored(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(_indexed, INDEX), "index")
+    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    return stored(texts.mapInArrow(_indexed, INDEX), "index", **SMALL_ROW_GROUPS)
 
 
 def passages(items: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -102,19 +105,20 @@ def places_of(lists: list[np.ndarray], slack: int) -> tuple[np.ndarray, np.ndarr
 
 def _found(searched, slack: int):
     def run(batches):
-        item_ids, words, item, first, length = searched.value
+        item_ids, words, word, item, first, length = searched.value
         for batch in batches:
-            for row in batch.to_pylist():
+            for i in range(batch.num_rows):
+                row = batch.slice(i, 1).to_pylist()[0]
                 known = np.frombuffer(row["terms"], np.uint64)
                 if not len(known) or not len(words):
                     continue
                 firsts, places = np.frombuffer(row["firsts"], np.int32), np.frombuffer(row["places"], np.int32)
                 lengths, starts = np.frombuffer(row["lengths"], np.int64), np.frombuffer(row["starts"], np.int64)
                 at = np.minimum(np.searchsorted(known, words), len(known) - 1)
-                missing = np.concatenate([[0], np.cumsum(known[at] != words)])
+                missing = np.concatenate([[0], np.cumsum((known[at] != words)[word])])
                 found = []
                 for w in np.flatnonzero(missing[first + length] == missing[first]):
-                    lists = [places[firsts[t] : firsts[t + 1]] for t in at[first[w] : first[w] + length[w]]]
+                    lists = [places[firsts[t] : firsts[t + 1]] for t in at[word[first[w] : first[w] + length[w]]]]
                     begins, exact = places_of(lists, slack)
                     inside = np.searchsorted(starts, begins, side="right") - 1
                     begins = begins - starts[inside]
@@ -147,7 +151,9 @@ def find_passages(index: DataFrame, items: DataFrame, slack: int = 0) -> DataFra
     portions, found = size // PASSAGE_BYTES + 1, None
     for portion in range(portions):
         some = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(portions)) == portion).toArrow()
-        searched = index.sparkSession.sparkContext.broadcast((some.column("item_id").to_pylist(), *passages(some)))
+        words, *windows = passages(some)
+        words, word = np.unique(words, return_inverse=True)  # each distinct word is looked up once a block
+        searched = index.sparkSession.sparkContext.broadcast((some.column("item_id").to_pylist(), words, word.astype(np.int32), *windows))
         spans = index.mapInArrow(_found(searched, slack), _SPANS)
         found = spans if found is None else found.unionByName(spans)
     return found

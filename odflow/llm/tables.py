@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from odflow.workspace import new_work_folder
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, **options: str) -> DataFrame:
     """``df`` written to a new table in the session's shared folder and read back.
 
     The table cuts the lineage, outlives lost executors, and gives Spark the
-    real size of the data when it plans the next join.
+    real size of the data when it plans the next join. ``options`` go to the writer.
     """
     path = new_work_folder(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

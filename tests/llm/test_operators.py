@@ -6,8 +6,10 @@ import os
 import random
 import re
 from collections import Counter, defaultdict
+from urllib.parse import unquote
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -185,6 +187,13 @@ def test_contamination(spark):
     assert not any(row.contaminated for row in contamination(documents(spark, rows), tests.limit(0)).collect())
 
 
+def test_the_index_of_passages_is_read_in_small_pieces(spark):
+    texts = spark.range(0, 30, 1, 1).selectExpr("id AS doc_id", "array_join(transform(sequence(1, 50000), x -> hex(hash(id, x))), ' ') AS text")
+    files = [pq.ParquetFile(f.removeprefix("file:")).metadata for f in map(unquote, positional_index(texts).inputFiles())]
+    pieces = [m.row_group(i).total_byte_size for m in files for i in range(m.num_row_groups)]
+    assert len(pieces) > 1 and max(pieces) < 12_000_000
+
+
 def test_passages_in_proximity(spark):
     item = spark.createDataFrame([(1, "a b c d e f")], "item_id long, text string")
     index = positional_index(documents(spark, [(1, "x a b c d e f"), (2, "a b c x d e f"), (3, "a b c x x x x d e f"), (4, "f e")]))
