@@ -39,7 +39,8 @@ TARGET_ROWS = 2_000_000  # ids up to which the target is broadcast
 FREQUENT = 200_000  # a word is frequent from this part of all occurrences on; so many pairs at most are counted first
 SAMPLED = 5_000  # documents that propose these pairs; all others are scored like rare ones, with the same result
 COUNTED_AT_ONCE = 1_000_000
-BUCKET_BYTES = 8_000_000  # of text, whose rare pairs are scored together
+BUCKET_BYTES = 8_000_000  # of text, whose rare pairs are sent to one place
+SCORED_AT_ONCE = 100_000  # pairs of a bucket; scoring takes some 150 bytes for each
 _WORDS = re.compile(rb"[0-9a-z\x80-\xff]+|[^\s0-9a-z\x80-\xff]+")  # marks are words of their own
 
 
@@ -188,24 +189,32 @@ def _scored(models):
 
     def run(bucket: pa.Table) -> pa.Table:
         known = models.value
-        is_text = pc.is_valid(bucket["n_tokens"])
-        documents, sent = bucket.filter(is_text).select(_SUMS), bucket.filter(pc.invert(is_text))
-        rows, pairs, words, n, own, rare = (pc.list_flatten(sent[c]).to_numpy() for c in LISTS)
-        rows = rows + np.repeat(sent["row"].to_numpy(), pc.list_value_length(sent["rows"]).to_numpy())
-        own, target = own >> 1, own & 1
+        documents = bucket.filter(pc.is_valid(bucket["n_tokens"])).select(_SUMS)
+        rows, pairs, words, n, own, rare = (pc.list_flatten(bucket[c]).to_numpy() for c in LISTS)
+        rows = rows + np.repeat(bucket["row"].to_numpy(), pc.list_value_length(bucket["rows"]).fill_null(0).to_numpy())
+        distinct = np.unique(rows)
+        sums = np.zeros((2, len(distinct)))
 
         def counts(keys, n, target):
             distinct, place = np.unique(keys, return_inverse=True)
             return np.array([np.bincount(place, n * target, len(distinct)), np.bincount(place, n, len(distinct))])[:, place]
 
-        word_counts, is_rare = np.empty((2, len(words))), words < 0
-        word_counts[:, ~is_rare] = known.word_counts[:, words[~is_rare]]
-        word_counts[:, is_rare] = counts(rare, n[is_rare], target[is_rare])
-        gains = known.gains(n, own, target, counts(pairs, n, target), word_counts)
-        distinct, place = np.unique(rows, return_inverse=True)
-        sums = [pa.array(np.bincount(place, g, len(distinct)), pa.float64()) for g in gains]
+        # All pairs that are counted together have the same key, so each portion of the keys can be scored by itself.
+        keys = pairs.copy()
+        keys[words < 0] = rare
+        portions = len(keys) // SCORED_AT_ONCE + 1
+        portion = ((keys.view(np.uint64) >> np.uint64(32)) % np.uint64(portions)).astype(np.int32)
+        for i in range(portions):
+            at = np.flatnonzero(portion == i)
+            word, times, mine, target = words[at], n[at], own[at] >> 1, own[at] & 1
+            word_counts, is_rare = np.empty((2, len(at))), word < 0
+            word_counts[:, ~is_rare] = known.word_counts[:, word[~is_rare]]
+            word_counts[:, is_rare] = counts(keys[at][is_rare], times[is_rare], target[is_rare])
+            place = np.searchsorted(distinct, rows[at])
+            for total, gain in zip(sums, known.gains(times, mine, target, counts(pairs[at], times, target), word_counts)):
+                total += np.bincount(place, gain, len(distinct))
         nothing = pa.nulls(len(distinct), documents.schema.field("doc_id").type)
-        return pa.concat_tables([documents, pa.table([nothing, pa.array(distinct), pa.array(np.zeros(len(distinct), np.int64)), *sums], _SUMS)])
+        return pa.concat_tables([documents, pa.table([nothing, pa.array(distinct), pa.array(np.zeros(len(distinct), np.int64)), *map(pa.array, sums)], _SUMS)])
 
     return run
 

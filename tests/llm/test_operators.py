@@ -5,10 +5,13 @@ import itertools
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
+from types import SimpleNamespace
 from urllib.parse import unquote
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -374,6 +377,30 @@ def test_cross_entropy_difference(spark):
     assert cross_entropy_difference(documents(spark, []), target).count() == 0
 
 
+def test_scoring_a_bucket_takes_little_memory_beyond_its_pairs(monkeypatch):
+    n, random = 1_000_000, np.random.default_rng(1)
+    keys = random.integers(-(1 << 62), 1 << 62, n)
+    lists = {"rows": np.arange(n) % 5000, "pairs": keys, "words": np.full(n, -1), "n": np.ones(n), "own": np.full(n, 2), "rare": keys}
+    types = {"int": pa.int32(), "long": pa.int64()}
+    columns = {c: pa.ListArray.from_arrays(pa.array([0, n], pa.int32()), pa.array(lists[c]).cast(types[t])) for c, t in language_models.LISTS.items()}
+    nothing = {"doc_id": pa.nulls(1, pa.int64()), "row": pa.array([7]), "n_tokens": pa.nulls(1, pa.int64())}
+    nothing |= {c: pa.nulls(1, pa.float64()) for c in ("target_gain", "background_gain")}
+    none = pa.table({c: pa.array([], pa.int64()) for c in ("gram", "in_target", "in_all")})
+    models = SimpleNamespace(value=language_models.Models(none, none, n, 0, n))
+    tracemalloc.start()
+    try:
+        found = language_models._scored(models)(pa.table(nothing | columns))
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert sorted(found["row"].to_pylist()) == list(range(7, 5007))
+    assert most < 80 * n
+    monkeypatch.setattr(language_models, "SCORED_AT_ONCE", 2 * n)
+    whole = language_models._scored(models)(pa.table(nothing | columns))
+    for c in ("target_gain", "background_gain"):
+        assert np.allclose(found[c].to_numpy(), whole[c].to_numpy())
+
+
 def test_cross_entropy_difference_tells_word_choice_and_phrases(spark):
     # Made-up texts of the same letters: target texts differ in the order of words within pairs only.
     r = random.Random(11)
