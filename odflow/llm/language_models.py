@@ -14,207 +14,186 @@ background's counts are scaled to the size of the target, so both models are
 smoothed alike. A document's own words are taken out of both before it is
 scored; otherwise target documents would be likely only for being known.
 
-Most pairs of words are rare, so their counts are neither collected nor joined
-with the documents. Each document's pairs go to the place where the pairs of
-their second word meet; there they are counted and scored at once, and only sums
-come back. Frequent words and pairs would crowd such a place. They are counted
-first and broadcast.
+Most pairs of words are rare, so there are nearly as many as there is text, too
+many to broadcast. Documents are scored in blocks. Each block asks once for every
+word and pair in it, however many of its documents have them. The places where
+the same words and pairs of all blocks meet answer with their counts alone, in
+the order of the question. So what is sent grows with the text, not with the
+number of places that a document's words are spread over.
 """
 
 from __future__ import annotations
 
-import re
-
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from odflow.llm.tables import about, broadcast_up_to, stored
-from odflow.llm.words import WordHashes, byte_texts, portions, runs_of
+from odflow.llm.tables import broadcast_up_to
+from odflow.llm.words import byte_texts, portions, runs_of
 
 PRIOR = 5.0  # occurrences of the previous word that the word's own frequency weighs as much as
 TARGET_ROWS = 2_000_000  # ids up to which the target is broadcast
-FREQUENT = 200_000  # a word is frequent from this part of all occurrences on; so many pairs at most are counted first
-SAMPLED = 5_000  # documents that propose these pairs; all others are scored like rare ones, with the same result
-COUNTED_AT_ONCE = 1_000_000
-BUCKET_BYTES = 8_000_000  # of text, whose rare pairs are sent to one place
-SCORED_AT_ONCE = 100_000  # pairs of a bucket; scoring takes some 150 bytes for each
-_WORDS = re.compile(rb"[0-9a-z\x80-\xff]+|[^\s0-9a-z\x80-\xff]+")  # marks are words of their own
-
-
-def words_and_pairs(texts: list[bytes], hashes: WordHashes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of the words of several texts with the empty one at each end, of each with the word before it, and their text's place."""
-    found = [_WORDS.findall(t.lower()) for t in texts]
-    words = hashes.of([w for some in found if some for w in (*some, b"")])
-    owner = np.repeat(np.arange(len(texts)), [len(some) + bool(some) for some in found])
-    pairs = runs_of(np.concatenate([hashes.of([b""]), words]), 2)
-    return words.view(np.int64), pairs.view(np.int64), owner
-
-
-def places(known: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """Where each value of ``wanted`` is in the sorted ``known``; -1 if it isn't there."""
-    if not len(known):
-        return np.full(len(wanted), -1)
-    at = np.minimum(np.searchsorted(known, wanted), len(known) - 1)
-    return np.where(known[at] == wanted, at, -1)
-
-
-def _counted(proposed=None):
-    """Counts of all words, and of all pairs or those ``proposed``."""
-
-    def run(batches):
-        hashes = WordHashes()
-        waiting: dict[bool, list] = {False: [], True: []}
-
-        def counts(is_pair):
-            grams, target = (np.concatenate(c) for c in zip(*waiting.pop(is_pair)))
-            waiting[is_pair] = []
-            grams, place = np.unique(grams, return_inverse=True)
-            columns = [np.full(len(grams), is_pair), grams, np.bincount(place, target, len(grams)).astype(np.int64), np.bincount(place, minlength=len(grams))]
-            return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["is_pair", "gram", "in_target", "in_all"])
-
-        for batch in batches:
-            texts, target = byte_texts(batch.column("text")), batch.column("is_target").to_numpy(zero_copy_only=False)
-            for some in portions(texts):
-                words, pairs, owner = words_and_pairs([texts[i] for i in some], hashes)
-                of_target = target[some][owner]
-                kept = slice(None) if proposed is None else places(proposed.value, pairs) >= 0
-                waiting[False].append((words, of_target))
-                waiting[True].append((pairs[kept], of_target[kept]))
-                for is_pair, parts in list(waiting.items()):
-                    if sum(len(grams) for grams, _ in parts) > COUNTED_AT_ONCE:
-                        yield counts(is_pair)
-        for is_pair in (False, True):
-            if waiting[is_pair]:
-                yield counts(is_pair)
+COUNTED_AT_ONCE = 1_000_000  # words of a task, before they are sent as counts
+BLOCK_BYTES = 5_000_000  # of text that is scored together
+SCORED_AT_ONCE = 250_000  # bytes of a block's text; scoring takes some thirty times as much
+BUCKET_BYTES = 8_000_000  # of text, whose words and pairs are counted in one place
 
-    return run
+# Words are runs of letters, digits and other than ASCII characters; runs of marks are words of their own.
+_LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
+_KIND = np.array([0 if chr(b) in " \t\n\r\f\v" else 1 if b > 127 or chr(b).isalnum() else 2 for b in range(256)], np.uint8)
+_CODES = np.random.default_rng(1).integers(1, 1 << 64, 256, np.uint64)[_LOWER]
+_STEP = np.uint64(0x9E3779B97F4A7C15)
+_EMPTY = np.zeros(1, np.uint64)
+_IS_PAIR = np.uint64(1)
 
 
-class Models:
-    """Both models' frequent words and pairs, and what they need to score any other."""
-
-    def __init__(self, words: pa.Table, pairs: pa.Table, vocabulary: int, in_target: int, in_all: int):
-        self.words, self.word_counts = self._columns(words)
-        self.pairs, self.pair_counts = self._columns(pairs)
-        self.share = in_target / in_all if in_target else 1.0
-        self.totals = in_target + vocabulary, in_all * self.share + vocabulary
-
-    @staticmethod
-    def _columns(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        return table["gram"].to_numpy(), np.array([table["in_target"].to_numpy(), table["in_all"].to_numpy()])
-
-    def gains(self, n, own, is_target, pair_counts, word_counts) -> list[np.ndarray]:
-        """Under each model, the logarithms of probability that ``n`` occurrences of pairs bring a document.
-
-        ``own`` is how often the document has their second word. That word is
-        also the previous word as often as it is the second, so its share of the
-        divisor is taken here.
-        """
-        found = []
-        for pair, word, mine, scale, total in zip(pair_counts, word_counts, (is_target, 1), (1.0, self.share), self.totals):
-            pair, word = (pair - n * mine) * scale, (word - own * mine) * scale
-            found.append(n * (np.log(pair + PRIOR * (word + 1) / total) - np.log(word + PRIOR)))
-        return found
-
-
-def _times(keys: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """An order by owner and key, where each distinct one begins in it, and how often that occurs."""
-    order = np.lexsort((keys, owner))
-    keys, owner = keys[order], owner[order]
-    first = np.flatnonzero(np.append(True, (keys[1:] != keys[:-1]) | (owner[1:] != owner[:-1]))[: len(keys)])
-    return order, first, np.diff(np.append(first, len(keys)))
-
-
-# What is sent of each pair: its text's row, less the smallest; the pair; the place of its second word among the frequent
-# ones or -1; its occurrences; twice those of the word, and 1 more in a target text. Words without a place follow in ``rare``.
-LISTS = {"rows": "int", "pairs": "long", "words": "int", "n": "int", "own": "int", "rare": "long"}
-
-
-def _scored_or_sent(models, buckets: int):
-    """A row for every text with its gains from frequent pairs, and one for each bucket with the texts' other pairs."""
-
-    def run(batches):
-        hashes, known = WordHashes(), models.value
-        for batch in batches:
-            texts = byte_texts(batch.column("text"))
-            rows, target = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("row", "is_target"))
-            for some in portions(texts):
-                words, pairs, owner = words_and_pairs([texts[i] for i in some], hashes)
-                lengths = np.bincount(owner, minlength=len(some))
-                order, first, n = _times(words, owner)
-                own = np.empty(len(words), np.int64)
-                own[order] = np.repeat(n, n)
-                order, first, n = _times(pairs, owner)
-                at = order[first]
-                words, pairs, owner, own = words[at], pairs[at], owner[at], own[at]
-                is_target = target[some][owner]
-                pair, word = places(known.pairs, pairs), places(known.words, words)
-                here = (pair >= 0) & (word >= 0)
-                gains = known.gains(n[here], own[here], is_target[here], known.pair_counts[:, pair[here]], known.word_counts[:, word[here]])
-                sums = [pa.array(np.bincount(owner[here], g, len(some)), pa.float64()) for g in gains]
-                documents = {
-                    "doc_id": batch.column("doc_id").take(pa.array(some)), "row": pa.array(rows[some]), "n_tokens": pa.array(np.maximum(lengths - 1, 0)),
-                    "target_gain": sums[0], "background_gain": sums[1], "bucket": pa.array((rows[some] % buckets).astype(np.int32)),
-                }
-                none = {c: pa.nulls(len(some), pa.list_(_ARROW[t])) for c, t in LISTS.items()}
-                yield pa.RecordBatch.from_pydict(documents | none)
-
-                bucket = np.where(word >= 0, pairs, words).view(np.uint64) % np.uint64(buckets)
-                sent = np.flatnonzero(~here)
-                sent = sent[np.argsort(bucket[sent], kind="stable")]
-                used, starts = np.unique(bucket[sent], return_index=True)
-                ends, is_rare = np.append(starts, len(sent)), word[sent] < 0
-                base = rows[some].min()
-                values = [rows[some][owner[sent]] - base, pairs[sent], word[sent], n[sent], 2 * own[sent] + is_target[sent], words[sent][is_rare]]
-                lists = {
-                    c: pa.ListArray.from_arrays(pa.array((np.append(0, np.cumsum(is_rare))[ends] if c == "rare" else ends).astype(np.int32)), pa.array(v).cast(_ARROW[t]))
-                    for (c, t), v in zip(LISTS.items(), values)
-                }
-                lists["row"] = pa.array(np.full(len(used), base))
-                none = {c: pa.nulls(len(used), v.type) for c, v in documents.items() if c != "bucket"}
-                yield pa.RecordBatch.from_pydict(none | {"bucket": pa.array(used.astype(np.int32))} | lists)
+def words_and_pairs(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of the words of several texts with the empty one at each end, of each with the word before it, and their text's place.
+
+    Hashes of words are even, those of pairs odd.
+    """
+    data = np.frombuffer(b"\n".join([*texts, b""]), np.uint8)
+    kind = _KIND[data]
+    starts = np.flatnonzero(np.append(True, kind[1:] != kind[:-1])[: len(data)])
+    lengths = np.diff(np.append(starts, len(data)))
+    is_word = kind[starts] > 0
+    # A word's hash mixes the sum of its bytes' codes, each times a power that stands for the byte's place.
+    powers = np.cumprod(np.full(lengths[is_word].max(initial=1), _STEP))
+    in_run = np.arange(len(data)) - np.repeat(starts, lengths)
+    codes = _CODES[data] * powers[np.minimum(in_run, len(powers) - 1)]
+    words = runs_of(np.add.reduceat(codes, starts)[is_word], 1) if len(starts) else _EMPTY[:0]
+
+    ends = np.cumsum([len(t) + 1 for t in texts])
+    n = np.bincount(np.searchsorted(ends, starts[is_word], "right"), minlength=len(texts))
+    words = np.insert(words, np.cumsum(n)[n > 0], _EMPTY[0])
+    pairs = runs_of(np.concatenate([_EMPTY, words]), 2)
+    return words & ~_IS_PAIR, pairs | _IS_PAIR, np.repeat(np.arange(len(texts)), n + (n > 0))
+
+
+def _counted(grams: np.ndarray, is_target: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct ones of ``grams`` in order, how many of each are of target texts, and how many there are."""
+    of_target, n = np.unique(grams[is_target], return_counts=True)
+    grams, in_all = np.unique(grams, return_counts=True)
+    in_target = np.zeros(len(grams), np.int64)
+    in_target[np.searchsorted(grams, of_target)] = n
+    return grams, in_target, in_all
+
+
+def _word_counts(batches):
+    """Counts of the words of target texts and of all."""
+    waiting = []
+
+    def counts():
+        words, in_target, in_all = _counted(*map(np.concatenate, zip(*waiting)))
+        waiting.clear()
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in (words.view(np.int64), in_target, in_all)], ["word", "in_target", "in_all"])
+
+    for batch in batches:
+        texts, target = byte_texts(batch.column("text")), batch.column("is_target").to_numpy(zero_copy_only=False)
+        for some in portions(texts):
+            words, _, owner = words_and_pairs([texts[i] for i in some])
+            waiting.append((words, target[some][owner]))
+            if sum(len(w) for w, _ in waiting) > COUNTED_AT_ONCE:
+                yield counts()
+    if waiting:
+        yield counts()
+
+
+def _read(block: pa.Table) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The words and pairs of portions of a block's texts, as ``words_and_pairs`` gives them."""
+    texts, found = byte_texts(block["text"].combine_chunks()), []
+    for some in portions(texts, SCORED_AT_ONCE):
+        words, pairs, owner = words_and_pairs([texts[i] for i in some])
+        found.append((words, pairs, np.array(some)[owner]))
+    return found
+
+
+def packed(values: np.ndarray) -> bytes:
+    """Numbers in as many bytes as the largest needs, led by how many these are: all first bytes, then all second ones, which compresses better."""
+    width = max(1, (int(values.max(initial=0)).bit_length() + 7) // 8)
+    return bytes([width]) + values.view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
+
+
+def unpacked(data: pa.ChunkedArray) -> list[np.ndarray]:
+    """The numbers of each row of a column of ``packed`` ones."""
+    found = []
+    for row in data:
+        row = np.frombuffer(row.as_buffer(), np.uint8)
+        width = int(row[0])
+        values = np.zeros(((len(row) - 1) // width, 8), np.uint8)
+        values[:, :width] = row[1:].reshape(width, -1).T
+        found.append(values.view(np.int64).ravel())
+    return found
+
+
+QUESTION = "block int, bucket int, steps binary, in_target binary, in_all binary"
+ANSWER = "block int, bucket int, in_target binary, in_all binary"
+
+
+def _asked(buckets: int):
+    """For each bucket, a block's words and pairs that are counted there, with the block's own counts."""
+
+    def run(texts: pa.Table) -> pa.Table:
+        words, pairs, owner = map(np.concatenate, zip(*_read(texts)))
+        grams, in_target, in_all = _counted(np.concatenate([words, pairs]), np.tile(texts["is_target"].to_numpy()[owner], 2))
+        # Buckets are ranges of hashes, so they follow each other in the order of these.
+        used, starts = np.unique((grams >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32), return_index=True)
+        steps = (np.diff(some, prepend=np.uint64(0)) for some in np.split(grams, starts[1:]))
+        columns = [[packed(v) for v in some] for some in (steps, np.split(in_target, starts[1:]), np.split(in_all, starts[1:]))]
+        block = np.full(len(used), texts["block"][0].as_py(), np.int32)
+        return pa.table([pa.array(block), pa.array(used.astype(np.int32)), *(pa.array(c, pa.binary()) for c in columns)], ["block", "bucket", "steps", "in_target", "in_all"])
 
     return run
 
 
-_ARROW = {"long": pa.int64(), "int": pa.int32()}
-_SUMS = ["doc_id", "row", "n_tokens", "target_gain", "background_gain"]
-
-
-def _scored(models):
-    """The rows of texts as they are, and for each text with pairs in the bucket the gains from these."""
-
-    def run(bucket: pa.Table) -> pa.Table:
-        known = models.value
-        documents = bucket.filter(pc.is_valid(bucket["n_tokens"])).select(_SUMS)
-        rows, pairs, words, n, own, rare = (pc.list_flatten(bucket[c]).to_numpy() for c in LISTS)
-        rows = rows + np.repeat(bucket["row"].to_numpy(), pc.list_value_length(bucket["rows"]).fill_null(0).to_numpy())
-        distinct = np.unique(rows)
-        sums = np.zeros((2, len(distinct)))
-
-        def counts(keys, n, target):
-            distinct, place = np.unique(keys, return_inverse=True)
-            return np.array([np.bincount(place, n * target, len(distinct)), np.bincount(place, n, len(distinct))])[:, place]
-
-        # All pairs that are counted together have the same key, so each portion of the keys can be scored by itself.
-        keys = pairs.copy()
-        keys[words < 0] = rare
-        portions = len(keys) // SCORED_AT_ONCE + 1
-        portion = ((keys.view(np.uint64) >> np.uint64(32)) % np.uint64(portions)).astype(np.int32)
-        for i in range(portions):
-            at = np.flatnonzero(portion == i)
-            word, times, mine, target = words[at], n[at], own[at] >> 1, own[at] & 1
-            word_counts, is_rare = np.empty((2, len(at))), word < 0
-            word_counts[:, ~is_rare] = known.word_counts[:, word[~is_rare]]
-            word_counts[:, is_rare] = counts(keys[at][is_rare], times[is_rare], target[is_rare])
-            place = np.searchsorted(distinct, rows[at])
-            for total, gain in zip(sums, known.gains(times, mine, target, counts(pairs[at], times, target), word_counts)):
-                total += np.bincount(place, gain, len(distinct))
-        nothing = pa.nulls(len(distinct), documents.schema.field("doc_id").type)
-        return pa.concat_tables([documents, pa.table([nothing, pa.array(distinct), pa.array(np.zeros(len(distinct), np.int64)), *map(pa.array, sums)], _SUMS)])
+def _answered(asked: pa.Table) -> pa.Table:
+    """The counts over all blocks of what each has asked a bucket for, in the same order."""
+    grams = [np.cumsum(steps) for steps in unpacked(asked["steps"])]
+    ends = np.cumsum([len(g) for g in grams])[:-1]
+    grams, place = np.unique(np.concatenate(grams), return_inverse=True)
+    answers = {"block": asked["block"], "bucket": asked["bucket"]}
+    for c in ("in_target", "in_all"):
+        counts = np.bincount(place, np.concatenate(unpacked(asked[c])), len(grams)).astype(np.int64)
+        answers[c] = pa.array([packed(counts[some]) for some in np.split(place, ends)], pa.binary())
+    return pa.table(answers)
+
+
+def _places(grams: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Where each of ``wanted`` is in the sorted ``grams``. Looking them up in order is faster."""
+    wanted, place = np.unique(wanted, return_inverse=True)
+    return np.searchsorted(grams, wanted)[place]
+
+
+def _scored(vocabulary: int, in_target: int, in_all: int):
+    """The losses of a block's texts under both models, from the answers to the block."""
+    share = in_target / in_all if in_target else 1.0
+    sizes = in_target + vocabulary, in_all * share + vocabulary
+
+    def run(texts: pa.Table, answers: pa.Table) -> pa.Table:
+        read = _read(texts)
+        grams = np.concatenate([some for words, pairs, _ in read for some in (words, pairs)])
+        grams.sort()
+        grams = grams[np.append(True, grams[1:] != grams[:-1])[: len(grams)]]
+        answers = answers.sort_by("bucket")
+        in_models = [np.concatenate([np.zeros(0, np.int64), *unpacked(answers[c])]) for c in ("in_target", "in_all")]
+        lengths, gains = np.zeros(len(texts), np.int64), np.zeros((2, len(texts)))
+        for words, pairs, owner in read:
+            lengths += np.bincount(owner, minlength=len(texts))
+            # Each text's distinct pairs and how often it has them and their second word.
+            words, pairs = _places(grams, words), _places(grams, pairs)
+            own_words, times = np.unique(owner * len(grams) + words, return_counts=True)
+            _, first, n = np.unique(owner * len(grams) + pairs, return_index=True, return_counts=True)
+            words, pairs, owner = words[first], pairs[first], owner[first]
+            own = times[np.searchsorted(own_words, owner * len(grams) + words)]
+            is_target = texts["is_target"].to_numpy()[owner]
+            for total, counts, mine, scale, size in zip(gains, in_models, (is_target, 1), (1.0, share), sizes):
+                pair, word = (counts[pairs] - n * mine) * scale, (counts[words] - own * mine) * scale
+                # The second word is also the previous one as often as it is the second, so its share of the divisor is taken here.
+                gain = n * (np.log(pair + PRIOR * (word + 1) / size) - np.log(word + PRIOR))
+                total += np.bincount(owner, gain, len(texts))
+        losses = [pa.array(0.0 - g / np.maximum(lengths, 1)) for g in gains]
+        return pa.table([texts["doc_id"], pa.array(np.maximum(lengths - 1, 0)), *losses], ["doc_id", "n_tokens", "target_loss", "background_loss"])
 
     return run
 
@@ -228,28 +207,20 @@ def cross_entropy_difference(docs: DataFrame, target: DataFrame) -> DataFrame:
     null or have no words have no tokens and a loss and score of 0. Without
     target documents the target model is uniform.
     """
-    context = docs.sparkSession.sparkContext
     kind = docs.schema["doc_id"].dataType.simpleString()
-    docs = docs.select("doc_id", F.col("text").cast("string"), F.monotonically_increasing_id().alias("row"))
+    docs = docs.select("doc_id", F.col("text").cast("string"))
     wanted = broadcast_up_to(target.select("doc_id").distinct().withColumn("found", F.lit(True)), TARGET_ROWS)
-    marked = docs.join(wanted, "doc_id", "left").select("doc_id", "text", "row", F.coalesce("found", F.lit(False)).alias("is_target"))
-    counted = "is_pair boolean, gram long, in_target long, in_all long"
-
-    some = about(docs, SAMPLED, "row").select("text", F.lit(False).alias("is_target")).mapInArrow(_counted(), counted)
-    some = some.where("is_pair AND in_all > 1").groupBy("gram").agg(F.sum("in_all").alias("n")).orderBy(F.desc("n"), "gram").limit(FREQUENT)
-    proposed = context.broadcast(np.sort(some.select("gram").toArrow()["gram"].to_numpy()))
-
-    table = marked.select("text", "is_target").mapInArrow(_counted(proposed), counted)
-    table = stored(table.groupBy("is_pair", "gram").agg(F.sum("in_target").alias("in_target"), F.sum("in_all").alias("in_all")), "word-counts")
-    vocabulary, in_target, in_all = (v or 0 for v in table.where("NOT is_pair").agg(F.count("*"), F.sum("in_target"), F.sum("in_all")).first())
-    words = table.where(~F.col("is_pair") & (F.col("in_all") * FREQUENT >= in_all)).orderBy("gram").toArrow()
-    models = context.broadcast(Models(words, table.where("is_pair").orderBy("gram").toArrow(), vocabulary, in_target, in_all))
-
-    buckets = (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BUCKET_BYTES + 1
-    sums = f"doc_id {kind}, row long, n_tokens long, target_gain double, background_gain double"
-    lists = ", ".join(f"{c} array<{t}>" for c, t in LISTS.items())
-    found = marked.mapInArrow(_scored_or_sent(models, buckets), f"{sums}, bucket int, {lists}").groupBy("bucket").applyInArrow(_scored(models), sums)
-    gains = [F.sum(c).alias(c) for c in ("target_gain", "background_gain")]
-    found = found.groupBy("row").agg(F.max("doc_id").alias("doc_id"), F.max("n_tokens").alias("n_tokens"), *gains)
-    losses = [F.when(F.col("n_tokens") > 0, -F.col(f"{m}_gain") / (F.col("n_tokens") + 1)).otherwise(0.0).alias(f"{m}_loss") for m in ("target", "background")]
-    return found.select("doc_id", "n_tokens", *losses).withColumn("score", F.col("target_loss") - F.col("background_loss"))
+    marked = docs.join(wanted, "doc_id", "left").select("doc_id", "text", F.coalesce("found", F.lit(False)).alias("is_target"))
+
+    counts = marked.select("text", "is_target").mapInArrow(_word_counts, "word long, in_target long, in_all long")
+    counts = counts.groupBy("word").agg(F.sum("in_target").alias("in_target"), F.sum("in_all").alias("in_all"))
+    sizes = [v or 0 for v in counts.agg(F.count("*"), F.sum("in_target"), F.sum("in_all")).first()]
+
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    # The block depends on the row alone, so a block that is read again has the same texts.
+    block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(size // BLOCK_BYTES + 1)).cast("int")
+    blocks = marked.withColumn("block", block).groupBy("block")
+    answers = blocks.applyInArrow(_asked(size // BUCKET_BYTES + 1), QUESTION).groupBy("bucket").applyInArrow(_answered, ANSWER)
+    losses = f"doc_id {kind}, n_tokens long, target_loss double, background_loss double"
+    found = blocks.cogroup(answers.groupBy("block")).applyInArrow(_scored(*sizes), losses)
+    return found.withColumn("score", F.col("target_loss") - F.col("background_loss"))

@@ -41,14 +41,14 @@ def byte_texts(column: pa.Array) -> list[bytes]:
     return [text or b"" for text in column.cast(pa.binary()).to_pylist()]
 
 
-def portions(texts: list[bytes]) -> Iterator[list[int]]:
-    """Places of ``texts`` in portions of about ``BYTES_AT_ONCE`` (or one longer text), the longest texts first.
+def portions(texts: list[bytes], at_once: int = BYTES_AT_ONCE) -> Iterator[list[int]]:
+    """Places of ``texts`` in portions of about ``at_once`` bytes (or one longer text), the longest texts first.
 
     A text's words take some twenty times its memory, so only a portion is ever split at once.
     """
     some, size = [], 0
     for i in sorted(range(len(texts)), key=lambda i: -len(texts[i])):
-        if some and size + len(texts[i]) > BYTES_AT_ONCE:
+        if some and size + len(texts[i]) > at_once:
             yield some
             some, size = [], 0
         some.append(i)

@@ -7,7 +7,6 @@ import random
 import re
 import tracemalloc
 from collections import Counter, defaultdict
-from types import SimpleNamespace
 from urllib.parse import unquote
 
 import numpy as np
@@ -379,28 +378,54 @@ def test_cross_entropy_difference(spark):
 
 def test_scoring_a_bucket_takes_little_memory_beyond_its_pairs(monkeypatch):
     n, random = 1_000_000, np.random.default_rng(1)
-    keys = random.integers(-(1 << 62), 1 << 62, n)
-    lists = {"rows": np.arange(n) % 5000, "pairs": keys, "words": np.full(n, -1), "n": np.ones(n), "own": np.full(n, 2), "rare": keys}
-    types = {"int": pa.int32(), "long": pa.int64()}
-    columns = {c: pa.ListArray.from_arrays(pa.array([0, n], pa.int32()), pa.array(lists[c]).cast(types[t])) for c, t in language_models.LISTS.items()}
-    nothing = {"doc_id": pa.nulls(1, pa.int64()), "row": pa.array([7]), "n_tokens": pa.nulls(1, pa.int64())}
-    nothing |= {c: pa.nulls(1, pa.float64()) for c in ("target_gain", "background_gain")}
-    none = pa.table({c: pa.array([], pa.int64()) for c in ("gram", "in_target", "in_all")})
-    models = SimpleNamespace(value=language_models.Models(none, none, n, 0, n))
+    keys = np.sort(random.integers(0, 1 << 63, n)).reshape(4, -1)
+    ones, steps = np.ones(n // 4, np.int64), [np.diff(k, prepend=0) for k in keys]
+    column = lambda some: pa.array([language_models.packed(v) for v in some], pa.binary())
+    asked = {"block": pa.array([7, 8, 9, 10], pa.int32()), "bucket": pa.array([0] * 4, pa.int32()), "steps": column(steps)}
+    asked = pa.table(asked | {"in_target": column([0 * ones] * 4), "in_all": column([ones] * 4)})
     tracemalloc.start()
     try:
-        found = language_models._scored(models)(pa.table(nothing | columns))
+        found = language_models._answered(asked)
         most = tracemalloc.get_traced_memory()[1]
     finally:
         tracemalloc.stop()
-    assert sorted(found["row"].to_pylist()) == list(range(7, 5007))
+    assert found["block"].to_pylist() == [7, 8, 9, 10]
     assert most < 80 * n
-    monkeypatch.setattr(language_models, "SCORED_AT_ONCE", 2 * n)
-    whole = language_models._scored(models)(pa.table(nothing | columns))
-    for c in ("target_gain", "background_gain"):
+    twice = language_models._answered(pa.concat_tables([asked, asked]))
+    for c, once in (("in_target", 0), ("in_all", 1)):
+        assert all(np.array_equal(v, once * ones) for v in language_models.unpacked(found[c]))
+        assert all(np.array_equal(v, 2 * once * ones) for v in language_models.unpacked(twice[c]))
+
+    # Made-up texts of a block with as many pairs.
+    texts = [" ".join(map(str, some)) for some in random.integers(0, 100_000, (5000, n // 5000 - 1))]
+    block = pa.table({"doc_id": range(7, 5007), "text": texts, "is_target": [i % 2 == 0 for i in range(5000)], "block": pa.array([0] * 5000, pa.int32())})
+    answers, score = language_models._answered(language_models._asked(1)(block)), language_models._scored(100_001, n // 2, n)
+    tracemalloc.start()
+    try:
+        found = score(block, answers)
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert found["doc_id"].to_pylist() == list(range(7, 5007))
+    assert most < 80 * n
+    monkeypatch.setattr(language_models, "SCORED_AT_ONCE", 100 * n)
+    whole = score(block, answers)
+    for c in ("target_loss", "background_loss"):
         assert np.allclose(found[c].to_numpy(), whole[c].to_numpy())
 
 
+def test_a_bucket_answers_blocks_and_not_each_text():
+    # Made-up texts; every one has words in every bucket.
+    r = random.Random(15)
+    texts = [" ".join(words(r, 200)) for _ in range(100)]
+    block = lambda i: pa.table({"doc_id": range(100), "text": texts, "is_target": [False] * 100, "block": pa.array([i] * 100, pa.int32())})
+    asked = pa.concat_tables([language_models._asked(8)(block(i)) for i in range(2)])
+    buckets = asked["bucket"].to_numpy()
+    assert sorted(buckets) == sorted([*range(8)] * 2)
+    answered = [language_models._answered(asked.filter(pa.array(buckets == b))) for b in range(8)]
+    assert [a.num_rows for a in answered] == [2] * 8
+
+
 def test_cross_entropy_difference_tells_word_choice_and_phrases(spark):
     # Made-up texts of the same letters: target texts differ in the order of words within pairs only.
     r = random.Random(11)
@@ -413,9 +438,9 @@ def test_cross_entropy_difference_tells_word_choice_and_phrases(spark):
     assert all(g.n_tokens == 80 for g in got.values())
 
 
-@pytest.mark.parametrize("frequent, bucket", [(50_000, 8_000_000), (20, 500), (1, 100)])
-def test_losses_are_those_of_words_after_their_predecessors(spark, monkeypatch, frequent, bucket):
-    monkeypatch.setattr(language_models, "FREQUENT", frequent)
+@pytest.mark.parametrize("block, bucket", [(50_000, 8_000_000), (20, 500), (1, 100)])
+def test_losses_are_those_of_words_after_their_predecessors(spark, monkeypatch, block, bucket):
+    monkeypatch.setattr(language_models, "BLOCK_BYTES", block)
     monkeypatch.setattr(language_models, "BUCKET_BYTES", bucket)
     r = random.Random(12)
     rows = [(i, " ".join(words(r, r.randrange(1, 40), 60))) for i in range(60)] + [(7, "w1 w2"), (None, "w1 w2 w1"), (70, "only here")]
